@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from luxgrid.functions import jsonv as J
@@ -245,3 +245,56 @@ def message_values(messages: DataFrame, with_copies: bool = False) -> DataFrame:
 
 def parseable_messages(messages: DataFrame) -> DataFrame:
     return messages.where(J.parse(F.col("data")).isNotNull()).select("message_id").distinct()
+
+
+def change_feed(telemetry_ok: DataFrame, step_seconds: int = 60) -> DataFrame:
+    """Snapshots of every site that changes at the end of each ``step_seconds`` interval of landing time.
+
+    Equivalent to comparing the latest-state snapshot before each interval end
+    with the previous one: a site changes when one of its sensors lands a row
+    (its ``last_seen`` moves) or a sensor moves in or out of it.  Per-sensor
+    running aggregates over intervals replace one snapshot per interval, and
+    each changed site is joined to its members' state as of that interval.
+    """
+    key = F.struct(*arrival_order())
+    site_ok = F.coalesce(F.col("sensor_set_id"), F.lit("")) != ""
+    r = telemetry_ok.where(F.col("ingestion_time").isNotNull()).withColumn(
+        "j", T.floor_seconds(F.col("ingestion_time"), step_seconds) + F.expr(f"INTERVAL {step_seconds} SECONDS")
+    )
+    per = r.groupBy("sensor_id", "j").agg(
+        F.max_by("ingestion_time", key).alias("seen_v"),
+        F.max(key).alias("seen_k"),
+        F.max_by(F.when(site_ok, F.col("sensor_set_id")), F.when(site_ok, key)).alias("site_v"),
+        F.max(F.when(site_ok, key)).alias("site_k"),
+        F.max_by(F.col("light_intensity"), F.when(F.col("light_intensity").isNotNull(), key)).alias("light_v"),
+        F.max(F.when(F.col("light_intensity").isNotNull(), key)).alias("light_k"),
+    )
+    w = Window.partitionBy("sensor_id").orderBy("j").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = per.select(
+        "sensor_id",
+        "j",
+        F.max_by("seen_v", "seen_k").over(w).alias("last_seen"),
+        F.max_by("site_v", "site_k").over(w).alias("site"),
+        F.max_by("light_v", "light_k").over(w).alias("light_intensity"),
+    ).withColumn("prev_site", F.lag("site").over(Window.partitionBy("sensor_id").orderBy("j")))
+    changed = (
+        state.select("j", F.explode(F.array_distinct(F.array("site", "prev_site"))).alias("sensor_set_id"))
+        .where(F.col("sensor_set_id").isNotNull())
+        .distinct()
+    )
+    members = state.where(F.col("site").isNotNull()).select(F.col("site").alias("sensor_set_id"), "sensor_id").distinct()
+    asks = changed.join(members, "sensor_set_id").select(
+        "sensor_id", "j", F.lit(1).alias("_k"), F.col("sensor_set_id").alias("_ask"), F.lit(None).cast("struct<site:string,last_seen:timestamp,light_intensity:double>").alias("_s")
+    )
+    facts = state.select(
+        "sensor_id", "j", F.lit(0).alias("_k"), F.lit(None).cast("string").alias("_ask"), F.struct("site", "last_seen", "light_intensity").alias("_s")
+    )
+    w2 = Window.partitionBy("sensor_id").orderBy("j", "_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    asof = asks.unionByName(facts).withColumn("_now", F.last("_s", ignorenulls=True).over(w2)).where(F.col("_k") == 1)
+    return asof.where(F.col("_now.site") == F.col("_ask")).select(
+        F.col("j").alias("batch_end"),
+        F.col("_ask").alias("sensor_set_id"),
+        "sensor_id",
+        F.col("_now.last_seen").alias("last_seen"),
+        F.col("_now.light_intensity").alias("light_intensity"),
+    )

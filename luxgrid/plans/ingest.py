@@ -15,8 +15,8 @@ from luxgrid.session import ensure_utc, scratch_path
 from luxgrid.sources import tables
 from luxgrid.sources.storage import AppendTable, run_id
 
-RAW_LANDED = S.RAW_MESSAGES.add("ingest_date", "date", True)
-READINGS_TABLE = S.READINGS.add("last_updated", "timestamp", True)
+RAW_LANDED = S.extend(S.RAW_MESSAGES, ("ingest_date", S.DATE))
+READINGS_TABLE = S.extend(S.READINGS, ("last_updated", S.TimestampType()))
 REJECTS = S._s(("message_id", S.StringType()), ("pos", S.IntegerType()), ("ingestion_time", S.TimestampType()), ("sensor_id", S.StringType()), ("reason", S.StringType()))
 
 

@@ -19,6 +19,11 @@ def _s(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
+def extend(schema: StructType, *fields: tuple[str, object]) -> StructType:
+    """A new schema: ``schema`` followed by ``fields`` (the original is left unchanged)."""
+    return StructType(list(schema.fields) + [StructField(n, t, True) for n, t in fields])
+
+
 RAW_MESSAGES = _s(("message_id", StringType()), ("data", StringType()), ("ingestion_time", TimestampType()))
 
 SENSORS = _s(
