@@ -18,6 +18,15 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def first_char(text: Column) -> Column:
+    """First non-blank character of a JSON text: '{' object, '[' array, else a scalar.
+
+    Reading one character is far cheaper than deriving the type of a parsed
+    document, which walks every element of a large array.
+    """
+    return F.regexp_extract(text, r"^\s*(\S)", 1)
+
+
 def vtype(v: Column) -> Column:
     """Type name of a variant value: OBJECT<..>, ARRAY<..>, STRING, BIGINT, VOID, ..."""
     return F.schema_of_variant(v)

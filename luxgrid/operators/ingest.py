@@ -30,12 +30,13 @@ def arrival_order(prefix: str = "") -> list[Column]:
     ]
 
 
-def _reject_reason(v: Column) -> Column:
+def _reject_reason(v: Column, text: Column) -> Column:
+    kind = J.first_char(text)
     return (
         F.when(v.isNull() | J.is_json_null(v), F.lit(INVALID_JSON))
-        .when(J.is_object(v), F.lit(None).cast("string"))
-        .when(J.is_array(v) & F.try_variant_get(v, "$[0]", "variant").isNull(), F.lit(EMPTY_ARRAY))
-        .when(J.is_array(v), F.lit(None).cast("string"))
+        .when(kind == "{", F.lit(None).cast("string"))
+        .when((kind == "[") & F.try_variant_get(v, "$[0]", "variant").isNull(), F.lit(EMPTY_ARRAY))
+        .when(kind == "[", F.lit(None).cast("string"))
         .otherwise(F.lit(WRONG_TYPE))
     )
 
@@ -47,14 +48,14 @@ def validate_payloads(messages: DataFrame) -> DataFrame:
     """
     v = J.parse(F.col("data"))
     out = messages.select("message_id", "ingestion_time", "data", v.alias("_v"))
-    reason = _reject_reason(F.col("_v"))
+    reason = _reject_reason(F.col("_v"), F.col("data"))
+    obj = J.first_char(F.col("data")) == "{"
     return out.select(
         "message_id",
         "ingestion_time",
         reason.isNull().alias("accepted"),
         reason.alias("reject_reason"),
-        F.when(reason.isNull(), F.when(J.is_object(F.col("_v")), F.concat(F.lit("["), F.col("data"), F.lit("]"))).otherwise(F.col("data")))
-        .alias("data"),
+        F.when(reason.isNull(), F.when(obj, F.concat(F.lit("["), F.col("data"), F.lit("]"))).otherwise(F.col("data"))).alias("data"),
     )
 
 
@@ -67,31 +68,31 @@ def accepted_bodies(messages: DataFrame) -> DataFrame:
 def body_elements(messages: DataFrame) -> DataFrame:
     """One row per element of every accepted body: message_id, ingestion_time, pos, e (VARIANT)."""
     v = J.parse(F.col("data"))
-    parsed = messages.select("message_id", "ingestion_time", v.alias("_v"))
-    ok = parsed.where(_reject_reason(F.col("_v")).isNull())
-    elems = F.when(J.is_object(F.col("_v")), F.array(F.col("_v"))).otherwise(J.elements(F.col("_v")))
+    parsed = messages.select("message_id", "ingestion_time", v.alias("_v"), J.first_char(F.col("data")).alias("_k"))
+    ok = parsed.where(_reject_reason(F.col("_v"), F.col("_k")).isNull())
+    elems = F.when(F.col("_k") == "{", F.array(F.col("_v"))).otherwise(J.elements(F.col("_v")))
     return ok.select("message_id", "ingestion_time", F.posexplode(elems).alias("pos", "e"))
 
 
-def _reading_fields(e: Column) -> dict[str, Column]:
-    sensor = J.field(e, "sensor_id")
-    light = J.field(e, "light_intensity")
-    ts = J.field(e, "timestamp")
-    return {
-        "is_object": J.is_object(e),
-        "has_sensor": sensor.isNotNull() & ~J.is_json_null(sensor),
-        "has_light": light.isNotNull() & ~J.is_json_null(light),
-        "has_time": ts.isNotNull() & ~J.is_json_null(ts),
-        "sensor_id": J.any_text(sensor),
-        "sensor_set_id": J.any_text(J.field(e, "sensor_set_id")),
-        "light_intensity": J.number_or_numeric_text(light),
-        "timestamp": T.parse_iso(J.text(ts)),
-    }
+def _reading_values(elements: DataFrame) -> DataFrame:
+    """The three reading fields as SQL values; non-objects and absent keys give null.
 
-
-def _typed_elements(elements: DataFrame) -> DataFrame:
-    f = _reading_fields(F.col("e"))
-    return elements.select("message_id", "pos", "ingestion_time", *[c.alias(n) for n, c in f.items()])
+    ``variant_get`` casts as it reads (numbers or numeric text to double), so
+    no per-field type inspection is needed on the hot path.  The timestamp
+    text is projected first so its parse reads it once.
+    """
+    e = F.col("e")
+    step = elements.select(
+        "message_id",
+        "pos",
+        "ingestion_time",
+        "e",
+        F.try_variant_get(e, "$.sensor_id", "string").alias("sensor_id"),
+        F.try_variant_get(e, "$.sensor_set_id", "string").alias("sensor_set_id"),
+        F.try_variant_get(e, "$.light_intensity", "double").alias("light_intensity"),
+        F.try_variant_get(e, "$.timestamp", "string").alias("_ts_text"),
+    )
+    return step.withColumn("timestamp", T.parse_iso(F.col("_ts_text")))
 
 
 def explode_readings(messages: DataFrame) -> DataFrame:
@@ -99,32 +100,35 @@ def explode_readings(messages: DataFrame) -> DataFrame:
 
     No de-duplication: a redelivered message gives its readings again.
     """
-    typed = _typed_elements(body_elements(messages))
-    keep = F.col("is_object") & F.col("has_sensor") & F.col("light_intensity").isNotNull() & F.col("timestamp").isNotNull()
+    typed = _reading_values(body_elements(messages))
+    keep = F.col("sensor_id").isNotNull() & F.col("light_intensity").isNotNull() & F.col("timestamp").isNotNull()
     return typed.where(keep).select(
         "message_id", "pos", "ingestion_time", "sensor_id", "sensor_set_id", "timestamp", "light_intensity"
     )
 
 
 def reject_reason_column() -> Column:
+    e = F.col("e")
+    given = lambda name: J.field(e, name).isNotNull() & ~J.is_json_null(J.field(e, name))
     return (
-        F.when(~F.col("is_object"), F.lit("not_object"))
-        .when(~F.col("has_sensor"), F.lit("no_sensor"))
-        .when(~F.col("has_light"), F.lit("no_light"))
+        F.when(~J.is_object(e), F.lit("not_object"))
+        .when(F.col("sensor_id").isNull(), F.lit("no_sensor"))
+        .when(~given("light_intensity"), F.lit("no_light"))
         .when(F.col("light_intensity").isNull(), F.lit("bad_light"))
-        .when(~F.col("has_time"), F.lit("no_time"))
+        .when(~given("timestamp"), F.lit("no_time"))
         .when(F.col("timestamp").isNull(), F.lit("bad_time"))
     )
 
 
 def rejected_elements(messages: DataFrame) -> DataFrame:
     """Elements of accepted bodies that cannot become readings, with the first failing reason."""
-    typed = _typed_elements(body_elements(messages))
-    return typed.select(
+    typed = _reading_values(body_elements(messages))
+    failing = typed.where(F.col("sensor_id").isNull() | F.col("light_intensity").isNull() | F.col("timestamp").isNull())
+    return failing.select(
         "message_id",
         "pos",
         "ingestion_time",
-        F.when(F.col("is_object"), F.col("sensor_id")).alias("sensor_id"),
+        "sensor_id",
         reject_reason_column().alias("reason"),
     ).where(F.col("reason").isNotNull())
 

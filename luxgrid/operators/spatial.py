@@ -25,41 +25,62 @@ def heatmap_points(frames: DataFrame, sensors: DataFrame, local_series: DataFram
     )
 
 
+IDW_SCHEMA = "sensor_set_id string, observation_minute timestamp, x int, y int, value double"
+
+
+def _idw_frames(length: int, width: int, power: float, min_dist: float):
+    """Per-partition IDW: one numpy matrix of cell-to-point weights per frame."""
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        gx, gy = np.meshgrid(np.arange(length), np.arange(width), indexing="ij")
+        gx, gy = gx.ravel(), gy.ravel()
+        cx, cy = gx + 0.5, gy + 0.5
+        floor_sq = float(min_dist) ** 2
+        n = gx.size
+        for pdf in batches:
+            parts = []
+            for site, minute, xs, ys, vs in zip(pdf["sensor_set_id"], pdf["observation_minute"], pdf["xs"], pdf["ys"], pdf["vs"]):
+                px, py, pv = np.asarray(xs, float), np.asarray(ys, float), np.asarray(vs, float)
+                d2 = (cx[:, None] - px[None, :]) ** 2 + (cy[:, None] - py[None, :]) ** 2
+                w = 1.0 / np.maximum(d2, floor_sq) ** (power / 2.0)
+                value = (w * pv[None, :]).sum(axis=1) / w.sum(axis=1)
+                parts.append(pd.DataFrame({
+                    "sensor_set_id": np.repeat(site, n),
+                    "observation_minute": np.repeat(minute, n),
+                    "x": gx.astype("int32"),
+                    "y": gy.astype("int32"),
+                    "value": value,
+                }))
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return run
+
+
 def idw_grid(points: DataFrame, length: int = GRID_LENGTH, width: int = GRID_WIDTH, power: int = 2, min_dist: float = MIN_DISTANCE) -> DataFrame:
     """Inverse-distance weighting of each frame's points at every cell centre.
 
     A frame's points (one per registered sensor, so bounded by the site's
-    registry) are gathered into one small array; cells are generated next to
-    it, so the grid itself is never shuffled.
+    registry) are gathered into three small arrays by a partial aggregation;
+    the cells are then computed next to them, so the grid itself is never
+    shuffled.  The per-cell sum over points is a dense matrix product, done
+    with numpy in Arrow batches (``mapInPandas``): a lambda aggregate over the
+    array is interpreted per cell and measured about ten times slower.
     """
     pts = points.where(F.col("value").isNotNull()).select(
         "sensor_set_id",
         "observation_minute",
-        F.struct(
-            F.coalesce(F.col("x"), F.lit(0.0)).cast("double").alias("x"),
-            F.coalesce(F.col("y"), F.lit(0.0)).cast("double").alias("y"),
-            F.col("value").cast("double").alias("v"),
-        ).alias("p"),
-    )
-    frames = pts.groupBy("sensor_set_id", "observation_minute").agg(F.collect_list("p").alias("pts"))
-    cells = frames.select(
-        "sensor_set_id", "observation_minute", "pts", F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("x")
-    ).select("*", F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("y"))
-    cx = F.col("x") + 0.5
-    cy = F.col("y") + 0.5
-    floor_sq = float(min_dist) ** 2
-
-    def weight(p: Column) -> Column:
-        d2 = (cx - p["x"]) * (cx - p["x"]) + (cy - p["y"]) * (cy - p["y"])
-        return F.lit(1.0) / F.pow(F.greatest(d2, F.lit(floor_sq)), F.lit(power / 2.0))
-
-    zero = F.struct(F.lit(0.0).alias("wz"), F.lit(0.0).alias("w"))
-    acc = F.aggregate(
-        "pts",
-        zero,
-        lambda a, p: F.struct((a["wz"] + weight(p) * p["v"]).alias("wz"), (a["w"] + weight(p)).alias("w")),
+        F.coalesce(F.col("x"), F.lit(0.0)).cast("double").alias("x"),
+        F.coalesce(F.col("y"), F.lit(0.0)).cast("double").alias("y"),
+        F.col("value").cast("double").alias("v"),
     )
-    return cells.select("sensor_set_id", "observation_minute", "x", "y", (acc["wz"] / acc["w"]).alias("value"))
+    frames = pts.groupBy("sensor_set_id", "observation_minute").agg(
+        F.collect_list(F.struct("x", "y", "v")).alias("_p")
+    ).select("sensor_set_id", "observation_minute", F.col("_p.x").alias("xs"), F.col("_p.y").alias("ys"), F.col("_p.v").alias("vs"))
+    return frames.mapInPandas(_idw_frames(length, width, float(power), min_dist), IDW_SCHEMA)
 
 
 def _channel(ratio: Column, lo: int, hi: int) -> Column:

@@ -26,9 +26,10 @@ def decode_envelope_values(envelopes: DataFrame) -> DataFrame:
     """
     raw = F.try_to_binary(F.col("payload"), F.lit("base64"))
     text = F.try_validate_utf8(raw.cast("string"))
-    v = J.parse(text)
-    decoded = envelopes.select("message_id", "ingestion_time", v.alias("_v")).where(F.col("_v").isNotNull())
-    elems = F.when(J.is_array(F.col("_v")), J.elements(F.col("_v"))).otherwise(F.array(F.col("_v")))
+    decoded = envelopes.select("message_id", "ingestion_time", text.alias("_text"))
+    decoded = decoded.select("message_id", "ingestion_time", J.parse(F.col("_text")).alias("_v"), J.first_char(F.col("_text")).alias("_k"))
+    decoded = decoded.where(F.col("_v").isNotNull())
+    elems = F.when(F.col("_k") == "[", J.elements(F.col("_v"))).otherwise(F.array(F.col("_v")))
     return decoded.select("message_id", "ingestion_time", F.posexplode(elems).alias("pos", "e"))
 
 
@@ -238,8 +239,9 @@ def message_values(messages: DataFrame, with_copies: bool = False) -> DataFrame:
     else:
         src = messages.select("message_id", "ingestion_time", "data", F.lit(1).cast("bigint").alias("copies"))
     v = J.parse(F.col("data"))
-    parsed = src.select("message_id", "ingestion_time", "copies", v.alias("_v")).where(F.col("_v").isNotNull())
-    elems = F.when(J.is_array(F.col("_v")), J.elements(F.col("_v"))).otherwise(F.array(F.col("_v")))
+    parsed = src.select("message_id", "ingestion_time", "copies", v.alias("_v"), J.first_char(F.col("data")).alias("_k"))
+    parsed = parsed.where(F.col("_v").isNotNull())
+    elems = F.when(F.col("_k") == "[", J.elements(F.col("_v"))).otherwise(F.array(F.col("_v")))
     return parsed.select("message_id", "ingestion_time", "copies", F.posexplode(elems).alias("pos", "e"))
 
 
