@@ -227,22 +227,25 @@ def battery_life_forecast(telemetry_ok: DataFrame, min_points: int = 10) -> Data
     return g.select("sensor_id", "points", "slope_per_day", last.alias("last_percent"), empty.alias("projected_empty"))
 
 
-def message_values(messages: DataFrame, with_copies: bool = False) -> DataFrame:
+def message_values(messages: DataFrame) -> DataFrame:
     """Elements of landed bodies as the message processor sees them (no base64 layer).
 
-    Same rules as :func:`decode_envelope_values`.  With ``with_copies``,
-    identical landings (same message_id, ingestion_time and data) are parsed
-    once and carry their count in ``copies``.
+    Same rules as :func:`decode_envelope_values`: one row per array element,
+    or one row at pos 0 for any other JSON value; unparseable bodies give none.
     """
-    if with_copies:
-        src = messages.groupBy("message_id", "ingestion_time", "data").agg(F.count(F.lit(1)).alias("copies"))
-    else:
-        src = messages.select("message_id", "ingestion_time", "data", F.lit(1).cast("bigint").alias("copies"))
     v = J.parse(F.col("data"))
-    parsed = src.select("message_id", "ingestion_time", "copies", v.alias("_v"), J.first_char(F.col("data")).alias("_k"))
+    parsed = messages.select("message_id", "ingestion_time", v.alias("_v"), J.first_char(F.col("data")).alias("_k"))
     parsed = parsed.where(F.col("_v").isNotNull())
     elems = F.when(F.col("_k") == "[", J.elements(F.col("_v"))).otherwise(F.array(F.col("_v")))
-    return parsed.select("message_id", "ingestion_time", "copies", F.posexplode(elems).alias("pos", "e"))
+    return parsed.select("message_id", "ingestion_time", F.posexplode(elems).alias("pos", "e"))
+
+
+def landing_counts(messages: DataFrame) -> DataFrame:
+    """Rows per (message_id, ingestion_time): identical landings of one message.
+
+    Only ids and times are shuffled, never the bodies.
+    """
+    return messages.groupBy("message_id", "ingestion_time").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def parseable_messages(messages: DataFrame) -> DataFrame:

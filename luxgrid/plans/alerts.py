@@ -17,8 +17,8 @@ OUTBOX_COLUMNS = ["message_id", "ingestion_time", "pos", "channel", "kind", "sen
 
 
 def classified(messages: DataFrame) -> DataFrame:
-    """Routed elements; identical landings are parsed once and carry ``copies``."""
-    return al.classify_status(st.message_values(messages, with_copies=True))
+    """Routed elements of every landing."""
+    return al.classify_status(st.message_values(messages))
 
 
 def route_status(spark: SparkSession, messages: DataFrame, out: str) -> DataFrame:
@@ -30,9 +30,9 @@ def route_status(spark: SparkSession, messages: DataFrame, out: str) -> DataFram
     ensure_utc(spark)
     classified(messages).write.mode("overwrite").parquet(os.path.join(out, "classified"))
     c = spark.read.parquet(os.path.join(out, "classified"))
-    al.expand_copies(al.notification_rows(c)).select(*OUTBOX_COLUMNS).write.mode("overwrite").parquet(os.path.join(out, "outbox"))
-    al.status_log(al.expand_copies(c)).write.mode("overwrite").parquet(os.path.join(out, "status_log"))
-    al.ping_summary(c).write.mode("overwrite").parquet(os.path.join(out, "ping_summary"))
+    al.notification_rows(c).select(*OUTBOX_COLUMNS).write.mode("overwrite").parquet(os.path.join(out, "outbox"))
+    al.status_log(c).write.mode("overwrite").parquet(os.path.join(out, "status_log"))
+    al.ping_summary(c, st.landing_counts(messages)).write.mode("overwrite").parquet(os.path.join(out, "ping_summary"))
     return spark.read.parquet(os.path.join(out, "outbox"))
 
 
@@ -42,15 +42,16 @@ def _msgs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, folder: str) -> DataFrame:
-    return al.ping_summary(classified(_msgs(spark, folder)))
+    msgs = _msgs(spark, folder)
+    return al.ping_summary(classified(msgs), st.landing_counts(msgs))
 
 
 def classify_status(spark: SparkSession, folder: str) -> DataFrame:
-    return al.expand_copies(classified(_msgs(spark, folder))).select(*CLASSIFIED_COLUMNS)
+    return classified(_msgs(spark, folder)).select(*CLASSIFIED_COLUMNS)
 
 
 def notification_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return al.expand_copies(al.notification_rows(classified(_msgs(spark, folder)))).select(*OUTBOX_COLUMNS)
+    return al.notification_rows(classified(_msgs(spark, folder))).select(*OUTBOX_COLUMNS)
 
 
 def ping_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -201,9 +201,9 @@ def stream_alerts_and_metrics(spark: SparkSession, source_dir: str, out: str, ch
 
     def each(batch: DataFrame, bid: int) -> None:
         rid = _batch_id(bid)
-        c = al.classify_status(st.message_values(batch, with_copies=True)).persist()
-        outbox.append(al.expand_copies(al.notification_rows(c)), rid)
-        counts = al.data_point_counts(al.ping_summary(c))
+        c = al.classify_status(st.message_values(batch)).persist()
+        outbox.append(al.notification_rows(c), rid)
+        counts = al.data_point_counts(al.ping_summary(c, st.landing_counts(batch)))
         current = metrics.read()
         touched = current.join(counts.select(*keys), [current[k].eqNullSafe(counts[k]) for k in keys], "left_semi")
         summed = touched.unionByName(counts).groupBy(*keys).agg(F.sum("data_points").alias("data_points"), F.sum("messages").alias("messages"))
