@@ -279,3 +279,73 @@ def stream_changes(spark: SparkSession, source_dir: str, out: str, checkpoint: s
 def _telemetry_schema():
     return S._s(("message_id", S.StringType()), ("ingestion_time", S.TimestampType()), ("pos", S.IntegerType()),
                 ("sensor_id", S.StringType()), ("sensor_set_id", S.StringType()), ("timestamp", S.TimestampType()), *S.TELEMETRY_FIELDS)
+
+
+# --- wall-clock outage timeouts ---------------------------------------------
+
+TIMEOUT_ALERTS = "sensor_set_id string, sensor_id string, last_ping timestamp, alerted_at timestamp"
+TIMEOUT_STATE = "last_ping timestamp"
+
+
+def _silence_timer(timeout_ms: int):
+    def on_group(key, batches, state):
+        import pandas as pd
+
+        if state.hasTimedOut:
+            (last,) = state.get
+            state.remove()
+            yield pd.DataFrame({
+                "sensor_set_id": [key[0]], "sensor_id": [key[1]], "last_ping": [last], "alerted_at": [pd.Timestamp.now(tz="UTC")],
+            })
+            return
+        newest = None
+        for pdf in batches:
+            m = pdf["ingestion_time"].max()
+            newest = m if newest is None or m > newest else newest
+        if state.exists:
+            (prev,) = state.get
+            newest = prev if newest is None or (prev is not None and prev > newest) else newest
+        state.update((newest,))
+        state.setTimeoutDuration(timeout_ms)
+        yield pd.DataFrame({"sensor_set_id": [], "sensor_id": [], "last_ping": [], "alerted_at": []})
+
+    return on_group
+
+
+def stream_outage_timeouts(spark: SparkSession, source_dir: str, out: str, checkpoint: str, timeout_seconds: float = 900, run_seconds: float | None = None, max_files: int | None = 1) -> None:
+    """Alert on a sensor once no ping has arrived for ``timeout_seconds`` of wall-clock time.
+
+    Each (site, sensor) keeps its last ping in state with a processing-time
+    timeout, so an alert fires even when no data arrives from any sensor,
+    which a data-driven watermark cannot do.  The query runs with a
+    processing-time trigger for ``run_seconds`` after the input is consumed
+    (until stopped when None).
+    """
+    import time
+
+    ensure_utc(spark)
+    c = al.classify_status(st.message_values(message_stream(spark, source_dir, max_files)))
+    pings = c.where(
+        (F.col("kind") == "ping") & F.col("ingestion_time").isNotNull() & ~F.col("sensor_set_id").eqNullSafe(F.lit(al.DEMO_SITE))
+    ).select("sensor_set_id", "sensor_id", "ingestion_time")
+    alerts = pings.groupBy("sensor_set_id", "sensor_id").applyInPandasWithState(
+        _silence_timer(int(timeout_seconds * 1000)), TIMEOUT_ALERTS, TIMEOUT_STATE, "append", "ProcessingTimeTimeout"
+    )
+    sink = AppendTable(spark, os.path.join(out, "alerts"), S._s(("sensor_set_id", S.StringType()), ("sensor_id", S.StringType()), ("last_ping", S.TimestampType()), ("alerted_at", S.TimestampType())))
+
+    def each(batch: DataFrame, bid: int) -> None:
+        sink.append(batch, _batch_id(bid))
+
+    q = alerts.writeStream.outputMode("append").foreachBatch(each).option("checkpointLocation", checkpoint).trigger(processingTime="1 second").start()
+    # Timeouts keep no-data batches running, so wait for the input to be consumed instead of for idleness.
+    deadline = time.time() + 600
+    while time.time() < deadline:
+        p = q.lastProgress
+        if p is not None and p["numInputRows"] == 0 and not q.status["isDataAvailable"]:
+            break
+        time.sleep(0.5)
+    if run_seconds is None:
+        q.awaitTermination()
+        return
+    time.sleep(run_seconds)
+    q.stop()
