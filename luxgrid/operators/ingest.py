@@ -83,10 +83,7 @@ def _reading_values(elements: DataFrame) -> DataFrame:
     """
     e = F.col("e")
     step = elements.select(
-        "message_id",
-        "pos",
-        "ingestion_time",
-        "e",
+        "*",
         F.try_variant_get(e, "$.sensor_id", "string").alias("sensor_id"),
         F.try_variant_get(e, "$.sensor_set_id", "string").alias("sensor_set_id"),
         F.try_variant_get(e, "$.light_intensity", "double").alias("light_intensity"),
@@ -133,6 +130,38 @@ def rejected_elements(messages: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def sorted_elements(messages: DataFrame) -> DataFrame:
+    """One pass over raw bodies that sorts every piece into readings, rejected elements and rejected bodies.
+
+    Columns: ``kind`` ('reading', 'reject' or 'quarantine'), message_id, pos,
+    ingestion_time, sensor_id, sensor_set_id, timestamp, light_intensity,
+    reason.  Each body is parsed once; a writer can split the result with
+    ``partitionBy('kind')`` in a single job.
+    """
+    v = J.parse(F.col("data"))
+    parsed = messages.select("message_id", "ingestion_time", v.alias("_v"), J.first_char(F.col("data")).alias("_k"))
+    parsed = parsed.withColumn("_body_reason", _reject_reason(F.col("_v"), F.col("_k")))
+    elems = F.when(F.col("_body_reason").isNotNull(), F.array(F.lit(None).cast("variant"))).when(
+        F.col("_k") == "{", F.array(F.col("_v"))
+    ).otherwise(J.elements(F.col("_v")))
+    exploded = parsed.select("message_id", "ingestion_time", "_body_reason", F.posexplode(elems).alias("pos", "e"))
+    typed = _reading_values(exploded)
+    ok = F.col("sensor_id").isNotNull() & F.col("light_intensity").isNotNull() & F.col("timestamp").isNotNull()
+    kind = F.when(F.col("_body_reason").isNotNull(), F.lit("quarantine")).when(ok, F.lit("reading")).otherwise(F.lit("reject"))
+    reason = F.when(F.col("_body_reason").isNotNull(), F.col("_body_reason")).when(~ok, reject_reason_column())
+    return typed.select(
+        kind.alias("kind"),
+        "message_id",
+        F.when(F.col("_body_reason").isNull(), F.col("pos")).alias("pos"),
+        "ingestion_time",
+        "sensor_id",
+        "sensor_set_id",
+        "timestamp",
+        "light_intensity",
+        reason.alias("reason"),
+    )
+
+
 def reject_reasons(messages: DataFrame) -> DataFrame:
     """Count of non-reading elements per (sensor_id, first failing reason)."""
     return rejected_elements(messages).groupBy("sensor_id", "reason").agg(F.count(F.lit(1)).alias("elements"))

@@ -14,7 +14,6 @@ from luxgrid.operators import minutes as mins
 from luxgrid.operators import series as ser
 from luxgrid.operators import weather as wx
 from luxgrid.plans import defaults as D
-from luxgrid.plans.ingest import REJECTS
 from luxgrid.session import ensure_utc, materialize, scratch_path
 from luxgrid.sources import tables
 from luxgrid.sources.storage import KeyedTable, read_or_empty, run_id
@@ -41,21 +40,19 @@ def series_table(spark: SparkSession, path: str) -> KeyedTable:
 def build_series(spark: SparkSession, messages: DataFrame, out: str, now) -> DataFrame:
     """Raw bodies to served 15-minute documents in one batch.
 
-    Writes the quarantine of rejected bodies, the readings, the per-element
-    rejects, the minutes and the series table (by doc_id) under ``out``.
+    One parse of the bodies writes readings, rejected elements and
+    quarantined bodies together (split by ``kind``), then the minutes and the
+    series table (by doc_id) are built from the written readings.
     """
     ensure_utc(spark)
-    checked = ing.validate_payloads(messages)
-    checked.where("not accepted").select("message_id", "ingestion_time", "reject_reason").write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    raw = checked.where("accepted").select("message_id", "data", "ingestion_time")
-    ing.rejected_elements(raw).select(*REJECTS.fieldNames()).write.mode("overwrite").parquet(os.path.join(out, "rejects"))
-    ing.explode_readings(raw).write.mode("overwrite").parquet(os.path.join(out, "readings"))
-    readings = spark.read.schema(S.READINGS).parquet(os.path.join(out, "readings"))
+    sorted_path = os.path.join(out, "elements")
+    ing.sorted_elements(messages).write.mode("overwrite").partitionBy("kind").parquet(sorted_path)
+    pieces = spark.read.parquet(sorted_path)
+    readings = pieces.where(F.col("kind") == "reading").select(*S.READINGS.fieldNames())
     minutes = mins.first_per_minute(readings).withColumn("last_updated", T.lit_ts(now))
     minutes.write.mode("overwrite").parquet(os.path.join(out, "minutes"))
     m = spark.read.schema(S.MINUTES).parquet(os.path.join(out, "minutes"))
-    series = ser.series_documents(ser.rollup_15min(m))
-    series.write.mode("overwrite").parquet(os.path.join(out, "series"))
+    ser.series_documents(ser.rollup_15min(m)).write.mode("overwrite").parquet(os.path.join(out, "series"))
     return spark.read.schema(S.SERIES).parquet(os.path.join(out, "series"))
 
 

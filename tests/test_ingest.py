@@ -71,3 +71,11 @@ def test_redelivery_report(spark):
     df = messages(spark, [("1", "[]", "2026-03-07T00:00:00Z"), ("1", "[]", "2026-03-07T01:00:00Z"), ("1", "[]", "2026-03-07T01:00:00Z"), ("2", "[]", None)])
     got = rows(ing.redelivery_report(df))
     assert got == [("1", 3, 2, ts("2026-03-07T00:00:00Z"), ts("2026-03-07T01:00:00Z"))]
+
+
+def test_sorted_elements_splits_in_one_pass(spark):
+    elems = [{"sensor_id": "a", "timestamp": "2026-03-07T10:00:05Z", "light_intensity": 1}, {"sensor_id": "a", "status": "battery"}]
+    df = messages(spark, [("1", json.dumps(elems), "2026-03-07T10:05:00Z"), ("2", "[]", None), ("3", "nope", None)])
+    got = rows(ing.sorted_elements(df), "kind", "message_id", "pos", "reason")
+    assert got == [("quarantine", "2", None, "empty_array"), ("quarantine", "3", None, "invalid_json"), ("reading", "1", 0, None), ("reject", "1", 1, "no_light")]
+    assert rows(ing.sorted_elements(df).where("kind = 'reading'"), "message_id", "pos", "light_intensity") == rows(ing.explode_readings(df), "message_id", "pos", "light_intensity")
