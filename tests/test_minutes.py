@@ -24,7 +24,7 @@ def test_first_per_minute_keeps_earliest(spark):
     assert got == [(ts("2026-03-07T10:00:00Z"), 1.0), (ts("2026-03-07T10:01:00Z"), 4.0)]
 
 
-def test_merge_keeps_reference_loss_of_late_readings(spark):
+def test_merge_drops_readings_at_or_before_cursor(spark):
     first = [("2026-03-07T10:00:05Z", 1, "2026-03-07T10:02:00Z", "s"), ("2026-03-07T10:00:20Z", 9, "2026-03-07T10:02:00Z", "s"), ("2026-03-07T10:01:00Z", 4, "2026-03-07T10:02:00Z", "s")]
     late = [("2026-03-07T10:00:01Z", 7, "2026-03-07T10:20:00Z", "s"), ("2026-03-07T10:01:15Z", 6, "2026-03-07T10:20:00Z", "s")]
     r = _readings(spark, first + late)
