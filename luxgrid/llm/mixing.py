@@ -20,7 +20,7 @@ from luxgrid.session import materialize
 #: Most copies of a document.
 MOST = 3
 #: Documents of one source and size that are ranked together.
-SLOT_ROWS = 8192
+SLOT_ROWS = 512
 STEPS, CLOSE = 40, 1e-6
 
 
@@ -67,7 +67,7 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         "mix-tilts",
     )
     for _ in range(STEPS):
-        cells = sizes.withColumnRenamed("source", "_source").join(F.broadcast(state), F.col("_source").eqNullSafe(F.col("source")))
+        cells = sizes.withColumnRenamed("source", "_source").join(state, F.col("_source").eqNullSafe(F.col("source")))
         z = F.col("size") / F.col("mean")
         rate, words = _rate(F.col("tilt") * z), F.col("n") * F.col("size")
         sums = cells.groupBy(*state.columns).agg(
@@ -109,7 +109,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), key: str = "doc_i
 
     full = F.col("target") >= MOST * F.col("source_size") * (1 - 1e-9)
     rate = F.when(F.col("size") == 0, 1.0).when(full, float(MOST)).otherwise(_rate(F.col("tilt") * F.col("size") / F.col("mean")))
-    cells = sizes.withColumnRenamed("source", "_source").join(F.broadcast(tilts), F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
+    cells = sizes.withColumnRenamed("source", "_source").join(tilts, F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
     # whole copies for each size: the running total from the longest documents down is rounded, so errors do not add up
     down = Window.partitionBy("source").orderBy(F.desc("size"))
     total = F.floor(F.sum(F.col("n") * rate).over(down) + 0.5)
