@@ -16,25 +16,28 @@ ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def lit_ts(value: _dt.datetime | str | None) -> Column:
-    """A timestamp literal from an aware datetime or ISO text (UTC when naive)."""
+    """A timestamp literal from an aware datetime or ISO text with a zone."""
     if value is None:
         return F.lit(None).cast("timestamp")
-    if isinstance(value, str):
-        value = _dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=_dt.timezone.utc)
+    value = to_datetime(value)
     micros = int((value - EPOCH) / _dt.timedelta(microseconds=1))
     return F.timestamp_micros(F.lit(micros))
 
 
 def to_datetime(value: _dt.datetime | str) -> _dt.datetime:
+    """An aware datetime; one without a zone is refused, since Spark hands out such values in the driver's own zone."""
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
     if value.tzinfo is None:
-        value = value.replace(tzinfo=_dt.timezone.utc)
+        raise ValueError(f"{value} has no time zone")
     return value
 
 
+def from_micros(micros: int) -> _dt.datetime:
+    """The UTC datetime of microseconds since the epoch."""
+    return EPOCH + _dt.timedelta(microseconds=micros)
+
+
 def parse_iso(text: Column) -> Column:
     """Instant of ISO text; null when the text is not of that form."""
     with_zone = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luxgrid.functions import times as T
@@ -51,11 +51,17 @@ def light_weather_pairs(pivot: DataFrame, asof: DataFrame) -> DataFrame:
     ).where(F.col("value").isNotNull() & F.col("radiation").isNotNull())
 
 
+def _correlation() -> Column:
+    """Pearson's coefficient of value and radiation; null when either is constant."""
+    spread = F.sqrt(F.var_pop("value")) * F.sqrt(F.var_pop("radiation"))
+    return F.greatest(F.least(F.try_divide(F.covar_pop("value", "radiation"), spread), F.lit(1.0)), F.lit(-1.0))
+
+
 def sensor_weather_correlation(pairs: DataFrame) -> DataFrame:
     """Pearson correlation of light against radiation per sensor and local day (null below 3 pairs or without variance)."""
     g = pairs.groupBy(*SENSOR_DAY).agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("value", "radiation").alias("_r"),
+        _correlation().alias("_r"),
         F.var_pop("value").alias("_vy"),
         F.var_pop("radiation").alias("_vx"),
     )
@@ -68,12 +74,13 @@ def light_radiation_calibration(pairs: DataFrame) -> DataFrame:
     d = pairs.where(F.col("radiation") > 0)
     g = d.groupBy("sensor_set_id", "sensor_id").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.regr_slope("value", "radiation").alias("slope"),
-        F.regr_intercept("value", "radiation").alias("intercept"),
-        F.corr("value", "radiation").alias("_r"),
+        F.try_divide(F.covar_pop("value", "radiation"), F.var_pop("radiation")).alias("slope"),
+        F.avg("value").alias("_y"),
+        F.avg("radiation").alias("_x"),
+        _correlation().alias("_r"),
         F.var_pop("value").alias("_vy"),
         F.var_pop("radiation").alias("_vx"),
     )
     g = g.where((F.col("pairs") >= 2) & (F.col("_vx") > 0))
     r2 = F.when(F.col("_vy") > 0, F.col("_r") * F.col("_r"))
-    return g.select("sensor_set_id", "sensor_id", "pairs", "slope", "intercept", r2.alias("r2"))
+    return g.select("sensor_set_id", "sensor_id", "pairs", "slope", (F.col("_y") - F.col("slope") * F.col("_x")).alias("intercept"), r2.alias("r2"))

@@ -77,19 +77,20 @@ def body_elements(messages: DataFrame) -> DataFrame:
 def _reading_values(elements: DataFrame) -> DataFrame:
     """The three reading fields as SQL values; non-objects and absent keys give null.
 
-    ``variant_get`` casts as it reads (numbers or numeric text to double), so
-    no per-field type inspection is needed on the hot path.  The timestamp
-    text is projected first so its parse reads it once.
+    Light is read as text and then converted, so numbers and numeric text give a
+    value while true, false, NaN and infinities do not.  The texts are projected
+    first so that each is parsed once.
     """
     e = F.col("e")
     step = elements.select(
         "*",
         F.try_variant_get(e, "$.sensor_id", "string").alias("sensor_id"),
         F.try_variant_get(e, "$.sensor_set_id", "string").alias("sensor_set_id"),
-        F.try_variant_get(e, "$.light_intensity", "double").alias("light_intensity"),
+        F.try_variant_get(e, "$.light_intensity", "string").try_cast("double").alias("_light"),
         F.try_variant_get(e, "$.timestamp", "string").alias("_ts_text"),
     )
-    return step.withColumn("timestamp", T.parse_iso(F.col("_ts_text")))
+    finite = ~F.isnan("_light") & (F.abs("_light") < float("inf"))
+    return step.withColumn("light_intensity", F.when(finite, F.col("_light"))).withColumn("timestamp", T.parse_iso(F.col("_ts_text")))
 
 
 def explode_readings(messages: DataFrame) -> DataFrame:

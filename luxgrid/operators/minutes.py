@@ -172,12 +172,18 @@ def merge_minutes_runs(readings: DataFrame, runs: Sequence, prev_run=None) -> Da
     )
 
 
-def recompute_minutes_step(minutes: DataFrame, readings: DataFrame, now, prev_run=None) -> DataFrame:
-    """One run that rebuilds every minute touched by readings landed in (prev_run, now]."""
+def rebuilt_minutes(readings: DataFrame, now, prev_run=None) -> DataFrame:
+    """Every minute touched by readings landed in (prev_run, now], from all its readings landed by ``now``."""
     visible = readings.where(F.col("ingestion_time") <= T.lit_ts(now))
     new = visible if prev_run is None else visible.where(F.col("ingestion_time") > T.lit_ts(prev_run))
     touched = new.select("sensor_id", T.minute_of(F.col("timestamp")).alias("observation_minute")).distinct()
-    rebuilt = first_per_minute(visible).join(touched, MINUTE_KEYS, "left_semi").withColumn("last_updated", T.lit_ts(now))
+    affected = visible.withColumn("observation_minute", T.minute_of(F.col("timestamp"))).join(touched, MINUTE_KEYS, "left_semi")
+    return first_per_minute(affected.select(*readings.columns)).withColumn("last_updated", T.lit_ts(now))
+
+
+def recompute_minutes_step(minutes: DataFrame, readings: DataFrame, now, prev_run=None) -> DataFrame:
+    """``minutes`` after one run of :func:`rebuilt_minutes`."""
+    rebuilt = rebuilt_minutes(readings, now, prev_run)
     return upsert(minutes.select(*rebuilt.columns), rebuilt, MINUTE_KEYS)
 
 

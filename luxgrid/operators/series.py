@@ -27,8 +27,13 @@ def hourly_doc_id(site: Column, ts: Column) -> Column:
 
 
 def exact_mean_half_even(value: Column) -> Column:
-    """Mean computed in decimal (so summation order cannot flip a .5), rounded half to even."""
-    return F.bround(F.avg(value.cast("decimal(30,10)")), 0).cast("bigint")
+    """Mean computed in decimal (so summation order cannot flip a .5), rounded half to even.
+
+    A value that no bigint could hold is no light level and is left out; null
+    when nothing else is there.
+    """
+    served = F.when(F.abs(value) < float(1 << 62), value)
+    return F.bround(F.avg(served.cast("decimal(38,16)")), 0).try_cast("bigint")
 
 
 def rollup_15min(minutes: DataFrame, since=None) -> DataFrame:

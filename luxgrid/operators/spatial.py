@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 GRID_LENGTH = 133
 GRID_WIDTH = 33
 MIN_DISTANCE = 0.5
+#: Points whose distances to all cells are held at once.
+POINTS_TOGETHER = 256
 # Colour ramp end points (RGB): dark slate at ratio 0, pale yellow at ratio 1.
 RAMP_FROM = (31, 41, 55)
 RAMP_TO = (254, 240, 138)
@@ -29,7 +31,7 @@ IDW_SCHEMA = "sensor_set_id string, observation_minute timestamp, x int, y int,
 
 
 def _idw_frames(length: int, width: int, power: float, min_dist: float):
-    """Per-partition IDW: one numpy matrix of cell-to-point weights per frame."""
+    """Interpolates one frame at a time, its points in slices, so memory does not grow with the batch or the site."""
 
     def run(batches):
         import numpy as np
@@ -41,21 +43,21 @@ def _idw_frames(length: int, width: int, power: float, min_dist: float):
         floor_sq = float(min_dist) ** 2
         n = gx.size
         for pdf in batches:
-            parts = []
             for site, minute, xs, ys, vs in zip(pdf["sensor_set_id"], pdf["observation_minute"], pdf["xs"], pdf["ys"], pdf["vs"]):
-                px, py, pv = np.asarray(xs, float), np.asarray(ys, float), np.asarray(vs, float)
-                d2 = (cx[:, None] - px[None, :]) ** 2 + (cy[:, None] - py[None, :]) ** 2
-                w = 1.0 / np.maximum(d2, floor_sq) ** (power / 2.0)
-                value = (w * pv[None, :]).sum(axis=1) / w.sum(axis=1)
-                parts.append(pd.DataFrame({
+                weights, weighted = np.zeros(n), np.zeros(n)
+                for at in range(0, len(vs), POINTS_TOGETHER):  # a site may hold any number of sensors
+                    px, py, pv = (np.asarray(a[at : at + POINTS_TOGETHER], float) for a in (xs, ys, vs))
+                    d2 = (cx[:, None] - px[None, :]) ** 2 + (cy[:, None] - py[None, :]) ** 2
+                    w = 1.0 / np.maximum(d2, floor_sq) ** (power / 2.0)
+                    weights += w.sum(axis=1)
+                    weighted += (w * pv[None, :]).sum(axis=1)
+                yield pd.DataFrame({
                     "sensor_set_id": np.repeat(site, n),
                     "observation_minute": np.repeat(minute, n),
                     "x": gx.astype("int32"),
                     "y": gy.astype("int32"),
-                    "value": value,
-                }))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+                    "value": weighted / weights,
+                })
 
     return run
 

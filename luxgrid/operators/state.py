@@ -108,6 +108,18 @@ def merge_history(history: DataFrame, telemetry_ok: DataFrame) -> DataFrame:
     return last_by(both, ["sensor_id", "timestamp"], order).select(*HISTORY_COLUMNS)
 
 
+def merge_latest(current: DataFrame, new: DataFrame) -> DataFrame:
+    """Latest state of the sensors in ``new``, state of later arrivals; a field without a new value keeps its current one."""
+    old = current.select(*[F.col(c).alias(f"_{c}") for c in current.columns])
+    both = new.join(old, F.col("sensor_id") == F.col("_sensor_id"), "left")
+    keep = {"sensor_set_id": F.coalesce(F.nullif("sensor_set_id", F.lit("")), "_sensor_set_id", "sensor_set_id")}
+    for name in FIELD_NAMES:
+        given = F.col(f"{name}_timestamp").isNotNull()
+        for c in (name, f"{name}_timestamp"):
+            keep[c] = F.when(given, F.col(c)).otherwise(F.col(f"_{c}"))
+    return both.select(*[keep.get(c, F.col(c)).alias(c) for c in new.columns])
+
+
 def latest_state(telemetry_ok: DataFrame, order: str = "arrival") -> DataFrame:
     """Per sensor: each field's last non-null value by arrival and that reading's event time.
 

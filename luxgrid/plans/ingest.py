@@ -57,20 +57,24 @@ def read_raw(spark: SparkSession, table_path: str, now, days: int = D.RETENTION_
 def unnest_runs(spark: SparkSession, raw: DataFrame, runs, table_path: str) -> DataFrame:
     """Scheduled unnesting: each run appends readings of bodies landed after the table's cursor.
 
-    The cursor is the table's greatest ingestion_time (a single scalar).
-    Elements that do not convert go to the reject table of the same run.  A
-    run already recorded is skipped, so a restart repeats nothing.
+    The cursor is the greatest ingestion_time that earlier runs appended, so a
+    run that stopped half-way is repeated from where it began.  Elements that do
+    not convert go to the reject table of the first run that sees them.  A run
+    already recorded is skipped, so a restart repeats nothing.
     """
     ensure_utc(spark)
     readings = AppendTable(spark, os.path.join(table_path, "readings"), READINGS_TABLE)
     rejects = AppendTable(spark, os.path.join(table_path, "rejects"), REJECTS)
-    for i, r in enumerate(sorted(T.to_datetime(x) for x in runs)):
+    runs = sorted(T.to_datetime(x) for x in runs)
+    for i, r in enumerate(runs):
         rid = run_id(i, r)
         if readings.done(rid):
             continue
         visible = raw.where(F.col("ingestion_time") <= T.lit_ts(r))
-        new = ing.new_messages(visible, readings.read())
-        rejects.append(ing.rejected_elements(new), rid)
+        new = ing.new_messages(visible, readings.before(rid))
+        # messages without a reading do not move the cursor, so an earlier run may have seen them
+        unseen = new.where(F.col("ingestion_time") > T.lit_ts(runs[i - 1])) if i else new
+        rejects.append(ing.rejected_elements(unseen), rid)
         readings.append(ing.explode_readings(new).withColumn("last_updated", T.lit_ts(r)), rid)
     return readings.read()
 

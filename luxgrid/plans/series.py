@@ -76,6 +76,17 @@ def merge_minutes_job(spark: SparkSession, readings: DataFrame, runs, path: str)
     return table.read()
 
 
+def recompute_minutes_job(spark: SparkSession, readings: DataFrame, runs, path: str) -> DataFrame:
+    """Scheduled merges that rebuild, from all readings landed so far, every minute that newly landed readings touch."""
+    ensure_utc(spark)
+    table = minutes_table(spark, path)
+    runs = sorted(T.to_datetime(x) for x in runs)
+    for i, r in enumerate(runs):
+        rebuilt = mins.rebuilt_minutes(readings, r, runs[i - 1] if i else None)
+        table.upsert(rebuilt, run_id(i, r))
+    return table.read()
+
+
 def export_series_job(spark: SparkSession, messages: DataFrame, runs, path: str) -> DataFrame:
     """Each run: unnest new messages, merge minutes, then re-average every touched 15-minute group in full
     and upsert it by doc_id; the cursor is stored after the documents.  An empty run writes nothing."""
@@ -146,7 +157,8 @@ def merge_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recompute_late_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    return mins.recompute_minutes_runs(_readings(spark, folder), D.RUN_TIMES)
+    readings = materialize(_readings(spark, folder), "readings")
+    return recompute_minutes_job(spark, readings, D.RUN_TIMES, scratch_path(spark, "late-minutes"))
 
 
 def rollup_15min(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,8 +55,9 @@ def export_weather_job(spark: SparkSession, responses: DataFrame, sites: DataFra
         daily = read_or_empty(spark, os.path.join(path, "tables", "daily", "data"), _daily_schema(spark)).select(*wx.DAILY_COLUMNS)
         hourly = read_or_empty(spark, os.path.join(path, "tables", "hourly", "data"), _hourly_schema(spark)).select(*wx.HOURLY_COLUMNS)
         cursors = read_or_empty(spark, cursors_path, S.EXPORT_CURSORS)
-        cur = {row["export_name"]: row["cursor"] for row in cursors.collect()}  # at most two rows
-        dpage = wx.daily_weather_page(daily, cur.get("daily_weather").date() if cur.get("daily_weather") else None, None)
+        rows = cursors.select("export_name", F.unix_micros("cursor").alias("at")).collect()  # at most two
+        cur = {row["export_name"]: T.from_micros(row["at"]) for row in rows}
+        dpage = wx.daily_weather_page(daily, cur["daily_weather"].date() if "daily_weather" in cur else None, None)
         hpage = wx.hourly_weather_page(hourly, cur.get("hourly_weather"), None)
         from luxgrid.operators import series as ser
 
@@ -124,9 +125,16 @@ def unzip_hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
     return wx.unzip_hourly_weather(r)
 
 
+def enrich_weather_job(spark: SparkSession, rows: DataFrame, sites: DataFrame, now, errors_path: str) -> DataFrame:
+    """Weather rows with their site's data; rows of unknown sites are written to ``errors_path``, one per site and request."""
+    unknown = wx.unknown_site_rows(rows, sites).groupBy("sensor_set_id", "requested_at").agg(F.count(F.lit(1)).alias("rows"))
+    unknown.withColumn("error", F.lit("unknown site")).write.mode("overwrite").parquet(errors_path)
+    return wx.enrich_weather(rows, sites, now)
+
+
 def enrich_weather(spark: SparkSession, folder: str) -> DataFrame:
     r, s = _inputs(spark, folder)
-    out = wx.enrich_weather(wx.unzip_hourly_weather(r), s, D.NOW)
+    out = enrich_weather_job(spark, wx.unzip_hourly_weather(r), s, D.NOW, scratch_path(spark, "weather-errors"))
     return out.select(
         "sensor_set_id", "requested_at", "time", "temperature_2m", "shortwave_radiation", "direct_radiation",
         "timezone", "latitude", "longitude", "data_source", "last_updated",

@@ -104,6 +104,11 @@ class AppendTable:
     def done(self, run_id: str) -> bool:
         return path_exists(self.spark, os.path.join(self.path, "_runs", run_id, "_SUCCESS"))
 
+    def before(self, run_id: str) -> DataFrame:
+        """Rows of the runs that sort before ``run_id``, whatever a stopped attempt at it has left."""
+        full = StructType(list(self.schema.fields)).add("run", "string", True)
+        return read_or_empty(self.spark, self.data_path, full).where(F.col("run") < run_id).select(*self.schema.fieldNames())
+
     def append(self, rows: DataFrame, run_id: str) -> bool:
         """Append ``rows`` once per ``run_id``: each run's rows go to their own folder, replaced on replay."""
         if self.done(run_id):

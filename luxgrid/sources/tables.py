@@ -11,23 +11,20 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    JSON parsing dominates the message jobs; a scan of a few large files
-    yields fewer tasks than cores, so it is spread round-robin.  A large
-    input already has many more splits than cores and is left as it is (no
-    extra shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+#: Session setting: how many partitions message bodies are dealt to before parsing; unset, the scan's own splits are kept.
+MESSAGE_PARTITIONS = "luxgrid.messages.partitions"
 
 
 def device_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed device bodies: message_id, data, ingestion_time."""
-    return spread(read(spark, folder, "device_messages").select("message_id", "data", "ingestion_time"))
+    """Landed device bodies: message_id, data, ingestion_time.
+
+    Parsing the bodies dominates the message jobs.  A table of few, large row
+    groups gives a cluster fewer tasks than it has cores; set
+    ``luxgrid.messages.partitions`` to deal such a table out first.
+    """
+    messages = read(spark, folder, "device_messages").select("message_id", "data", "ingestion_time")
+    partitions = spark.conf.get(MESSAGE_PARTITIONS, None)
+    return messages.repartition(int(partitions)) if partitions else messages
 
 
 def sensors(spark: SparkSession, folder: str) -> DataFrame:

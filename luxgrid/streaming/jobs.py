@@ -253,13 +253,13 @@ def stream_outages(spark: SparkSession, source_dir: str, out: str, checkpoint: s
 def stream_changes(spark: SparkSession, source_dir: str, out: str, checkpoint: str, step_seconds: int = 60, max_files: int | None = 1) -> None:
     """Append a site's whole latest-state snapshot for every interval end at which it changed.
 
-    Landing files hold whole intervals, so each micro-batch closes its
-    intervals; the telemetry seen so far is kept so each batch's snapshots
-    are exact.
+    The telemetry seen so far is kept, so each batch's snapshots are exact.  An
+    interval that is spread over several landing files is written again, as a
+    whole, with each of them.
     """
     ensure_utc(spark)
     telemetry = AppendTable(spark, os.path.join(out, "telemetry"), _telemetry_schema())
-    changes = AppendTable(spark, os.path.join(out, "changes"), S._s(("batch_end", S.TimestampType()), ("sensor_set_id", S.StringType()), ("sensor_id", S.StringType()), ("last_seen", S.TimestampType()), ("light_intensity", S.DoubleType())))
+    changes = KeyedTable(spark, os.path.join(out, "changes"), S._s(("batch_end", S.TimestampType()), ("sensor_set_id", S.StringType()), ("sensor_id", S.StringType()), ("last_seen", S.TimestampType()), ("light_intensity", S.DoubleType())), ["batch_end"], F.to_date("batch_end"))
 
     def each(batch: DataFrame, bid: int) -> None:
         rid = _batch_id(bid)
@@ -270,7 +270,7 @@ def stream_changes(spark: SparkSession, source_dir: str, out: str, checkpoint: s
             return
         lo = T.floor_seconds(T.lit_ts(span["lo"].astimezone(dt.timezone.utc)), step_seconds)
         feed = st.change_feed(telemetry.read(), step_seconds).where(F.col("batch_end") > lo)
-        changes.append(feed, rid)
+        changes.upsert(feed, rid)
 
     q = message_stream(spark, source_dir, max_files).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     _run(q.trigger(availableNow=True).start())
@@ -338,8 +338,7 @@ def stream_outage_timeouts(spark: SparkSession, source_dir: str, out: str, check
 
     q = alerts.writeStream.outputMode("append").foreachBatch(each).option("checkpointLocation", checkpoint).trigger(processingTime="1 second").start()
     # Timeouts keep no-data batches running, so wait for the input to be consumed instead of for idleness.
-    deadline = time.time() + 600
-    while time.time() < deadline:
+    while q.isActive:
         p = q.lastProgress
         if p is not None and p["numInputRows"] == 0 and not q.status["isDataAvailable"]:
             break

@@ -38,7 +38,9 @@ def test_paging_with_full_key_loses_no_tied_group(spark):
         pages += 1
         seen += [r["doc_id"] for r in page]
         last = page[-1]
-        cursor = {k: last[k] for k in ("max_last_updated", "sensor_id", "observation_minute", "sensor_set_id")}
+        cursor = {k: last[k] for k in ("sensor_id", "sensor_set_id")}
+        # collected times come without a zone, in the local one
+        cursor |= {k: last[k].astimezone(dt.timezone.utc) for k in ("max_last_updated", "observation_minute")}
     assert pages == 2 and len(seen) == len(set(seen)) == groups.count()
     numbered = ser.series_export_pages(groups, 500)
     assert numbered.where("page_no = 0").count() == 500 and numbered.where("page_no = 1").count() == groups.count() - 500
