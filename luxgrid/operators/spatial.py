@@ -27,7 +27,7 @@ def heatmap_points(frames: DataFrame, sensors: DataFrame, local_series: DataFram
     )
 
 
-IDW_SCHEMA = "sensor_set_id string, observation_minute timestamp, x int, y int, value double"
+FRAME_CELLS = "sensor_set_id string, observation_minute timestamp, cells array<double>"
 
 
 def _idw_frames(length: int, width: int, power: float, min_dist: float):
@@ -38,39 +38,30 @@ def _idw_frames(length: int, width: int, power: float, min_dist: float):
         import pandas as pd
 
         gx, gy = np.meshgrid(np.arange(length), np.arange(width), indexing="ij")
-        gx, gy = gx.ravel(), gy.ravel()
-        cx, cy = gx + 0.5, gy + 0.5
+        cx, cy = gx.ravel() + 0.5, gy.ravel() + 0.5
         floor_sq = float(min_dist) ** 2
-        n = gx.size
         for pdf in batches:
             for site, minute, xs, ys, vs in zip(pdf["sensor_set_id"], pdf["observation_minute"], pdf["xs"], pdf["ys"], pdf["vs"]):
-                weights, weighted = np.zeros(n), np.zeros(n)
+                weights, weighted = np.zeros(cx.size), np.zeros(cx.size)
                 for at in range(0, len(vs), POINTS_TOGETHER):  # a site may hold any number of sensors
                     px, py, pv = (np.asarray(a[at : at + POINTS_TOGETHER], float) for a in (xs, ys, vs))
                     d2 = (cx[:, None] - px[None, :]) ** 2 + (cy[:, None] - py[None, :]) ** 2
                     w = 1.0 / np.maximum(d2, floor_sq) ** (power / 2.0)
                     weights += w.sum(axis=1)
                     weighted += (w * pv[None, :]).sum(axis=1)
-                yield pd.DataFrame({
-                    "sensor_set_id": np.repeat(site, n),
-                    "observation_minute": np.repeat(minute, n),
-                    "x": gx.astype("int32"),
-                    "y": gy.astype("int32"),
-                    "value": weighted / weights,
-                })
+                yield pd.DataFrame({"sensor_set_id": [site], "observation_minute": [minute], "cells": [weighted / weights]})
 
     return run
 
 
-def idw_grid(points: DataFrame, length: int = GRID_LENGTH, width: int = GRID_WIDTH, power: int = 2, min_dist: float = MIN_DISTANCE) -> DataFrame:
-    """Inverse-distance weighting of each frame's points at every cell centre.
-
-    A frame's points (one per registered sensor, so bounded by the site's
-    registry) are gathered into three small arrays by a partial aggregation;
-    the cells are then computed next to them, so the grid itself is never
-    shuffled.  The per-cell sum over points is a dense matrix product, done
-    with numpy in Arrow batches (``mapInPandas``): a lambda aggregate over the
-    array is interpreted per cell and measured about ten times slower.
+def interpolated_frames(points: DataFrame, length: int = GRID_LENGTH, width: int = GRID_WIDTH, power: int = 2, min_dist: float = MIN_DISTANCE) -> DataFrame:
+    """Inverse-distance weighting of each frame's points at every cell centre, as one array ``cells`` per frame.
+
+    A frame's points are gathered into three small arrays by a partial
+    aggregation.  The sum over points is a dense matrix product, done with numpy
+    (``mapInPandas``): a lambda aggregate over the array is interpreted per cell
+    and measured about ten times slower.  Join what belongs to a frame to this
+    row, then expand it with :func:`expand_cells`, so the cells are never shuffled.
     """
     pts = points.where(F.col("value").isNotNull()).select(
         "sensor_set_id",
@@ -82,7 +73,19 @@ def idw_grid(points: DataFrame, length: int = GRID_LENGTH, width: int = GRID_WID
     frames = pts.groupBy("sensor_set_id", "observation_minute").agg(
         F.collect_list(F.struct("x", "y", "v")).alias("_p")
     ).select("sensor_set_id", "observation_minute", F.col("_p.x").alias("xs"), F.col("_p.y").alias("ys"), F.col("_p.v").alias("vs"))
-    return frames.mapInPandas(_idw_frames(length, width, float(power), min_dist), IDW_SCHEMA)
+    return frames.mapInPandas(_idw_frames(length, width, float(power), min_dist), FRAME_CELLS)
+
+
+def expand_cells(frames: DataFrame, width: int = GRID_WIDTH) -> DataFrame:
+    """One row per cell: the frame's other columns with x, y and value."""
+    cells = frames.select(*[c for c in frames.columns if c != "cells"], F.posexplode("cells").alias("_at", "value"))
+    return cells.withColumn("x", F.floor(F.col("_at") / width).cast("int")).withColumn("y", F.col("_at") % width).drop("_at")
+
+
+def idw_grid(points: DataFrame, length: int = GRID_LENGTH, width: int = GRID_WIDTH, power: int = 2, min_dist: float = MIN_DISTANCE) -> DataFrame:
+    """The interpolated value of every cell of every frame that has a point with a value."""
+    frames = interpolated_frames(points, length, width, power, min_dist)
+    return expand_cells(frames, width).select("sensor_set_id", "observation_minute", "x", "y", "value")
 
 
 def _channel(ratio: Column, lo: int, hi: int) -> Column:
@@ -90,15 +93,11 @@ def _channel(ratio: Column, lo: int, hi: int) -> Column:
     return F.least(F.greatest(v, F.lit(0)), F.lit(255)).cast("int")
 
 
-def color_grid(grid: DataFrame, peaks: DataFrame) -> DataFrame:
-    """Linear ramp by ``min(value / peak, 1)``, rounded half up and clamped to 0..255.
-
-    ``grid`` carries ``local_day``; ``peaks`` is one row per site-day.
-    """
-    g = grid.join(peaks.select("sensor_set_id", "local_day", "peak"), ["sensor_set_id", "local_day"], "left")
+def color_cells(grid: DataFrame) -> DataFrame:
+    """Adds r, g and b: a linear ramp by ``min(value / peak, 1)``, rounded half up and clamped to 0..255; drops ``peak``."""
     peak = F.when(F.col("peak") > 0, F.col("peak")).otherwise(F.lit(1)).cast("double")
     ratio = F.least(F.col("value") / peak, F.lit(1.0))
-    return g.select(
+    return grid.select(
         "*",
         _channel(ratio, RAMP_FROM[0], RAMP_TO[0]).alias("r"),
         _channel(ratio, RAMP_FROM[1], RAMP_TO[1]).alias("g"),

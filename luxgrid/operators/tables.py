@@ -56,11 +56,6 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Dat
     return out.select("_row.*")
 
 
-def rank_within(keys: Sequence[str], order: Sequence[Column]) -> Column:
-    """0-based dense position within the key, for ranked frames."""
-    return F.dense_rank().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-
-
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
     """0-based position of every row in a total order, computed without a single-task window.
 

@@ -166,7 +166,3 @@ def daylight_frames(frames: DataFrame, daily: DataFrame) -> DataFrame:
         sset["frame_index"].alias("sunset_index"),
         sset["observation_minute"].alias("sunset_frame"),
     )
-
-
-def first_row_per_day(df: DataFrame, order_col: str) -> DataFrame:
-    return first_by(df, SITE_DAY, [F.col(order_col)])

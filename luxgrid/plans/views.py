@@ -73,19 +73,22 @@ def heatmap_view(days: SiteDays, site: str | None = None, day=None) -> DataFrame
     """Interpolated, coloured grids of every frame with frame index and daylight flag."""
     series = ser.local_day_series(series_from_messages(days.messages, D.NOW), days.sites, site, day)
     frames = vw.frame_index(series)
-    points = sp.heatmap_points(frames, days.sensors, series)
-    grid = sp.idw_grid(points)
-    framed = grid.join(frames, ["sensor_set_id", "observation_minute"])
-    colored = sp.color_grid(framed, vw.day_peak(series))
     light = vw.daylight_frames(frames, days.daily())
     flag = F.coalesce(
         (F.col("frame_index") >= F.col("sunrise_index")) & (F.col("frame_index") <= F.col("sunset_index")), F.lit(False)
     )
-    return colored.join(light, SITE_DAY, "left").select(
-        *SITE_DAY, "frame_index", "observation_minute", "x", "y", "value", "r", "g", "b", flag.alias("in_daylight")
+    framed = _frames_with_peaks(series, frames, days.sensors).join(light, SITE_DAY, "left").withColumn("in_daylight", flag)
+    return sp.color_cells(sp.expand_cells(framed)).select(
+        *SITE_DAY, "frame_index", "observation_minute", "x", "y", "value", "r", "g", "b", "in_daylight"
     )
 
 
+def _frames_with_peaks(series: DataFrame, frames: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Interpolated frames with their day, index and the day's peak, still one row per frame."""
+    cells = sp.interpolated_frames(sp.heatmap_points(frames, sensors, series))
+    return cells.join(frames, ["sensor_set_id", "observation_minute"]).join(vw.day_peak(series), SITE_DAY, "left")
+
+
 def write_by_day(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").partitionBy("local_day").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -161,9 +164,8 @@ def idw_grid(spark: SparkSession, folder: str) -> DataFrame:
 def color_grid(spark: SparkSession, folder: str) -> DataFrame:
     d = SiteDays(spark, folder)
     s = d.series()
-    frames = vw.frame_index(s)
-    grid = sp.idw_grid(sp.heatmap_points(frames, d.sensors, s)).join(frames.select("sensor_set_id", "observation_minute", "local_day"), ["sensor_set_id", "observation_minute"])
-    return sp.color_grid(grid, vw.day_peak(s)).select("sensor_set_id", "observation_minute", "x", "y", "r", "g", "b")
+    framed = _frames_with_peaks(s, vw.frame_index(s), d.sensors)
+    return sp.color_cells(sp.expand_cells(framed)).select("sensor_set_id", "observation_minute", "x", "y", "r", "g", "b")
 
 
 def site_day_heatmap(spark: SparkSession, folder: str) -> DataFrame:

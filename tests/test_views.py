@@ -80,7 +80,7 @@ def test_idw_and_colours(spark):
     lo, hi = grid.agg({"value": "min"}).first()[0], grid.agg({"value": "max"}).first()[0]
     assert 0 <= lo and hi <= 5000
     peaks = spark.createDataFrame([("s", DAY, 10000)], "sensor_set_id string, local_day date, peak bigint")
-    colored = sp.color_grid(grid.withColumn("local_day", F.lit(DAY)), peaks)
+    colored = sp.color_cells(grid.join(peaks, "sensor_set_id"))
     rgb = {(r["x"], r["y"]): (r["r"], r["g"], r["b"]) for r in colored.where("(x = 0 and y = 0) or (x = 20 and y = 29)").collect()}
     assert rgb[(0, 0)] == (124, 124, 90) and rgb[(20, 29)] == (87, 91, 76)
     assert sp.idw_grid(pts.where("value is null")).count() == 0
