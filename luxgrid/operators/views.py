@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from luxgrid.functions import times as T
-from luxgrid.operators.tables import first_by
 
 SITE_DAY = ["sensor_set_id", "local_day"]
 
