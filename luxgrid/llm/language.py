@@ -20,8 +20,8 @@ from luxgrid.llm.text import slices
 
 DIMENSION, GRAM = 1024, 3
 UNKNOWN = "und"
-#: Texts whose n-gram counts are held as one table.
-TOGETHER = 256
+#: Texts and distinct n-grams whose counts are held as one table.
+TOGETHER, GRAMS = 256, 4096
 
 
 def letter_vectors(letters: np.ndarray, dimension: int = DIMENSION) -> np.ndarray:
@@ -63,11 +63,15 @@ class Encoder:
         gram, row = gram[whole], row[:-2][whole]
         grams, which = np.unique(gram, return_inverse=True)
         first, middle, last = grams // (size * size), grams // size % size, grams % size
-        counts = np.bincount(row * len(grams) + which, minlength=len(texts) * len(grams)).reshape(len(texts), -1).astype(np.float32)
-        for at in range(0, len(grams), 4096):
-            part = slice(at, at + 4096)
+        order = np.argsort(which, kind="stable")
+        row, which = row[order], which[order]
+        for at in range(0, len(grams), GRAMS):  # texts of many letters have too many n-grams for one table
+            part = slice(at, at + GRAMS)
+            width = len(grams[part])
+            here = slice(*np.searchsorted(which, [at, at + width]))
+            counts = np.bincount(row[here] * width + which[here] - at, minlength=len(texts) * width).reshape(len(texts), width).astype(np.float32)
             bound = np.roll(self.vectors[first[part]], 2, axis=1) * np.roll(self.vectors[middle[part]], 1, axis=1) * self.vectors[last[part]]
-            out += counts[:, part] @ bound
+            out += counts @ bound
         return out
 
     def blocks(self, texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
