@@ -69,13 +69,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str =
     """Fit the model on at most ``sample_rows`` labelled documents.
 
     ``labels`` holds ``key`` and ``label`` (0 or 1); rows with a null in either
-    are left out, and of contradicting labels 1 counts.  The sample is bounded,
-    so it is joined by broadcast and fitted in one task.  Without any label
-    every score is 0.5.
+    are left out, and of contradicting labels 1 counts.  Of documents that share
+    a key the text that sorts first counts.  So the sample is bounded, and it is
+    fitted in one task.  Without any label every score is 0.5.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(key).alias("_id"))
     known = known.agg(F.max(label).cast("double").alias("_label")).orderBy(F.xxhash64("_id"), "_id").limit(sample_rows)
     sample = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(known), "_id")
+    sample = sample.groupBy("_id", "_label").agg(F.min("_text").alias("_text")).select("_id", "_text", "_label")
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:

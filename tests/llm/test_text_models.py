@@ -98,3 +98,17 @@ def test_longer_detections_suppress_what_they_hold(spark):
     row = licenses.scan_licenses(df.selectExpr("*", "1 as score")).first()
     assert [(d.first, d.last, d.label) for d in row.detections] == [(2, 11, "agpl-3.0")]
     assert [(d.first, d.label) for d in row.phrases] == [(7, "gpl")]
+
+
+def test_texts_of_very_many_letters_are_encoded_alike_alone_and_together():
+    texts = ["".join(chr(0x4E00 + (i * i * k) % 9000) for i in range(6000)) for k in (1, 7)] + ["plain words"]
+    encoder = language.Encoder(64)
+    together = encoder.encode(texts)
+    assert all((encoder.encode([t])[0] == together[i]).all() for i, t in enumerate(texts))
+
+
+def test_a_key_that_many_documents_share_is_one_training_example(spark):
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    once = spark.createDataFrame([(1, "a fine text"), (2, "bad bad")], "doc_id long, text string")
+    often = once.union(spark.range(50).selectExpr("1L AS doc_id", "'a fine text' AS text"))
+    assert (quality.train(once, labels).weights == quality.train(often, labels).weights).all()
