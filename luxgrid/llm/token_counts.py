@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from luxgrid.llm.text import slices
 from luxgrid.llm.vocabulary import PIECES, byte_letters, read_file, special_tokens
 
-#: Pieces whose counts a Python worker remembers.
-REMEMBERED = 400_000
+#: Pieces whose counts a Python worker remembers, and their most characters.
+REMEMBERED, REMEMBERED_CHARS = 400_000, 64
 #: Pieces merged together; their arrays fit a core's cache.
 TOGETHER = 16_000
 
@@ -108,7 +108,11 @@ def count_tokens(texts: list[str | None], content: str) -> list[int]:
         for at in range(0, len(new), TOGETHER):
             some = new[at : at + TOGETHER]
             known.update(zip(some, merges.count([p.encode("utf-8", "surrogatepass") for p in some]).tolist(), strict=True))
-    return [e + sum(map(known.__getitem__, p)) for e, p in zip(extra, pieces, strict=True)]
+    totals = [e + sum(map(known.__getitem__, p)) for e, p in zip(extra, pieces, strict=True)]
+    for p in new:
+        if len(p) > REMEMBERED_CHARS:
+            del known[p]
+    return totals
 
 
 def token_count(spark: SparkSession, vocabulary: str, text: str = "text") -> Column:
