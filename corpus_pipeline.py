@@ -31,9 +31,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    stays = simhash.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return matching(docs, stays, ["doc_id"])
+    """One document of each group of near-duplicates: the one with the smallest id, a null id last.
+
+    Different texts may share an id, so documents are told apart by id and text.
+    """
+    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    known = docs.withColumn("_identity", identity)
+    stays = simhash.near_duplicates(known, key="_identity").where("_identity = component_id").select("_identity")
+    return matching(known, stays, ["_identity"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
