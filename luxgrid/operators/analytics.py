@@ -84,3 +84,15 @@ def light_radiation_calibration(pairs: DataFrame) -> DataFrame:
     g = g.where((F.col("pairs") >= 2) & (F.col("_vx") > 0))
     r2 = F.when(F.col("_vy") > 0, F.col("_r") * F.col("_r"))
     return g.select("sensor_set_id", "sensor_id", "pairs", "slope", (F.col("_y") - F.col("slope") * F.col("_x")).alias("intercept"), r2.alias("r2"))
+
+
+def light_forecast(lines: DataFrame, hourly: DataFrame, now) -> DataFrame:
+    """Light to expect in each hour after ``now``: the sensor's calibration line at the forecast radiation.
+
+    The lines are fitted to daylight, so an hour without radiation is dark.
+    """
+    coming = hourly.where(F.col("time") > T.lit_ts(now)).select("sensor_set_id", "time", F.col("shortwave_radiation").alias("radiation"))
+    light = F.col("intercept") + F.col("slope") * F.col("radiation")
+    return lines.join(coming, "sensor_set_id").select(
+        "sensor_set_id", "sensor_id", "time", "radiation", F.when((F.col("radiation") > 0) & (light > 0), light).otherwise(0.0).alias("expected_light")
+    )

@@ -54,6 +54,20 @@ def _idw_frames(length: int, width: int, power: float, min_dist: float):
     return run
 
 
+def _gathered(points: DataFrame) -> DataFrame:
+    """Each frame's points with a value as arrays xs, ys, vs and ids; an unknown position counts as 0."""
+    pts = points.where(F.col("value").isNotNull()).select(
+        "sensor_set_id",
+        "observation_minute",
+        F.coalesce(F.col("x"), F.lit(0.0)).cast("double").alias("x"),
+        F.coalesce(F.col("y"), F.lit(0.0)).cast("double").alias("y"),
+        F.col("value").cast("double").alias("v"),
+        (F.col("sensor_id") if "sensor_id" in points.columns else F.lit(None).cast("string")).alias("id"),
+    )
+    frames = pts.groupBy("sensor_set_id", "observation_minute").agg(F.collect_list(F.struct("x", "y", "v", "id")).alias("_p"))
+    return frames.select("sensor_set_id", "observation_minute", *[F.col(f"_p.{c}").alias(f"{c}s") for c in ("x", "y", "v", "id")])
+
+
 def interpolated_frames(points: DataFrame, length: int = GRID_LENGTH, width: int = GRID_WIDTH, power: int = 2, min_dist: float = MIN_DISTANCE) -> DataFrame:
     """Inverse-distance weighting of each frame's points at every cell centre, as one array ``cells`` per frame.
 
@@ -63,17 +77,7 @@ def interpolated_frames(points: DataFrame, length: int = GRID_LENGTH, width: int
     and measured about ten times slower.  Join what belongs to a frame to this
     row, then expand it with :func:`expand_cells`, so the cells are never shuffled.
     """
-    pts = points.where(F.col("value").isNotNull()).select(
-        "sensor_set_id",
-        "observation_minute",
-        F.coalesce(F.col("x"), F.lit(0.0)).cast("double").alias("x"),
-        F.coalesce(F.col("y"), F.lit(0.0)).cast("double").alias("y"),
-        F.col("value").cast("double").alias("v"),
-    )
-    frames = pts.groupBy("sensor_set_id", "observation_minute").agg(
-        F.collect_list(F.struct("x", "y", "v")).alias("_p")
-    ).select("sensor_set_id", "observation_minute", F.col("_p.x").alias("xs"), F.col("_p.y").alias("ys"), F.col("_p.v").alias("vs"))
-    return frames.mapInPandas(_idw_frames(length, width, float(power), min_dist), FRAME_CELLS)
+    return _gathered(points).mapInPandas(_idw_frames(length, width, float(power), min_dist), FRAME_CELLS)
 
 
 def expand_cells(frames: DataFrame, width: int = GRID_WIDTH) -> DataFrame:
@@ -88,6 +92,52 @@ def idw_grid(points: DataFrame, length: int = GRID_LENGTH, width: int = GRID_WID
     return expand_cells(frames, width).select("sensor_set_id", "observation_minute", "x", "y", "value")
 
 
+def light_map(cells: DataFrame, frames: DataFrame) -> DataFrame:
+    """Lux-hours of every cell over a site-day, from :func:`interpolated_frames`; a frame stands for a quarter hour.
+
+    The frames of a day, a hundred at most, are added up as arrays before the cells are expanded.
+    """
+
+    def total(keys, pdf):
+        import numpy as np
+        import pandas as pd
+
+        light = np.sum(np.stack(pdf.sort_values("observation_minute")["cells"].to_list()), axis=0) * 0.25
+        return pd.DataFrame({"sensor_set_id": [keys[0]], "local_day": [keys[1]], "frames": [len(pdf)], "cells": [light]})
+
+    days = cells.join(frames.select("sensor_set_id", "observation_minute", "local_day"), ["sensor_set_id", "observation_minute"])
+    summed = days.groupBy("sensor_set_id", "local_day").applyInPandas(total, "sensor_set_id string, local_day date, frames long, cells array<double>")
+    return expand_cells(summed).select("sensor_set_id", "local_day", "x", "y", "frames", F.col("value").alias("lux_hours"))
+
+
+def heatmap_accuracy(points: DataFrame, power: int = 2, min_dist: float = MIN_DISTANCE) -> DataFrame:
+    """How far each sensor's light is from what its neighbours suggest, over all frames with at least two points.
+
+    The estimate is the heat map's weighted mean at the sensor's own place, without the sensor itself.
+    """
+
+    def estimate(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            for site, ids, xs, ys, vs in zip(pdf["sensor_set_id"], pdf["ids"], pdf["xs"], pdf["ys"], pdf["vs"]):
+                x, y, v = (np.asarray(a, float) for a in (xs, ys, vs))
+                for at in range(0, len(v), POINTS_TOGETHER):
+                    here = slice(at, at + POINTS_TOGETHER)
+                    d2 = (x[here, None] - x[None, :]) ** 2 + (y[here, None] - y[None, :]) ** 2
+                    w = 1.0 / np.maximum(d2, min_dist**2) ** (power / 2.0)
+                    own = np.arange(len(w))
+                    w[own, at + own] = 0.0
+                    yield pd.DataFrame({"sensor_set_id": site, "sensor_id": ids[here], "value": v[here], "error": w @ v / w.sum(axis=1) - v[here]})
+
+    frames = _gathered(points).where(F.size("vs") > 1)
+    errors = frames.mapInPandas(estimate, "sensor_set_id string, sensor_id string, value double, error double")
+    return errors.groupBy("sensor_set_id", "sensor_id").agg(
+        F.count(F.lit(1)).alias("frames"), F.avg("value").alias("mean_value"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_abs_error")
+    )
+
+
 def _channel(ratio: Column, lo: int, hi: int) -> Column:
     v = F.floor(F.lit(float(lo)) + F.lit(float(hi - lo)) * ratio + 0.5)
     return F.least(F.greatest(v, F.lit(0)), F.lit(255)).cast("int")

@@ -37,6 +37,10 @@ def _measure(block: str, name: str, fill: float | None) -> Column:
 
 def unzip_daily_weather(responses: DataFrame, fill: float | None = 0.0) -> DataFrame:
     """One row per response and position of ``daily.time``; nulls and short lists give ``fill``."""
+    return _daily_positions(responses, fill).drop("_i")
+
+
+def _daily_positions(responses: DataFrame, fill: float | None) -> DataFrame:
     x = responses.select("sensor_set_id", "requested_at", "daily", F.posexplode("daily.time").alias("_i", "_t"))
     return x.select(
         "sensor_set_id",
@@ -45,6 +49,7 @@ def unzip_daily_weather(responses: DataFrame, fill: float | None = 0.0) -> DataF
         T.parse_minute_text(F.get(F.col("daily.sunrise"), F.col("_i"))).alias("sunrise"),
         T.parse_minute_text(F.get(F.col("daily.sunset"), F.col("_i"))).alias("sunset"),
         *[_measure("daily", m, fill) for m in DAILY_MEASURES],
+        "_i",
     )
 
 
@@ -154,3 +159,20 @@ def radiation_ceiling(hourly_days: DataFrame) -> DataFrame:
     g = hourly_days.groupBy("sensor_set_id", "local_day").agg(m.alias("_m"))
     ceiling = F.when(F.col("_m") > 0, F.ceil(F.col("_m") / 100) * 100).otherwise(F.lit(1000)).cast("double")
     return g.select("sensor_set_id", "local_day", ceiling.alias("ceiling"))
+
+
+def weather_revisions(responses: DataFrame, sites: DataFrame) -> DataFrame:
+    """Daily measures whose latest fetch differs from the first one, per known site and date.
+
+    Days are exported once, so these are the served values that are out of date.
+    Of a date listed twice in one response the last position counts.
+    """
+    days = _daily_positions(responses, 0.0).where(F.col("date").isNotNull()).join(sites.select("sensor_set_id"), "sensor_set_id", "left_semi")
+    measures = F.struct(*DAILY_MEASURES)
+    ends = days.groupBy(*DAILY_KEYS).agg(
+        F.min_by(measures, F.struct("requested_at", -F.col("_i"))).alias("_first"),
+        F.max_by(measures, F.struct("requested_at", F.col("_i"))).alias("_last"),
+        F.count_distinct("requested_at").alias("fetches"),
+    )
+    pairs = [F.struct(F.lit(m).alias("measure"), F.col(f"_first.{m}").alias("first_value"), F.col(f"_last.{m}").alias("last_value")) for m in DAILY_MEASURES]
+    return ends.select(*DAILY_KEYS, F.inline(F.array(*pairs)), "fetches").where("first_value != last_value")

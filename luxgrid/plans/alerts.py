@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from luxgrid.operators import alerts as al
+from luxgrid.operators import coverage as cov
+from luxgrid.operators import ingest as ing
 from luxgrid.operators import state as st
 from luxgrid.plans import defaults as D
 from luxgrid.session import ensure_utc, scratch_path
@@ -72,3 +74,11 @@ def sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_status_messages(spark: SparkSession, folder: str) -> DataFrame:
     return route_status(spark, _msgs(spark, folder), scratch_path(spark, "alerts"))
+
+
+def outage_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Outages up to the last landing, and the minutes of each that late readings fill in."""
+    msgs = _msgs(spark, folder)
+    now = tables.last_landing(msgs)
+    outages = al.sensor_outages(_summary(spark, folder), now, D.OUTAGE_GAP_SECONDS)
+    return cov.outage_coverage(outages, ing.explode_readings(msgs), now)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from luxgrid import schemas as S
 from luxgrid.functions import times as T
+from luxgrid.operators import coverage as cov
 from luxgrid.operators import ingest as ing
 from luxgrid.plans import defaults as D
 from luxgrid.session import ensure_utc, scratch_path
@@ -149,3 +150,14 @@ def registry_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     readings = ing.explode_readings(tables.device_messages(spark, folder))
     return ing.registry_mismatch(readings, tables.sensors(spark, folder))
+
+
+def minute_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    readings = ing.explode_readings(tables.device_messages(spark, folder))
+    return cov.minute_gaps(readings, tables.sensors(spark, folder), tables.sites(spark, folder))
+
+
+def sensor_site_history(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return cov.sensor_site_history(ing.explode_readings(tables.device_messages(spark, folder)))

@@ -198,3 +198,27 @@ def sensor_weather_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def light_radiation_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return an.light_radiation_calibration(_pairs(SiteDays(spark, folder)))
+
+
+def light_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected light in the hours after the last landing."""
+    d = SiteDays(spark, folder)
+    lines = an.light_radiation_calibration(_pairs(d))
+    return an.light_forecast(lines, wx.merge_hourly_weather(d.responses, d.sites), tables.last_landing(d.messages))
+
+
+def light_map_view(days: SiteDays, site: str | None = None, day=None) -> DataFrame:
+    """How much light every cell of a site received over each local day."""
+    series = ser.local_day_series(series_from_messages(days.messages, D.NOW), days.sites, site, day)
+    frames = vw.frame_index(series)
+    return sp.light_map(sp.interpolated_frames(sp.heatmap_points(frames, days.sensors, series)), frames)
+
+
+def site_light_map(spark: SparkSession, folder: str) -> DataFrame:
+    return write_by_day(light_map_view(SiteDays(spark, folder)), scratch_path(spark, "light-map"))
+
+
+def heatmap_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    d = SiteDays(spark, folder)
+    s = d.series()
+    return sp.heatmap_accuracy(sp.heatmap_points(vw.frame_index(s), d.sensors, s))

@@ -197,3 +197,8 @@ def first_weather_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def radiation_ceiling(spark: SparkSession, folder: str) -> DataFrame:
     return wx.radiation_ceiling(hourly_weather_for_day(spark, folder))
+
+
+def weather_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return wx.weather_revisions(tables.weather_responses(spark, folder), tables.sites(spark, folder))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from luxgrid.operators.tables import upsert
+from luxgrid.session import materialize
 
 
 def run_id(index: int, when) -> str:
@@ -61,6 +62,23 @@ class KeyedTable:
         df = read_or_empty(self.spark, self.data_path, self._full_schema())
         return df.select(*self.schema.fieldNames())
 
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows``, which hold the partition's columns, belong to; others are not scanned.
+
+        Their values go through the driver, as the list of the table's partitions does anyway.
+        """
+        return self._partitions(rows.select(self._part())).select(*self.schema.fieldNames())
+
+    def _part(self) -> Column:
+        return self.partition.cast(self.part_type).alias("_part")
+
+    def _partitions(self, wanted: DataFrame) -> DataFrame:
+        values = [r[0] for r in wanted.distinct().collect()]
+        chosen = F.col("_part").isin([v for v in values if v is not None])
+        if None in values:
+            chosen = chosen | F.col("_part").isNull()
+        return read_or_empty(self.spark, self.data_path, self._full_schema()).where(chosen)
+
     def done(self, run_id: str) -> bool:
         return path_exists(self.spark, os.path.join(self.path, "_runs", run_id, "_SUCCESS"))
 
@@ -73,11 +91,8 @@ class KeyedTable:
             return False
         stage = os.path.join(self.path, "_staging", run_id)
         if not path_exists(self.spark, os.path.join(stage, "_SUCCESS")):
-            src = source.select(*self.schema.fieldNames()).withColumn("_part", self.partition.cast(self.part_type))
-            touched = src.select("_part").distinct()
-            current = read_or_empty(self.spark, self.data_path, self._full_schema())
-            current = current.join(touched, current["_part"].eqNullSafe(touched["_part"]), "left_semi")
-            merged = upsert(current, src, self.keys)
+            src = materialize(source.select(*self.schema.fieldNames()).withColumn("_part", self._part()), "new-rows")
+            merged = upsert(self._partitions(src.select("_part")), src, self.keys)
             merged.write.mode("overwrite").parquet(stage)
         staged = self.spark.read.schema(self._full_schema()).parquet(stage)
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_part").parquet(self.data_path)
@@ -109,6 +124,10 @@ class AppendTable:
         full = StructType(list(self.schema.fields)).add("run", "string", True)
         return read_or_empty(self.spark, self.data_path, full).where(F.col("run") < run_id).select(*self.schema.fieldNames())
 
+    def of_run(self, run_id: str) -> DataFrame:
+        """Rows that ``run_id`` appended."""
+        return read_or_empty(self.spark, os.path.join(self.data_path, f"run={run_id}"), self.schema).select(*self.schema.fieldNames())
+
     def append(self, rows: DataFrame, run_id: str) -> bool:
         """Append ``rows`` once per ``run_id``: each run's rows go to their own folder, replaced on replay."""
         if self.done(run_id):

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from luxgrid.functions import times as T
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,6 +31,12 @@ def device_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.repartition(int(partitions)) if partitions else messages
 
 
+def last_landing(messages: DataFrame) -> dt.datetime | None:
+    """The greatest landing time; null without any."""
+    micros = messages.agg(F.unix_micros(F.max("ingestion_time"))).first()[0]
+    return None if micros is None else T.from_micros(micros)
+
+
 def sensors(spark: SparkSession, folder: str) -> DataFrame:
     return read(spark, folder, "sensors")
 
