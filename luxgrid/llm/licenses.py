@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from luxgrid.llm.license_rules import FORMS, GATE, NAMES, PHRASE_SCORE, PHRASES
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+DETECTION = "struct<first:int,last:int,label:string,priority:int,score:double>"
+#: Detections of one text that are walked through together.
+PART = 128
+#: Stands before a match; no word line holds it.
+MARK = "\x01"
 WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -32,16 +37,15 @@ def _spaces(text: Column) -> Column:
 def _places(line: Column, pattern: Column) -> Column:
     """First and last word of every place where the words of ``pattern`` stand, as an array of structs."""
     whole = F.concat(F.lit(" (?:"), pattern, F.lit(")(?= )"))
-    gaps, hits = F.split(line, whole, -1), F.regexp_extract_all(line, whole, F.lit(0))
-    steps = F.zip_with(gaps, hits, lambda gap, hit: F.struct(_spaces(gap).alias("gap"), F.coalesce(_spaces(hit), F.lit(0)).alias("n")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<first:int,last:int>>").alias("found"))
-    walk = lambda state, step: F.struct(
-        (state["at"] + step["gap"] + step["n"]).alias("at"),
-        F.when(step["n"] == 0, state["found"])
-        .otherwise(F.array_append(state["found"], F.struct((state["at"] + step["gap"]).alias("first"), (state["at"] + step["gap"] + step["n"] - 1).alias("last"))))
-        .alias("found"),
-    )
-    return F.aggregate(steps, start, walk, lambda state: state["found"])
+
+    def numbered(hits: Column) -> Column:
+        # the line starts with a space, so the part before a word has that word's number
+        parts = F.split(F.regexp_replace(line, whole, F.lit(MARK + "$0")), " ")
+        starts = F.filter(F.transform(parts, lambda part, i: F.when(F.endswith(part, F.lit(MARK)), i)), lambda i: i.isNotNull())
+        return F.zip_with(starts, hits, lambda at, hit: F.struct(at.alias("first"), (at + _spaces(hit) - 1).alias("last")))
+
+    found = F.filter(F.array(F.regexp_extract_all(line, whole, F.lit(0))), lambda hits: F.size(hits) > 0)
+    return F.flatten(F.transform(found, numbered))
 
 
 def _rule(label: str, keyword: str, pattern: str, priority: int, score: float) -> Column:
@@ -62,6 +66,43 @@ def _detect(line: Column, rules: Column) -> Column:
     return F.flatten(found)
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _outermost(found: Column, none: Column) -> Column:
+    """Detections that lie within no longer one and share their place with none of higher priority, in text order.
+
+    Sorted by first word, the longest and surest first, a detection lies within
+    another only if it lies within the one before it that reaches farthest.
+    Parts of the text are walked through on their own, each from the farthest of
+    the parts before it, as every step of a walk copies what the walk has kept.
+    """
+    reach = lambda d: F.struct(d["last"].alias("last"), (-d["first"]).alias("start"), (-d["priority"]).alias("rank"))
+    ordered = F.array_sort(F.transform(found, lambda d: F.struct(d["first"].alias("first"), (-d["last"]).alias("back"), d["priority"].alias("priority"), d.alias("d"))))
+
+    def walk(state: Column, entry: Column) -> Column:
+        d, top = entry["d"], state["top"]
+        free = top.isNull() | (top["last"] < d["last"]) | (top == reach(d))
+        return F.when(free, F.struct(reach(d).alias("top"), F.array_append(state["kept"], d).alias("kept"))).otherwise(state)
+
+    def settle(parts: Column) -> Column:
+        farthest = F.transform(parts, lambda part: F.array_max(F.transform(part, lambda e: reach(e["d"]))))
+        return _bound(
+            farthest,
+            lambda far: F.flatten(
+                F.transform(
+                    parts,
+                    lambda part, i: F.aggregate(part, F.struct(F.array_max(F.slice(far, 1, i)).alias("top"), none.alias("kept")), walk, lambda state: state["kept"]),
+                )
+            ),
+        )
+
+    cut = lambda rows: F.transform(F.sequence(F.lit(1), F.size(rows), F.lit(PART)), lambda at: F.slice(rows, at, PART))
+    return F.when(F.size(found) == 0, none).otherwise(_bound(_bound(ordered, cut), settle))
+
+
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` plus n_words, phrases, detections and score.
 
@@ -73,14 +114,11 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     phrase_rules = F.array(*[_rule(label, words.split()[0], words, 5, PHRASE_SCORE) for label, words in PHRASES])
     name_rules = F.array(*[_rule(label, word, form.format(name=name), priority, score) for priority, score, form in FORMS for label, word, name in NAMES])
-    none = F.array().cast("array<struct<first:int,last:int,label:string,priority:int,score:double>>")
-    within = lambda a, b: (b["first"] <= a["first"]) & (b["last"] >= a["last"]) & (
-        (b["last"] - b["first"] > a["last"] - a["first"]) | (b["priority"] < a["priority"])
-    )
+    none = F.array().cast(f"array<{DETECTION}>")
     out = docs.withColumn("n_words", F.regexp_count(body, F.lit(WORDS)).cast("long"))
     out = out.withColumn("_line", F.when(body.rlike(GATE), word_line(body)))
     out = out.withColumn("phrases", F.when(F.col("_line").isNull(), none).otherwise(_detect(F.col("_line"), phrase_rules)))
     out = out.withColumn("_all", F.when(F.col("_line").isNull(), none).otherwise(_detect(F.col("_line"), name_rules)))
-    out = out.withColumn("detections", F.filter("_all", lambda a: ~F.exists("_all", lambda b: within(a, b))))
+    out = out.withColumn("detections", _outermost(F.col("_all"), none))
     surest = F.array_max(F.transform(F.concat("phrases", "detections"), lambda d: d["score"]))
     return out.withColumn("score", F.coalesce(surest, F.lit(0.0))).drop("_line", "_all")

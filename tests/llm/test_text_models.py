@@ -1,11 +1,14 @@
 """Language and quality models by their accuracy on rows that they never saw; licence scans against a slow search."""
 
+import random
 import os
 import re
 import zlib
 
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from luxgrid.llm import jobs, language, licenses, quality
 from luxgrid.llm.text import table
 
@@ -112,3 +115,20 @@ def test_a_key_that_many_documents_share_is_one_training_example(spark):
     once = spark.createDataFrame([(1, "a fine text"), (2, "bad bad")], "doc_id long, text string")
     often = once.union(spark.range(50).selectExpr("1L AS doc_id", "'a fine text' AS text"))
     assert (quality.train(once, labels).weights == quality.train(often, labels).weights).all()
+
+
+def test_contained_detections_are_dropped(spark):
+    """Texts with up to 400 made-up detections, against comparing all with all."""
+    pick = random.Random(3)
+    schema = f"array<{licenses.DETECTION}>"
+    texts = []
+    for i, n in enumerate([0, 1, 5, 30, 400] * 12):
+        starts = [pick.randint(0, n) for _ in range(n)]
+        texts.append((i, [(a, a + pick.randint(0, 6), pick.choice("xyz"), pick.randint(1, 4), 0.5) for a in starts]))
+    kept = licenses._outermost(F.col("found"), F.array().cast(schema))
+    got = {r["i"]: sorted(map(tuple, r["kept"])) for r in spark.createDataFrame(texts, f"i int, found {schema}").select("i", kept.alias("kept")).collect()}
+
+    def within(a, b):
+        return b[0] <= a[0] and b[1] >= a[1] and (b[1] - b[0] > a[1] - a[0] or b[3] < a[3])
+
+    assert got == {i: sorted(a for a in found if not any(within(a, b) for b in found)) for i, found in texts}
