@@ -1,12 +1,11 @@
 """Language and quality models by their accuracy on rows that they never saw; licence scans against a slow search."""
 
-import random
 import os
+import random
 import re
 import zlib
 
 import pandas as pd
-
 from pyspark.sql import functions as F
 
 from luxgrid.llm import jobs, language, licenses, quality
