@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,16 +63,42 @@ def series_from_messages(messages: DataFrame, now) -> DataFrame:
     return ser.series_documents(ser.rollup_15min(minutes))
 
 
+def readings_by_day(readings: DataFrame, path: str) -> DataFrame:
+    """``readings`` written to ``path`` by the UTC day of measurement, which the column ``reading_day`` holds."""
+    readings = readings.withColumn("reading_day", F.to_date("timestamp"))
+    readings.write.partitionBy("reading_day").parquet(path)
+    return readings.sparkSession.read.schema(readings.schema).parquet(path)
+
+
+def _open_readings(readings: DataFrame, cursors: DataFrame, now, prev_run) -> DataFrame:
+    """Readings landed by ``now`` that may lie after their sensor's cursor.
+
+    Of what the run before has seen, that is only the minute of the cursor itself
+    and what was dated after that run, so only those days are read again.
+    """
+    landed = readings.where(F.col("ingestion_time") <= T.lit_ts(now))
+    if prev_run is None:
+        return landed
+    days = [r[0] for r in cursors.select(F.to_date("last_observation")).distinct().collect()]
+    again = F.col("reading_day").isin(days) | (F.col("reading_day") >= F.lit(prev_run.astimezone(dt.timezone.utc).date()))
+    seen = F.col("ingestion_time") <= T.lit_ts(prev_run)
+    return landed.where(~seen).unionByName(landed.where(seen & again))
+
+
 def merge_minutes_job(spark: SparkSession, readings: DataFrame, runs, path: str) -> DataFrame:
-    """Scheduled per-minute merges: each run reads its cursors from the table and upserts by (sensor, minute)."""
+    """Scheduled per-minute merges: each run reads its cursors from the table and upserts by (sensor, minute).
+
+    ``readings`` come from :func:`readings_by_day`.
+    """
     ensure_utc(spark)
     table = minutes_table(spark, path)
-    for i, r in enumerate(sorted(T.to_datetime(x) for x in runs)):
+    runs = sorted(T.to_datetime(x) for x in runs)
+    for i, r in enumerate(runs):
         rid = run_id(i, r)
         if table.done(rid):
             continue
-        visible = readings.where(F.col("ingestion_time") <= T.lit_ts(r))
-        fresh = mins.first_per_minute(mins.readings_after_cursor(visible, mins.sensor_cursors(table.read(), r)))
+        cursors = materialize(mins.sensor_cursors(table.read(), r), "sensor-cursors")
+        fresh = mins.first_per_minute(mins.readings_after_cursor(_open_readings(readings, cursors, r, runs[i - 1] if i else None), cursors))
         table.upsert(fresh.withColumn("last_updated", T.lit_ts(r)), rid)
     return table.read()
 
@@ -87,6 +114,22 @@ def recompute_minutes_job(spark: SparkSession, readings: DataFrame, runs, path:
     return table.read()
 
 
+def touched_groups(minutes: KeyedTable, cursors: DataFrame) -> DataFrame:
+    """15-minute groups with a minute updated after the series export's cursor, averaged over all their minutes.
+
+    The changed minutes are found first; then only the days they belong to are read in full.
+    """
+    since = cursors.where(F.col("export_name") == "sensor_readings").agg(F.unix_micros(F.max("cursor"))).first()[0]
+    if since is None:
+        return ser.rollup_15min(minutes.read())
+    after = F.timestamp_micros(F.lit(since))
+    changed = minutes.read().where(F.col("last_updated") > after)
+    quarter = T.floor_seconds(F.col("observation_minute"), ser.BUCKET_SECONDS).alias("_quarter")
+    touched = changed.select("sensor_id", quarter).distinct()
+    whole = minutes.read_beside(changed).select("*", quarter).join(touched, ["sensor_id", "_quarter"], "left_semi")
+    return ser.rollup_15min(whole, since=after)
+
+
 def export_series_job(spark: SparkSession, messages: DataFrame, runs, path: str) -> DataFrame:
     """Each run: unnest new messages, merge minutes, then re-average every touched 15-minute group in full
     and upsert it by doc_id; the cursor is stored after the documents.  An empty run writes nothing."""
@@ -107,12 +150,7 @@ def export_series_job(spark: SparkSession, messages: DataFrame, runs, path: str)
             fresh = mins.first_per_minute(mins.readings_after_cursor(visible, mins.sensor_cursors(minutes.read(), r)))
             minutes.upsert(fresh.withColumn("last_updated", T.lit_ts(r)), rid)
         cursors = read_or_empty(spark, cursors_path, S.EXPORT_CURSORS)
-        since = cursors.where(F.col("export_name") == "sensor_readings").agg(F.max("cursor").alias("c"))
-        table = minutes.read()
-        touched = ser.rollup_15min(table).crossJoin(F.broadcast(since)).where(
-            F.col("c").isNull() | (F.col("max_last_updated") > F.col("c"))
-        ).drop("c")
-        touched = materialize(touched, "export-page")
+        touched = materialize(touched_groups(minutes, cursors), "export-page")
         if touched.isEmpty():
             serving._mark(rid)
             continue
@@ -152,7 +190,7 @@ def readings_after_cursor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    readings = materialize(_readings(spark, folder), "readings")
+    readings = readings_by_day(_readings(spark, folder), scratch_path(spark, "readings"))
     return merge_minutes_job(spark, readings, D.RUN_TIMES, scratch_path(spark, "minutes"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +33,23 @@ class SiteDays:
         self.sensors = tables.sensors(spark, folder)
         self.sites = tables.sites(spark, folder)
         self.responses = tables.weather_responses(spark, folder)
-
-    def series(self) -> DataFrame:
-        return ser.local_day_series(series_from_messages(self.messages, D.NOW), self.sites)
+        self.served: DataFrame | None = None
+
+    def serve(self, path: str) -> SiteDays:
+        """Write the served series to ``path`` by UTC day, in order of time and site; all views then read it from there."""
+        series = series_from_messages(self.messages, D.NOW).withColumn("utc_day", F.to_date("observation_minute"))
+        series = series.repartitionByRange("observation_minute", "sensor_set_id").sortWithinPartitions("utc_day", "sensor_set_id")
+        series.write.partitionBy("utc_day").parquet(path)
+        self.served = self.spark.read.schema(series.schema).parquet(path)
+        return self
+
+    def series(self, site: str | None = None, day: dt.date | None = None) -> DataFrame:
+        """Served points by local day, of one site or day if given; of a written series only the days around it are read."""
+        series = series_from_messages(self.messages, D.NOW) if self.served is None else self.served
+        if self.served is not None and day is not None:
+            near = [F.lit(day + dt.timedelta(days=n)) for n in (-1, 1)]
+            series = series.where(F.col("utc_day").between(*near))
+        return ser.local_day_series(series, self.sites, site, day)
 
     def hourly_days(self) -> DataFrame:
         return wx.hourly_weather_for_day(wx.merge_hourly_weather(self.responses, self.sites), self.sites)
@@ -51,8 +65,7 @@ class SiteDays:
 
 def levels_view(days: SiteDays, site: str | None = None, day=None) -> DataFrame:
     """Timeline with as-of radiation, both ceilings and the day start, for every site-day."""
-    series = ser.local_day_series(series_from_messages(days.messages, D.NOW), days.sites, site, day)
-    pivot = vw.pivot_series(series, days.sensors)
+    pivot = days.pivot(days.series(site, day))
     hourly = wx.hourly_weather_for_day(wx.merge_hourly_weather(days.responses, days.sites), days.sites, site, day)
     timeline = vw.combined_timeline(pivot, hourly)
     ceil_l = vw.intensity_ceiling(pivot).withColumnRenamed("ceiling", "intensity_ceiling")
@@ -71,7 +84,7 @@ def levels_view(days: SiteDays, site: str | None = None, day=None) -> DataFrame:
 
 def heatmap_view(days: SiteDays, site: str | None = None, day=None) -> DataFrame:
     """Interpolated, coloured grids of every frame with frame index and daylight flag."""
-    series = ser.local_day_series(series_from_messages(days.messages, D.NOW), days.sites, site, day)
+    series = days.series(site, day)
     frames = vw.frame_index(series)
     light = vw.daylight_frames(frames, days.daily())
     flag = F.coalesce(
@@ -129,7 +142,8 @@ def intensity_ceiling(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_day_levels(spark: SparkSession, folder: str) -> DataFrame:
-    return write_by_day(levels_view(SiteDays(spark, folder)), scratch_path(spark, "levels"))
+    days = SiteDays(spark, folder).serve(scratch_path(spark, "served-series"))
+    return write_by_day(levels_view(days), scratch_path(spark, "levels"))
 
 
 def frame_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +183,8 @@ def color_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_day_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return write_by_day(heatmap_view(SiteDays(spark, folder)), scratch_path(spark, "heatmap"))
+    days = SiteDays(spark, folder).serve(scratch_path(spark, "served-series"))
+    return write_by_day(heatmap_view(days), scratch_path(spark, "heatmap"))
 
 
 def details_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,13 +224,14 @@ def light_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def light_map_view(days: SiteDays, site: str | None = None, day=None) -> DataFrame:
     """How much light every cell of a site received over each local day."""
-    series = ser.local_day_series(series_from_messages(days.messages, D.NOW), days.sites, site, day)
+    series = days.series(site, day)
     frames = vw.frame_index(series)
     return sp.light_map(sp.interpolated_frames(sp.heatmap_points(frames, days.sensors, series)), frames)
 
 
 def site_light_map(spark: SparkSession, folder: str) -> DataFrame:
-    return write_by_day(light_map_view(SiteDays(spark, folder)), scratch_path(spark, "light-map"))
+    days = SiteDays(spark, folder).serve(scratch_path(spark, "served-series"))
+    return write_by_day(light_map_view(days), scratch_path(spark, "light-map"))
 
 
 def heatmap_accuracy(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from luxgrid.operators import minutes as mins
 from luxgrid.operators import series as ser
 from luxgrid.operators import state as st
 from luxgrid.plans.ingest import REJECTS
+from luxgrid.plans.series import touched_groups
 from luxgrid.session import ensure_utc
 from luxgrid.sources.storage import AppendTable, KeyedTable, read_or_empty
 
@@ -115,11 +116,8 @@ def stream_minutes(spark: SparkSession, source_dir: str, out: str, checkpoint: s
 
 def _export_touched(spark: SparkSession, minutes: KeyedTable, serving: KeyedTable, cursors_path: str, rid: str, now) -> None:
     cursors = read_or_empty(spark, cursors_path, S.EXPORT_CURSORS)
-    since = cursors.where(F.col("export_name") == "sensor_readings").agg(F.max("cursor").alias("c"))
-    groups = ser.rollup_15min(minutes.read()).crossJoin(F.broadcast(since))
-    touched = groups.where(F.col("c").isNull() | (F.col("max_last_updated") > F.col("c"))).drop("c")
     path = os.path.join(serving.path, "_pages", rid)
-    touched.write.mode("overwrite").parquet(path)
+    touched_groups(minutes, cursors).write.mode("overwrite").parquet(path)
     page = spark.read.parquet(path)
     if page.isEmpty():
         return

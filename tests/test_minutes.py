@@ -9,6 +9,8 @@ from helpers import messages, rows, ts
 from luxgrid import schemas as S
 from luxgrid.operators import ingest as ing
 from luxgrid.operators import minutes as mins
+from luxgrid.operators import series
+from luxgrid.plans import series as series_jobs
 from luxgrid.sources import tables
 
 
@@ -97,3 +99,18 @@ def test_closed_form_on_table_sample(spark, data_dir):
         table = mins.merge_minutes_step(table, r, run).checkpoint()
     cols = ["observation_minute", "sensor_id", "smoothed_light_intensity", "sensor_set_id", "last_updated"]
     assert rows(mins.merge_minutes_runs(r, runs), *cols) == rows(table, *cols)
+
+
+def test_merge_job_equals_closed_form_across_days(spark, tmp_path):
+    """Late readings, clocks a day ahead and runs on two days; then only changed groups are averaged again."""
+    base = dt.datetime(2026, 3, 7, tzinfo=dt.timezone.utc)
+    runs = [base + dt.timedelta(hours=h) for h in (2, 4, 7, 26, 31)]
+    r = series_jobs.readings_by_day(_random_readings(spark, 11), str(tmp_path / "readings"))
+    cols = ["observation_minute", "sensor_id", "smoothed_light_intensity", "sensor_set_id", "last_updated"]
+    table = series_jobs.merge_minutes_job(spark, r, runs, str(tmp_path / "minutes"))
+    assert rows(table, *cols) == rows(mins.merge_minutes_runs(r, runs), *cols)
+
+    for since in (None, runs[1], runs[3], runs[4]):
+        cursors = spark.createDataFrame([("sensor_readings", since)], "export_name string, cursor timestamp")
+        touched = series_jobs.touched_groups(series_jobs.minutes_table(spark, str(tmp_path / "minutes")), cursors)
+        assert rows(touched) == rows(series.rollup_15min(table, since=since))

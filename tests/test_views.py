@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -6,6 +7,7 @@ from helpers import rows, ts
 from luxgrid.operators import reports as rep
 from luxgrid.operators import spatial as sp
 from luxgrid.operators import views as vw
+from luxgrid.plans import views
 
 DAY = dt.date(2026, 3, 8)
 
@@ -97,3 +99,14 @@ def test_details_report_formatting(spark):
     assert (a["light"], a["battery"], a["wifi"], a["temp_f"]) == ("5432.1", "85%", "-45", "72.3")
     assert a["last_seen"] == "3/8/2026, 1:05 PM" and a["site_coordinates"] == "Lat: 41.879, Lon: -87.641"
     assert [b[c] for c in ("light", "battery", "wifi", "temp_f", "last_seen")] == ["N/A"] * 5
+
+
+def test_one_day_is_read_from_the_written_series(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    served = views.SiteDays(spark, folder).serve(str(tmp_path / "series"))
+    site, day = served.series().where("local_day is not null").select("sensor_set_id", "local_day").orderBy("local_day", "sensor_set_id").first()
+    chosen = (F.col("sensor_set_id") == site) & (F.col("local_day") == F.lit(day))
+    one = served.series(site, day)
+    assert rows(one) == rows(views.SiteDays(spark, folder).series().where(chosen))
+    assert "PartitionFilters: [isnotnull(utc_day" in one._jdf.queryExecution().toString()
+    assert rows(views.levels_view(served, site, day)) == rows(views.levels_view(served).where(chosen))
