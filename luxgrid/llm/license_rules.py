@@ -1,8 +1,17 @@
-"""Licence names as they appear in texts reduced to lower-case words.
+"""Licence names, identifiers and key sentences as they appear in texts reduced to lower-case words.
 
 Punctuation is a single space there: "Version 2.0" reads ``version 2 0``.
 """
 
+import re
+
+#: Between the name of a GNU licence and its version number.
+GNU = "(?: [al]?gpl)?(?: as published by the free software foundation(?: inc)?)?(?: either)?(?: version| v)? ?"
+#: The same after an abbreviation: GPLv2, GPL-2.0, GPL version 2.
+SHORT = "(?: license)?(?: version| v|v)? ?"
+#: After a version number.
+LATER = "(?: only| or later)?"
+
 #: Phrases that are reported wherever their words stand together: label and words.
 PHRASES = [
     ("mit", "mit license"),
@@ -10,85 +19,195 @@ PHRASES = [
     ("gpl", "general public license"),
 ]
 
-#: Label, a word that every match holds, and the pattern of the name.
+#: Label, words that every match holds, and the pattern of the name.
 NAMES = [
-    ("0bsd", "bsd", "zero clause bsd|bsd zero clause|0bsd"),
-    ("aal", "attribution", "attribution assurance license"),
-    ("afl-3.0", "academic", "academic free license(?: version)?(?: v?3(?: 0)?)?"),
-    ("agpl-3.0", "affero", "gnu affero general public license(?: version)?(?: v?3(?: 0)?)?"),
-    ("apache-1.1", "apache", "apache software license(?: version)? 1 1"),
-    ("apache-2.0", "apache", "apache license(?: version)? 2(?: 0)?"),
-    ("artistic-2.0", "artistic", "artistic license(?: version)?(?: 2(?: 0)?)?"),
-    ("blueoak-1.0.0", "oak", "blue oak model license(?: 1 0 0)?"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)(?: license)?"),
+    ("0bsd", "bsd", "zero clause bsd|bsd zero clause"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("aal", "attribution assurance license", "attribution assurance license"),
+    ("afl-3.0", "academic free license", "academic free license(?: version)?(?: v?3(?: 0)?)?"),
+    ("agpl-3.0", "gnu affero general public license", f"gnu affero general public license(?:{GNU}3(?: 0)?)?"),
+    ("agpl-3.0", "general public license", "version 3 of the gnu affero general public license"),
+    ("agpl-3.0", "agpl", f"(?:gnu )?agpl(?:{SHORT}3(?: 0)?{LATER})?"),
+    ("apache-1.1", "apache software license", "apache software license(?: version)? 1 1"),
+    ("apache-2.0", "apache license", "apache license(?: version)? 2(?: 0)?"),
+    ("artistic-2.0", "artistic license", "artistic license(?: version)?(?: 2(?: 0)?)?"),
+    ("blueoak-1.0.0", "blue oak model license", "blue oak model license(?: 1 0 0)?"),
+    ("bsd", "bsd", "bsd(?: style| type)? licen[cs]e"),
+    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd|two clause bsd)(?: license)?"),
+    ("bsd-2-clause", "freebsd licen", "freebsd licen[cs]e"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd)(?: license)?"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?"),
-    ("bsl-1.0", "boost", "boost software license(?: version)?(?: 1 0)?"),
-    ("busl-1.1", "business", "business source license(?: version)?(?: 1 1)?"),
-    ("cc-by", "by", "(?:cc by|creative commons attribution)(?: (?:license|international|unported))?(?: [1-4] [05])?(?! (?:nc|nd|sa|non|no|share))"),
-    ("cc-by-nc", "by", "cc by nc(?: [1-4] [05])?(?! (?:nd|sa))"),
-    ("cc-by-nc", "commons", "creative commons attribution non ?commercial(?! (?:no|share))"),
-    ("cc-by-nc-nd", "nd", "cc by nc nd(?: [1-4] [05])?"),
-    ("cc-by-nc-nd", "commons", "creative commons attribution non ?commercial no ?deriv(?:s|atives|ativeworks)"),
-    ("cc-by-nc-sa", "sa", "cc by nc sa(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "commons", "creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nd", "nd", "cc by nd(?: [1-4] [05])?"),
-    ("cc-by-nd", "commons", "creative commons attribution no ?deriv(?:s|atives)"),
-    ("cc-by-sa", "sa", "cc by sa(?: [1-4] [05])?"),
-    ("cc-by-sa", "commons", "creative commons attribution share ?alike"),
+    ("bsl-1.0", "boost software license", "boost software license(?: version)?(?: 1 0)?"),
+    ("busl-1.1", "business source license", "business source license(?: version)?(?: 1 1)?"),
+    ("cc-by", "cc by", "cc by(?: (?:license|international|unported))?(?: [1-4] [05])?(?! (?:nc|nd|sa|non|no|share))"),
+    ("cc-by", "creative commons", "creative commons attribution(?: (?:license|international|unported))?(?: [1-4] [05])?(?! (?:nc|nd|sa|non|no|share))"),
+    ("cc-by-nc", "cc by", "cc by nc(?: [1-4] [05])?(?! (?:nd|sa))"),
+    ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial(?! (?:no|share))"),
+    ("cc-by-nc-nd", "cc by", "cc by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "creative commons", "creative commons attribution non ?commercial no ?deriv(?:s|atives|ativeworks)"),
+    ("cc-by-nc-sa", "cc by", "cc by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "creative commons", "creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nd", "cc by", "cc by nd(?: [1-4] [05])?"),
+    ("cc-by-nd", "creative commons", "creative commons attribution no ?deriv(?:s|atives)"),
+    ("cc-by-sa", "cc by", "cc by sa(?: [1-4] [05])?"),
+    ("cc-by-sa", "creative commons", "creative commons attribution share ?alike"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
-    ("cddl-1.0", "common", "common development and distribution license(?: version)?(?: 1 0)?"),
+    ("cddl-1.0", "common development and distribution license", "common development and distribution license(?: version)?(?: 1 0)?"),
     ("cecill-2.1", "cecill", "cecill(?: free software)?(?: license)?(?: (?:agreement )?(?:version )?2(?: 1)?)?"),
-    ("cpl-1.0", "common", "common public license(?: version)?(?: 1 0)?"),
-    ("ecl-2.0", "educational", "educational community license(?: version)?(?: 2 0)?"),
-    ("epl-1.0", "eclipse", "eclipse public license(?: version| v)? 1(?: 0)?"),
-    ("epl-2.0", "eclipse", "eclipse public license(?: version| v)? 2(?: 0)?"),
-    ("eupl-1.2", "european", "european union public licen[cs]e(?: version)?(?: 1 2)?"),
-    ("gfdl-1.3", "documentation", "gnu free documentation license(?: version)?(?: 1 [123])?"),
-    ("gpl-2.0", "gnu", "gnu general public license(?: version| v)? ?2(?: 0)?"),
-    ("gpl-3.0", "gnu", "gnu general public license(?: version| v)? ?3(?: 0)?"),
-    ("hpnd", "historical", "historical permission notice and disclaimer"),
-    ("ipl-1.0", "ibm", "ibm public license(?: version)?(?: 1 0)?"),
-    ("isc", "isc", "isc license"),
-    ("lgpl-2.1", "lesser", "gnu (?:lesser|library) general public license(?: version| v)? ?2(?: [01])?"),
-    ("lgpl-3.0", "lesser", "gnu lesser general public license(?: version| v)? ?3(?: 0)?"),
-    ("lppl-1.3c", "latex", "latex project public license(?: version)?(?: 1 3c?)?"),
-    ("mit", "mit", "(?:expat|mit|mit x11|x11 mit) licen[cs]e"),
-    ("mit-0", "mit", "mit no attribution(?: license)?"),
-    ("mpl-1.1", "mozilla", "mozilla public license(?: version)? 1 1"),
-    ("mpl-2.0", "mozilla", "mozilla public license(?: version| v)? ?2(?: 0)?"),
-    ("ms-pl", "microsoft", "microsoft public license"),
-    ("ms-rl", "microsoft", "microsoft reciprocal license"),
-    ("ncsa", "illinois", "university of illinois(?: ncsa)? open source license"),
-    ("odbl-1.0", "database", "open database license(?: version)?(?: 1 0)?"),
-    ("odc-by-1.0", "data", "open data commons attribution license"),
-    ("ofl-1.1", "font", "sil open font license(?: version)?(?: 1 1)?"),
-    ("openssl", "openssl", "openssl license"),
-    ("osl-3.0", "open", "open software license(?: version)?(?: v?3(?: 0)?)?"),
-    ("php-3.01", "php", "php license(?: version)?(?: 3 01)?"),
-    ("postgresql", "postgresql", "postgresql licen[cs]e"),
-    ("psf-2.0", "python", "python software foundation license(?: version)?(?: 2)?"),
-    ("python-2.0", "python", "python license(?: version)? 2 0"),
-    ("qpl-1.0", "public", "q public license(?: version)?(?: 1 0)?"),
-    ("ruby", "ruby", "ruby license"),
-    ("sspl-1.0", "server", "server side public license(?: version)?(?: 1)?"),
+    ("cpl-1.0", "common public license", "common public license(?: version)?(?: 1 0)?"),
+    ("ecl-2.0", "educational community license", "educational community license(?: version)?(?: 2 0)?"),
+    ("epl-1.0", "eclipse public license", "eclipse public license(?: version| v)? 1(?: 0)?"),
+    ("epl-2.0", "eclipse public license", "eclipse public license(?: version| v)? 2(?: 0)?"),
+    ("eupl-1.2", "european union public licen", "european union public licen[cs]e(?: version)?(?: 1 2)?"),
+    ("gfdl-1.1", "gnu free documentation license", "gnu free documentation license(?: version)? 1 1"),
+    ("gfdl-1.2", "gnu free documentation license", "gnu free documentation license(?: version)? 1 2"),
+    ("gfdl-1.3", "gnu free documentation license", "gnu free documentation license(?: version)?(?: 1 3)?"),
+    ("gpl-1.0", "gnu general public license", f"gnu general public license{GNU}1(?: 0)?"),
+    ("gpl-1.0", "general public license", "version 1 of the gnu general public license"),
+    ("gpl-1.0", "gpl", f"(?:gnu )?gpl{SHORT}1(?: 0)?{LATER}"),
+    ("gpl-2.0", "gnu general public license", f"gnu general public license{GNU}2(?: 0)?"),
+    ("gpl-2.0", "general public license", "version 2 of the gnu general public license"),
+    ("gpl-2.0", "gpl", f"(?:gnu )?gpl{SHORT}2(?: 0)?{LATER}"),
+    ("gpl-3.0", "gnu general public license", f"gnu general public license{GNU}3(?: 0)?"),
+    ("gpl-3.0", "general public license", "version 3 of the gnu general public license"),
+    ("gpl-3.0", "gpl", f"(?:gnu )?gpl{SHORT}3(?: 0)?{LATER}"),
+    ("hpnd", "historical permission notice", "historical permission notice and disclaimer"),
+    ("ipl-1.0", "ibm public license", "ibm public license(?: version)?(?: 1 0)?"),
+    ("isc", "isc license", "isc license"),
+    ("lgpl", "general public license", "gnu (?:lesser|library) general public license"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("lgpl-2.0", "general public license", f"gnu (?:lesser|library) general public license{GNU}2(?: 0)?(?! 1)"),
+    ("lgpl-2.0", "general public license", "version 2 of the gnu (?:lesser|library) general public license"),
+    ("lgpl-2.0", "lgpl", f"(?:gnu )?lgpl{SHORT}2(?: 0)?(?! 1){LATER}"),
+    ("lgpl-2.1", "general public license", f"gnu (?:lesser|library) general public license{GNU}2 1"),
+    ("lgpl-2.1", "general public license", "version 2 1 of the gnu (?:lesser|library) general public license"),
+    ("lgpl-2.1", "lgpl", f"(?:gnu )?lgpl{SHORT}2 1{LATER}"),
+    ("lgpl-3.0", "general public license", f"gnu (?:lesser|library) general public license{GNU}3(?: 0)?"),
+    ("lgpl-3.0", "general public license", "version 3 of the gnu (?:lesser|library) general public license"),
+    ("lgpl-3.0", "lgpl", f"(?:gnu )?lgpl{SHORT}3(?: 0)?{LATER}"),
+    ("lppl-1.3c", "latex project public license", "latex project public license(?: version)?(?: 1 3c?)?"),
+    ("mit", "licen", "(?:expat|mit|mit x11|x11 mit) licen[cs]e"),
+    ("mit-0", "mit no attribution", "mit no attribution(?: license)?"),
+    ("mpl-1.1", "mozilla public license", "mozilla public license(?: version)? 1 1"),
+    ("mpl-2.0", "mozilla public license", "mozilla public license(?: version| v)? ?2(?: 0)?"),
+    ("ms-pl", "microsoft public license", "microsoft public license"),
+    ("ms-rl", "microsoft reciprocal license", "microsoft reciprocal license"),
+    ("ncsa", "open source license", "university of illinois(?: ncsa)? open source license"),
+    ("odbl-1.0", "open database license", "open database license(?: version)?(?: 1 0)?"),
+    ("odc-by-1.0", "open data commons attribution license", "open data commons attribution license"),
+    ("ofl-1.1", "sil open font license", "sil open font license(?: version)?(?: 1 1)?"),
+    ("openssl", "openssl license", "openssl license"),
+    ("osl-3.0", "open software license", "open software license(?: version)?(?: v?3(?: 0)?)?"),
+    ("php-3.01", "php license", "php license(?: version)?(?: 3 01)?"),
+    ("postgresql", "postgresql licen", "postgresql licen[cs]e"),
+    ("psf-2.0", "python software foundation license", "python software foundation license(?: version)?(?: 2)?"),
+    ("python-2.0", "python license", "python license(?: version)? 2 0"),
+    ("qpl-1.0", "q public license", "q public license(?: version)?(?: 1 0)?"),
+    ("ruby", "ruby license", "ruby license"),
+    ("sspl-1.0", "server side public license", "server side public license(?: version)?(?: 1)?"),
     ("unlicense", "unlicense", "unlicense"),
-    ("upl-1.0", "universal", "universal permissive license(?: version)?(?: 1 0)?"),
-    ("vim", "vim", "vim license"),
-    ("w3c", "w3c", "w3c software(?: and document)?(?: notice and)? license"),
-    ("wtfpl", "want", "do what the f\\w+ you want to public license"),
-    ("zlib", "zlib", "zlib(?: libpng)? license"),
-    ("zpl-2.1", "zope", "zope public license(?: version)?(?: 2 [01])?"),
+    ("upl-1.0", "universal permissive license", "universal permissive license(?: version)?(?: 1 0)?"),
+    ("vim", "vim license", "vim license"),
+    ("w3c", "licen", "w3c software(?: and document)?(?: notice and)? license"),
+    ("wtfpl", "you want to public license", "do what the f\\w+ you want to public license"),
+    ("zlib", "licen", "zlib(?: libpng)? license"),
+    ("zpl-2.1", "zope public license", "zope public license(?: version)?(?: 2 [01])?"),
+]
+
+#: How a name is used, from the surest: its priority (lower wins), its confidence, words that every match holds, and the words around the name.
+NAME_FORMS = [
+    (1, 1.0, "spdx", "spdx license identifier (?:{name})"),
+    (2, 0.95, "", "(?:licensed|released|distributed|published|provided|available|shared) (?:under|by|with)(?: the)?(?: terms of)?(?: the)?(?: an?)? (?:{name})"),
+    (3, 0.9, " the ", "(?:see|read|accept|agree to|subject to|terms of|copy of) the (?:{name})"),
+    (4, 0.8, "", "(?:{name})"),
 ]
 
-#: How a name is used, from the surest: its priority (lower wins), its confidence and the words around the name.
-FORMS = [
-    (1, 1.0, "spdx license identifier (?:{name})"),
-    (2, 0.95, "(?:licensed|released|distributed|published|provided|available|shared) (?:under|by|with)(?: the)?(?: terms of)?(?: the)?(?: an?)? (?:{name})"),
-    (3, 0.9, "(?:see|read|accept|agree to|subject to|terms of|copy of) the (?:{name})"),
-    (4, 0.8, "(?:{name})"),
+#: SPDX identifiers that are labels of their own but have no long name above.
+MORE_IDS = (
+    "agpl-1.0 apache-1.0 apsl-2.0 artistic-1.0 bsd-1-clause bsd-3-clause-clear cc-pddc cecill-b cecill-c curl ecl-1.0 eupl-1.1 "
+    "json libpng-2.0 mpl-1.0 mulanpsl-2.0 ofl-1.0 pddl-1.0 rpl-1.5 tcl unicode-3.0 unicode-dfs-2016 x11 zpl-2.0"
+).split()
+#: Families that texts name without a version, as in "BSD licensed".
+FAMILIES = ["apache", "bsd", "gpl", "lgpl", "mpl"]
+#: Identifiers that are also names of other things: they count after an SPDX tag only.
+TAG_ONLY = {"curl", "json", "openssl", "php-3.01", "postgresql", "python-2.0", "ruby", "tcl", "vim", "w3c", "x11"}
+
+
+def _identifier(label: str) -> tuple[str, str, str]:
+    words = re.sub("[-.]", " ", label)
+    return label, words.split()[0], words + (LATER if "gpl" in label or "gfdl" in label else "")
+
+
+TAGGED_IDS = [_identifier(label) for label in sorted({label for label, _, _ in NAMES} - {"bsd", "lgpl"} | set(MORE_IDS))]
+USED_IDS = [rule for rule in TAGGED_IDS if rule[0] not in TAG_ONLY] + [("apache-2.0", "apache", "apache(?: version| v|v)? ?2(?: 0)?"), ("mpl-2.0", "mpl", "mpl(?: version| v|v)? ?2(?: 0)?")] + [_identifier(label) for label in FAMILIES]
+
+_ANY_ID = "(?:" + "|".join(words for _, _, words in TAGGED_IDS) + ")"
+_EARLIER_ONE = f"{_ANY_ID}(?: with [a-z0-9 ]{{1,80}})? (?:or|and) "
+#: What stands between the tag and a later identifier of the same expression, as in "(GPL-2.0 WITH Linux-syscall-note) OR MIT":
+#: up to eight identifiers, written out because a look-behind takes no repeated groups.
+_EARLIER = _EARLIER_ONE + f"(?:{_EARLIER_ONE}" * 7 + ")?" * 7
+TAG_FORMS = [
+    (1, 1.0, "spdx license identifier", "spdx license identifier (?:{name})"),
+    (1, 1.0, "spdx license identifier", "(?<= or | and )(?=(?:{name}) )(?<=spdx license identifier " + _EARLIER + ")(?:{name})"),
+]
+_UNDER = " under(?: the)?(?: terms of)?(?: the)?(?: an?)? (?:{name})"
+USE_FORMS = [
+    (2, 0.95, "ed under", "(?:licensed|released|distributed|published|provided|shared)" + _UNDER),
+    (2, 0.95, "available under", "available" + _UNDER),
+    (3, 0.9, "licen", "(?:{name}) licen[cs]ed"),
+    (3, 0.9, "licen", "(?:opensource|spdx|gnu|apache) org licen[cs]es?(?: license)? (?:{name})"),
+    # German prose has "mit" for "with"
+    (4, 0.8, "licen", "licen[cs]e(?: is| type| name| expression)? (?!apache (?!v?[12])|mit (?:de[mnr]|eine[mnr]?|freundlichen|ihr|sein) )(?:{name})"),
 ]
+
+_MIT = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+_MIT_FILES = _MIT + " and associated documentation files the software to deal"
+_ISC = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+_HPND = "permission to use copy modify(?: and)? distribute(?: and sell)? this software and its documentation for any purpose"
+_BSD = "redistribution and use in source and binary forms"
+#: The first two conditions, with their numbers, up to the number of the next one.
+_BSD_TERMS = _BSD + " with or without modification are permitted provided that(?: [^ ]+){30,90}? provided with the distribution(?: [0-9a-z]{1,3})?"
+_ADVERTISING = _BSD_TERMS + " all advertising materials mentioning features or use of this software must display the following acknowledge?ment"
+#: Key sentences of licence texts: label, words that every match holds, and the pattern.  A longer one tells relatives apart.
+TEXTS = [
+    ("0bsd", "permission to use copy", _ISC + " the software is provided"),
+    ("apache-1.1", "redistribution and use in", _BSD_TERMS + " the end user documentation included with the redistribution"),
+    ("bsd", "redistribution and use in", _BSD),
+    ("bsd-2-clause", "redistribution and use in", _BSD_TERMS + " this software is provided"),
+    ("bsd-3-clause", "redistribution and use in", _BSD_TERMS + " (?:neither the names? of|(?:the )?names?(?: [^ ]+){1,12} may not be used to endorse)"),
+    ("bsd-4-clause", "redistribution and use in", _ADVERTISING),
+    ("bsl-1.0", "permission is hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("hpnd", "permission to use copy", _HPND),
+    ("isc", "permission to use copy", _ISC),
+    ("mit", "permission is hereby granted", _MIT + "(?: and associated documentation files)?"),
+    ("mit-0", "permission is hereby granted", _MIT_FILES + " in the software without restriction(?: [^ ]+){10,40}? furnished to do so the software is provided"),
+    ("ncsa", "permission is hereby granted", _MIT_FILES + " with the software"),
+    ("ofl-1.1", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("openssl", "redistribution and use in", _ADVERTISING + " this product includes software developed by the openssl project"),
+    ("postgresql", "permission to use copy", _HPND + " without fee and without a written agreement"),
+    ("unlicense", "free and unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("upl-1.0", "permission is hereby granted", "subject to the condition set forth below permission is hereby granted(?: free of charge)? to any person obtaining a copy of this software"),
+    ("zlib", "permission is granted to anyone", "permission is granted to anyone to use this software for any purpose"),
+] + [(f"cc-{kind}", "creativecommons org licenses", f"creativecommons org licenses {kind.replace('-', ' ')}") for kind in ("by", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa")]
+
+#: A form for what needs no words around it.
+AS_IS = "{name}"
+#: Rules with the forms they are tried in.
+SIGNATURES = [(NAMES, NAME_FORMS), (TAGGED_IDS, TAG_FORMS), (USED_IDS, USE_FORMS), (TEXTS, [(1, 1.0, "", AS_IS)])]
 #: Confidence of a phrase alone.
 PHRASE_SCORE = 0.7
-#: A text without any of these, in any case, holds no licence; the rules are not tried on it.
-GATE = r"(?i)licen[cs]e|bsd|cc0|cc.{0,3}by|creative.{0,3}commons|cecill|affero|no.{0,3}attribution|permission.{0,3}notice"
+
+
+def _gate() -> str:
+    """A pattern for raw texts that holds wherever a rule can: the words of its forms if all have some, or else its own."""
+    needed = {words for _, words in PHRASES}
+    for rules, forms in SIGNATURES:
+        own = [form[2] for form in forms]
+        needed |= set(own) if all(own) else {rule[1] for rule in rules}
+    stems = {"licen" if "licen" in words else words for words in needed}
+    stems = {stem for stem in stems if not any(other != stem and other in stem for other in stems)}
+    return "(?i)" + "|".join(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+".join(stem.split()) for stem in sorted(stems))
+
+
+#: A text that this does not match holds no licence; the rules are not tried on it.
+GATE = _gate()

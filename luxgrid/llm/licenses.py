@@ -1,6 +1,7 @@
 """Licence detection with ordered signature rules.
 
-Each rule is a pattern with a priority, tried only where its keyword occurs.
+Each rule is a name, an identifier or a key sentence of a licence, tried in the
+forms it is used in, and only where its keyword occurs.
 Overlapping detections are resolved by containment: what lies within a longer
 detection, or within an equal one of higher priority, is dropped.  Everything
 is built from column functions, so a table is scanned in one pass without a
@@ -14,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from luxgrid.llm.license_rules import FORMS, GATE, NAMES, PHRASE_SCORE, PHRASES
+from luxgrid.llm.license_rules import AS_IS, GATE, PHRASE_SCORE, PHRASES, SIGNATURES
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DETECTION = "struct<first:int,last:int,label:string,priority:int,score:double>"
@@ -48,22 +49,20 @@ def _places(line: Column, pattern: Column) -> Column:
     return F.flatten(F.transform(found, numbered))
 
 
-def _rule(label: str, keyword: str, pattern: str, priority: int, score: float) -> Column:
-    return F.struct(
-        F.lit(label).alias("label"), F.lit(f" {keyword}").alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(priority).alias("priority"), F.lit(score).alias("score")
-    )
+def _detect(line: Column, rules: list[tuple[str, str, str]], forms: list[tuple[int, float, str, str]]) -> Column:
+    """Where each rule (label, keyword, pattern) holds in one of the forms (priority, score, keyword, pattern around the rule's)."""
+    text = lambda value, name: F.lit(value).alias(name)
+    names = F.array(*[F.struct(text(label, "label"), text(f" {word}", "keyword"), text(pattern, "pattern")) for label, word, pattern in rules])
+    uses = F.array(*[F.struct(text(rank, "priority"), text(score, "score"), text(word, "keyword"), text(form, "form")) for rank, score, word, form in forms])
 
+    def places(rule: Column, use: Column) -> Column:
+        return F.transform(
+            _places(line, F.replace(use["form"], F.lit("{name}"), rule["pattern"])),
+            lambda p: F.struct(p["first"].alias("first"), p["last"].alias("last"), rule["label"].alias("label"), use["priority"].alias("priority"), use["score"].alias("score")),
+        )
 
-def _detect(line: Column, rules: Column) -> Column:
-    tried = F.filter(rules, lambda r: F.contains(line, r["keyword"]))
-    found = F.transform(
-        tried,
-        lambda r: F.transform(
-            _places(line, r["pattern"]),
-            lambda p: F.struct(p["first"].alias("first"), p["last"].alias("last"), r["label"].alias("label"), r["priority"].alias("priority"), r["score"].alias("score")),
-        ),
-    )
-    return F.flatten(found)
+    tried = lambda column: F.filter(column, lambda r: F.contains(line, r["keyword"]))
+    return F.flatten(F.transform(tried(names), lambda rule: F.flatten(F.transform(tried(uses), lambda use: places(rule, use)))))
 
 
 def _bound(value: Column, use) -> Column:
@@ -112,13 +111,11 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     any.  A null text is empty.  Columns of ``docs`` with these names are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    phrase_rules = F.array(*[_rule(label, words.split()[0], words, 5, PHRASE_SCORE) for label, words in PHRASES])
-    name_rules = F.array(*[_rule(label, word, form.format(name=name), priority, score) for priority, score, form in FORMS for label, word, name in NAMES])
     none = F.array().cast(f"array<{DETECTION}>")
     out = docs.withColumn("n_words", F.regexp_count(body, F.lit(WORDS)).cast("long"))
     out = out.withColumn("_line", F.when(body.rlike(GATE), word_line(body)))
-    out = out.withColumn("phrases", F.when(F.col("_line").isNull(), none).otherwise(_detect(F.col("_line"), phrase_rules)))
-    out = out.withColumn("_all", F.when(F.col("_line").isNull(), none).otherwise(_detect(F.col("_line"), name_rules)))
+    out = out.withColumn("phrases", F.when(F.col("_line").isNull(), none).otherwise(_detect(F.col("_line"), [(label, words, words) for label, words in PHRASES], [(5, PHRASE_SCORE, "", AS_IS)])))
+    out = out.withColumn("_all", F.when(F.col("_line").isNull(), none).otherwise(F.flatten(F.array(*[_detect(F.col("_line"), rules, forms) for rules, forms in SIGNATURES]))))
     out = out.withColumn("detections", _outermost(F.col("_all"), none))
     surest = F.array_max(F.transform(F.concat("phrases", "detections"), lambda d: d["score"]))
     return out.withColumn("score", F.coalesce(surest, F.lit(0.0))).drop("_line", "_all")

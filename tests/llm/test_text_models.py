@@ -95,6 +95,61 @@ def test_licenses_in_texts(spark, tmp_path):
     assert [r.labels for r in got[:13]] == ["", "", "", "mit", "mit", "", "", "apache,apache-2.0", "gpl,gpl-3.0", "mit", "cc-by-nc,mpl-2.0", "", "mit"]
 
 
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+and associated documentation files (the "Software"), to deal {} the Software without restriction"""
+BSD_TERMS = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+# 1. Redistributions of source code must retain the above copyright notice, this
+#    list of conditions and the following disclaimer.
+# 2. Redistributions in binary form must reproduce the above copyright notice,
+#    this list of conditions and the following disclaimer in the documentation
+#    and/or other materials provided with the distribution.
+# """
+ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+GNU_NOTICE = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or"
+NOTICES = {
+    "SPDX-License-Identifier: MIT": "mit",
+    "// SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+    "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+    "SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+    "SPDX-License-Identifier: ISC": "isc",
+    "SPDX-License-Identifier: MIT-0": "mit-0",
+    "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT": "gpl-2.0,mit",
+    "SPDX-License-Identifier: MIT OR Apache-2.0 import json and ruby": "apache-2.0,mit",
+    "Licensed under GPLv3": "gpl-3.0",
+    "GPLv2+": "gpl-2.0",
+    "MIT licensed": "mit",
+    "License: MIT": "mit",
+    "Released under the LGPL 2.1": "lgpl-2.1",
+    "Released under the MIT": "mit",
+    "It is AGPL": "agpl-3.0",
+    "BSD-licensed": "bsd",
+    "the Expat License": "mit",
+    "0BSD": "0bsd",
+    "Creative Commons Attribution 4.0": "cc-by",
+    "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+    GNU_NOTICE.format("", "2"): "gpl,gpl-2.0",
+    GNU_NOTICE.format("Lesser ", "2.1"): "gpl,lgpl-2.1",
+    GNU_NOTICE.format("Affero ", "3"): "agpl-3.0,gpl",
+    MIT_GRANT.format("in"): "mit",
+    MIT_GRANT.format("with"): "ncsa",
+    BSD_TERMS + "THIS SOFTWARE IS PROVIDED": "bsd-2-clause",
+    BSD_TERMS + "3. Neither the name of the copyright holder": "bsd-3-clause",
+    ISC_GRANT + ", provided that the above": "isc",
+    ISC_GRANT + ". THE SOFTWARE IS PROVIDED": "0bsd",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    # no licences
+    "a license mit dem Namen": "",
+    "It was moved under ruby lamps, submitted with python": "",
+}
+
+
+def test_licenses_of_tags_notices_and_texts(spark, tmp_path):
+    spark.createDataFrame(list(enumerate(NOTICES)), "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.labels for r in jobs.license_labels(spark, str(tmp_path)).collect()}
+    assert {text: got[i] for i, text in enumerate(NOTICES)} == NOTICES
+
+
 def test_longer_detections_suppress_what_they_hold(spark):
     df = spark.createDataFrame([("It is licensed under the GNU Affero General Public License version 3.",)], "text string")
     row = licenses.scan_licenses(df.selectExpr("*", "1 as score")).first()
