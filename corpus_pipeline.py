@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from luxgrid.llm import exact_dedup, jobs, mixing, packing, quality, simhash
-from luxgrid.llm.text import matching, table, word_count
+from luxgrid.llm.text import matching, table
 from luxgrid.session import materialize
 
 
@@ -43,10 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as many times as the mix of sources takes it."""
-    taken = mixing.mix(docs).where("copies > 0").select(*[F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "size", "copies")]).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source")) & (word_count("text") == F.col("_size"))
+    taken = mixing.document_copies(docs).select(F.col("_id"), F.col("source").alias("_source"), "_text", "_each", "_more").where("_each + _more > 0")
+    equal = Window.partitionBy("doc_id", "source", "_hash").orderBy(F.xxhash64(*docs.columns))
+    known = docs.withColumn("_hash", F.xxhash64("text")).withColumn("_number", F.row_number().over(equal))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_hash") == F.col("_text"))
+    found = known.join(taken, same).withColumn("_copies", mixing.copies_of(F.col("_number"))).where("_copies > 0")
     repeats = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return docs.join(taken, same).select(*docs.columns, repeats.alias("_copy")).drop("_copy")
+    return found.select(*docs.columns, repeats.alias("_copy")).drop("_copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

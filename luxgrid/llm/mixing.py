@@ -21,6 +21,8 @@ from luxgrid.session import materialize
 MOST = 3
 #: Documents of one source and size that are ranked together.
 SLOT_ROWS = 512
+#: Equal rows that are written out together.
+SPAN = 4096
 STEPS, CLOSE = 40, 1e-6
 
 
@@ -94,17 +96,16 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return state
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """One row per document: ``key``, source, size (words), source_size, target, copies and taken (copies * size).
+def document_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """How often each distinct document is taken.
 
-    Each source's taken words come near its target, no document is taken more
-    than ``MOST`` times, and a rerun takes the same documents.  A null text has
-    no words and is taken once; a null source is a source of its own, the last.
-    Rows that repeat key, source and size get the same copies.  Other columns
-    are ignored; an empty table gives an empty result.
+    One row for each ``_id``, ``source`` and text, the last as ``size`` (words)
+    and ``_text`` (hash).  Of its ``_rows`` equal rows ``_more`` are taken
+    ``_each`` + 1 times and the others ``_each`` times.
     """
-    rows = materialize(docs.select(F.col(key).alias("_id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size")), "mix-sizes")
-    sizes = materialize(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "mix-cells")
+    named = docs.select(F.col(key).alias("_id"), F.col(source).cast("string").alias("source"), word_count(text).alias("size"), F.xxhash64(text).alias("_text"))
+    rows = materialize(named.groupBy("_id", "source", "size", "_text").agg(F.count(F.lit(1)).alias("_rows")), "mix-sizes")
+    sizes = materialize(rows.groupBy("source", "size").agg(F.sum("_rows").alias("n")), "mix-cells")
     tilts = solve_tilts(sizes, source_targets(sizes, weights))
 
     full = F.col("target") >= MOST * F.col("source_size") * (1 - 1e-9)
@@ -116,14 +117,41 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), key: str = "doc_i
     cells = cells.withColumn("_total", total).withColumn("quota", F.col("_total") - F.coalesce(F.lag("_total").over(down), F.lit(0)))
     cells = materialize(cells.select(F.col("source").alias("_source"), F.col("size").alias("_size"), "n", "quota", "source_size", "target"), "mix-quotas")
 
-    dealt = rows.join(cells, rows["source"].eqNullSafe(cells["_source"]) & (rows["size"] == cells["_size"]))
-    slot = F.pmod(F.xxhash64("_id", F.lit("slot")), F.ceil(F.col("n") / SLOT_ROWS))
-    dealt = dealt.withColumn("_slot", slot).withColumn("_order", F.xxhash64("_id"))
-    together = Window.partitionBy("source", "size", "_slot")
-    here = F.count(F.lit(1)).over(together)
-    dealt = dealt.withColumn("_here", here).withColumn("_share", F.floor(F.col("quota") * F.col("_here") / F.col("n") + 0.5))
-    extra = F.rank().over(together.orderBy("_order", "_id")) <= F.col("_share") % F.col("_here")
-    copies = F.least(F.floor(F.col("_share") / F.col("_here")) + extra.cast("long"), F.lit(MOST)).cast("long")
-    return dealt.withColumn("copies", copies).select(
+    dealt = rows.join(cells, rows["source"].eqNullSafe(cells["_source"]) & (rows["size"] == cells["_size"])).drop("_source", "_size")
+    dealt = dealt.withColumn("_slot", F.pmod(F.xxhash64("_id", "_text", F.lit("slot")), F.ceil(F.col("n") / SLOT_ROWS)))
+    # the slots of a size share its copies in the same way, by a rounded running total
+    along = Window.partitionBy("source", "size").orderBy("_slot")
+    slots = dealt.groupBy("source", "size", "_slot", "n", "quota").agg(F.sum("_rows").alias("_here"))
+    slots = slots.withColumn("_total", F.floor(F.sum("_here").over(along) * (F.col("quota") / F.col("n")) + 0.5))
+    slots = slots.withColumn("_share", F.col("_total") - F.coalesce(F.lag("_total").over(along), F.lit(0)))
+    slots = slots.select(F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("_slot").alias("_at"), "_here", "_share")
+    dealt = dealt.join(slots, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")) & (F.col("_slot") == F.col("_at")))
+
+    in_turn = Window.partitionBy("source", "size", "_slot").orderBy(F.xxhash64("_id", "_text"), "_id", "_text").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.sum("_rows").over(in_turn) - F.col("_rows")
+    more = F.greatest(F.least(F.col("_share") % F.col("_here") - before, F.col("_rows")), F.lit(0))
+    each = F.floor(F.col("_share") / F.col("_here")).cast("long")
+    return dealt.select("_id", "source", "size", "_text", "_rows", "source_size", "target", each.alias("_each"), more.alias("_more"))
+
+
+def copies_of(number: Column) -> Column:
+    """Copies of the row with this number, from 1, among the equal rows of a document."""
+    return F.least(F.col("_each") + (number <= F.col("_more")).cast("long"), F.lit(MOST)).cast("long")
+
+
+def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """One row per document: ``key``, source, size (words), source_size, target, copies and taken (copies * size).
+
+    Each source's taken words come near its target, no document is taken more
+    than ``MOST`` times, and a rerun takes the same documents.  A null text has
+    no words and is taken once; a null source is a source of its own, the last.
+    Rows that share a key are told apart by their text.  Other columns are
+    ignored; an empty table gives an empty result.
+    """
+    found = document_copies(docs, weights, key, text, source)
+    # in two steps, so that no array grows with the number of equal rows
+    found = found.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rows"), F.lit(SPAN).cast("long"))))
+    found = found.withColumn("_number", F.explode(F.sequence(F.col("_from"), F.least(F.col("_from") + SPAN - 1, F.col("_rows")))))
+    return found.withColumn("copies", copies_of(F.col("_number"))).select(
         F.col("_id").alias(key), F.col("source").alias(source), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
