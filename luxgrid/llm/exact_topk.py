@@ -91,11 +91,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
     Components become floor(scale * x).  Ties go to the smaller id.  A vector
     never answers a query of its own id.  Rows with a null id, or with a null or
     non-finite vector or component, take no part; vectors of another dimension
-    than the query's are not compared with it.  Scores are exact while they stay
+    than the query's are not compared with it.  Queries that share an id are one
+query: each of their vectors is searched, and a found vector counts once, with
+its best score.  Scores are exact while they stay
     below 2**53.  Fewer than ``k`` vectors give fewer rows; other columns are ignored.
     """
     base = materialize(integer_vectors(vectors, key, vector, scale).withColumn("_dim", F.size("_v")), "search-vectors")
-    asked = integer_vectors(queries, key, vector, scale).dropDuplicates(["_id"]).withColumn("_dim", F.size("_v"))
+    asked = integer_vectors(queries, key, vector, scale).dropDuplicates(["_id", "_v"]).withColumn("_dim", F.size("_v")).withColumn("_which", F.xxhash64("_v"))
     n_stripes = -(-max(1, base.count()) // STRIPE_ROWS)
     n_blocks = -(-max(1, asked.count()) // BLOCK_ROWS)
     spread = lambda n: F.pmod(F.xxhash64("_id"), F.lit(n)).cast("int")
@@ -103,7 +105,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
     stripes = base.withColumn("_stripe", spread(n_stripes)).withColumn("_block", others(n_blocks))
     blocks = asked.withColumn("_block", spread(n_blocks)).withColumn("_stripe", others(n_stripes))
     meet = ["_dim", "_stripe", "_block"]
-    schema = pa.schema([("query_id", pa.int64()), ("_id", pa.int64()), ("score", pa.int64())])
+    schema = pa.schema([("query_id", pa.int64()), ("_which", pa.int64()), ("_id", pa.int64()), ("score", pa.int64())])
 
     def search(asked: pa.Table, there: pa.Table) -> pa.Table:
         if not asked.num_rows or not there.num_rows:
@@ -111,8 +113,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
         q_ids, q = _matrix(asked)
         who, best = search_stripe(q_ids, q, *_matrix(there), k)
         found = np.isfinite(best)
-        return pa.table([np.repeat(q_ids, found.sum(axis=1)), who[found], best[found].astype(np.int64)], schema=schema)
-
-    found = blocks.groupBy(*meet).cogroup(stripes.groupBy(*meet)).applyInArrow(search, "query_id long, _id long, score long")
+        times = found.sum(axis=1)
+        return pa.table([np.repeat(q_ids, times), np.repeat(asked.column("_which").to_numpy(), times), who[found], best[found].astype(np.int64)], schema=schema)
+
+    found = blocks.groupBy(*meet).cogroup(stripes.groupBy(*meet)).applyInArrow(search, "query_id long, _which long, _id long, score long")
+    one_vector = Window.partitionBy("query_id", "_which").orderBy(F.desc("score"), "_id")
+    found = found.withColumn("_place", F.row_number().over(one_vector)).where(F.col("_place") <= k)
+    # rows of the searched table may share an id too: the first of them for one vector meets the first for another
+    turn = F.row_number().over(Window.partitionBy("query_id", "_which", "_id").orderBy(F.desc("score")))
+    found = found.withColumn("_turn", turn).groupBy("query_id", "_id", "_turn").agg(F.max("score").alias("score"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", F.col("_id").alias(key), "score")
