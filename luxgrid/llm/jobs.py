@@ -7,19 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from luxgrid.llm import exact_dedup, exact_topk, language, licenses, mixing, packing, quality, simhash, token_counts, warc
+from luxgrid.llm import divergence, exact_dedup, exact_topk, language, licenses, mixing, packing, quality, simhash, token_counts, warc, word_pieces
 from luxgrid.llm.text import table
 from luxgrid.session import scratch_path
 
 VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
 #: A document from this score on counts as good.
 GOOD = 0.3
 TOKEN_LIMIT = 512
 
 
-def vocabulary_path() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    """A vocabulary file, by default the byte-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(key: str, folds: int) -> Column:
@@ -115,3 +116,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     score = quality.quality_score(quality_model(spark, folder, docs))
     scored = docs.select("doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of each source is from others of its language, and which terms mark it."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's tokens and of the text that they give back."""
+    path = vocabulary_path(WORD_VOCABULARY)
+    encoded = table(spark, folder, "documents").select("doc_id", word_pieces.encode(spark, path).alias("ids"))
+    decoded = encoded.withColumn("decoded", word_pieces.decode(spark, path, "ids"))
+    n_tokens = F.floor(F.octet_length("ids") / 4).cast("long")
+    return decoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import reduce
 from operator import and_
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 BLANK = r"[\x20\x09-\x0D]"
 #: A word is a run of anything else.
 WORD = r"[^\x20\x09-\x0D]+"
+_BLANK = re.compile(BLANK)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +49,16 @@ def matching(df: DataFrame, chosen: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose ``keys`` occur in ``chosen``; a null equals a null."""
     on = reduce(and_, (df[k].eqNullSafe(chosen[k]) for k in keys))
     return df.join(chosen, on, "left_semi")
+
+
+def parts(text: str, size: int = 1_000_000) -> Iterator[str]:
+    """The text in consecutive parts of about ``size`` characters, each but the first beginning with a blank.
+
+    Words stay whole, so a stretch without a blank is one part however long it is.
+    """
+    start = 0
+    while start < len(text):
+        blank = _BLANK.search(text, start + size)
+        end = blank.start() if blank else len(text)
+        yield text[start:end]
+        start = end
