@@ -27,8 +27,8 @@ from luxgrid.llm.vocabulary import byte_letters
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Words, and stretches between spaces, whose tokens a Python worker remembers, and their most characters.
 REMEMBERED, REMEMBERED_CHARS = 500_000, 64
-#: Symbols that are indexed together.
-TOGETHER = 2_000_000
+#: Symbols that are indexed together; their lists fit a core's cache.
+TOGETHER = 100_000
 
 
 def read_file(path: str) -> str:
@@ -195,7 +195,8 @@ def encode(spark: SparkSession, vocabulary: str, text: str = "text") -> Column:
     def run(texts: pd.Series) -> pd.Series:
         return pd.Series(_worker(content.value).encode(texts.tolist()), dtype=object)
 
-    return run(F.col(text))
+    # else Spark would put the encoding into every expression that uses the tokens, and run it for each
+    return run.asNondeterministic()(F.col(text))
 
 
 def decode(spark: SparkSession, vocabulary: str, ids: str) -> Column:
