@@ -56,7 +56,7 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found.update(terms)
                 seen.update(terms)
             own = docs.setdefault(group, Counter())
-            new = seen.difference(own)
+            new = [t for t in seen if t not in own]
             held += 100 * len(new) + sum(map(len, new))
             own.update(seen)
             if held > COUNTED_BYTES:
