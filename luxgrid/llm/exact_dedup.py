@@ -10,7 +10,7 @@ travel, never texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luxgrid.llm.text import BLANK
@@ -22,11 +22,15 @@ FAN_IN = 8
 DIGEST = ["text_sha256", "text_length", "text_check"]
 
 
+def bare_text(text: str = "text") -> Column:
+    """The text without ASCII white space; null counts as empty."""
+    return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), BLANK + "+", "")
+
+
 def with_digest(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` plus the digest columns of the text without ASCII white space; null counts as empty."""
-    bare = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), BLANK + "+", "")
+    """``docs`` plus the digest columns of the bare text."""
     return (
-        docs.withColumn("_bare", bare)
+        docs.withColumn("_bare", bare_text(text))
         .withColumn("text_sha256", F.sha2("_bare", 256))
         .withColumn("text_length", F.length("_bare").cast("long"))
         .withColumn("text_check", F.xxhash64("_bare"))
@@ -55,8 +59,9 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """One row per document: ``key``, keep_id, group_size, kept and the digest columns.
 
     Of equal texts the one with the most characters stays, then the smallest
-    key (a null key sorts first).  A null text equals an empty one.  Rows that
-    repeat both key and text count as copies and are all marked alike.  Other
+    key (a null key sorts first).  A null text equals an empty one.  Rows of
+    equal texts that also share the key and the text's length count as copies
+    and are all marked alike.  Other
     columns of ``docs`` are ignored; an empty table gives an empty result.
     """
     rows = with_digest(docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")), "_text").select(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from luxgrid.llm.vocabulary import encoder, read_file
+from luxgrid.llm.vocabulary import encoder, read_file, token_ids
 
 #: Costs in tokens of padding: a further sequence, a cut at a sentence end, a cut inside a sentence.
 SEQUENCE, SENTENCE, WORD = 16.0, 2.0, 24.0
@@ -162,7 +162,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = 1024, end_id: int = 0,
 
         for batch in batches:
             for k, t in zip(batch.column(0), batch.column(1), strict=True):
-                ids = tokens.encode_to_numpy(t.as_py() or "", allowed_special="all")
+                ids = token_ids(t.as_py() or "", content.value)
                 stream.add(k.as_py(), np.append(ids, np.uint32(end_id)))
                 if stream.size >= BLOCK_TOKENS:
                     yield settled(last=False)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from functools import lru_cache
 
+import numpy as np
+
 #: How byte-level tokenizers of this kind cut a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -38,3 +40,18 @@ def encoder(content: str):
     letters, special = byte_letters(), special_tokens(content)
     ranks = {bytes(letters[c] for c in t): i for t, i in json.loads(content)["model"]["vocab"].items() if t not in special}
     return tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=2)
+def _library(content: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(content)
+
+
+def token_ids(text: str, content: str) -> np.ndarray:
+    """The tokens of a whole text; the string of a special token inside it is that token."""
+    try:
+        return encoder(content).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # the fast encoder's pattern engine gives up on very long runs of blanks
+        return np.array(_library(content).encode(text, add_special_tokens=False).ids, np.uint32)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from luxgrid.llm import jobs, packing, token_counts
 from luxgrid.llm.text import table
-from luxgrid.llm.vocabulary import read_file
+from luxgrid.llm.vocabulary import read_file, token_ids
 
 
 def ids_of(vocabulary, rows):
@@ -43,6 +43,25 @@ def test_any_text_counts_as_the_library_does(vocabulary):
     check()
 
 
+def test_any_text_is_encoded_as_the_library_does(vocabulary):
+    tokenizer, content = Tokenizer.from_file(vocabulary), read_file(vocabulary)
+    expected = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.text(st.characters(codec="utf-8", exclude_categories=["Cn", "Cs"], max_codepoint=0x2FFF), max_size=60))
+    def check(text):
+        assert token_ids(text, content).tolist() == expected(text)
+
+    check()
+    for text in (" " * 1_000_000 + "x", "\n" * 1_000_000, "a" * 1_000_000, "<|endoftext|>" * 9 + "\t" * 700_000):
+        assert token_ids(text, content).tolist() == expected(text)
+
+
+def test_packing_very_long_runs(spark, vocabulary):
+    docs = spark.createDataFrame([(1, " " * 1_000_000), (2, "\n" * 1_000_000 + "end"), (3, "a b c")], "doc_id long, text string")
+    check_packing(docs, vocabulary)
+
+
 def check_packing(docs, vocabulary, padding=0.03):
     pieces = packing.pack(docs, vocabulary).collect()
     expected = sorted((str(i), [*x, 0]) for i, x in ids_of(vocabulary, docs.collect()))
