@@ -8,7 +8,7 @@ one of them stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from luxgrid.llm import exact_dedup, jobs, mixing, packing, quality, simhash
@@ -22,12 +22,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(quality.quality_score(model) >= jobs.GOOD)
 
 
+def _packed(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one, out of the way of the columns that a stage adds."""
+    return F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts: the longest, then the one with the smallest id."""
-    stays = exact_dedup.find_copies(docs).where("kept").select("doc_id", F.col("text_sha256").alias("_sha")).distinct()
-    found = matching(exact_dedup.with_digest(docs).withColumnRenamed("text_sha256", "_sha"), stays, ["doc_id", "_sha"])
-    once = Window.partitionBy("doc_id", "_sha").orderBy(F.desc(F.length("text")))
-    return found.withColumn("_copy", F.row_number().over(once)).where("_copy = 1").select(*docs.columns)
+    """One document of each group of equal texts: the longest, then the one with the smallest id.
+
+    Texts of one id and length that differ in white space only are told apart by
+    their characters' order.
+    """
+    stays = exact_dedup.find_copies(docs).where("kept").select("doc_id", F.col("text_sha256").alias("sha")).distinct()
+    known = docs.select(_packed(docs), "doc_id", F.sha2(exact_dedup.bare_text(), 256).alias("sha"))
+    once = Window.partitionBy("doc_id", "sha").orderBy(F.desc(F.length("doc.text")), "doc.text", F.xxhash64("doc"))
+    found = matching(known, stays, ["doc_id", "sha"]).withColumn("copy", F.row_number().over(once))
+    return found.where("copy = 1").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,20 +46,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Different texts may share an id, so documents are told apart by id and text.
     """
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    known = docs.withColumn("_identity", identity)
-    stays = simhash.near_duplicates(known, key="_identity").where("_identity = component_id").select("_identity")
-    return matching(known, stays, ["_identity"]).select(*docs.columns)
+    known = docs.select(_packed(docs), "text", identity.alias("identity"))
+    stays = simhash.near_duplicates(known, key="identity").where("identity = component_id").select("identity")
+    return matching(known, stays, ["identity"]).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as many times as the mix of sources takes it."""
     taken = mixing.document_copies(docs).select(F.col("_id"), F.col("source").alias("_source"), "_text", "_each", "_more").where("_each + _more > 0")
-    equal = Window.partitionBy("doc_id", "source", "_hash").orderBy(F.xxhash64(*docs.columns))
-    known = docs.withColumn("_hash", F.xxhash64("text")).withColumn("_number", F.row_number().over(equal))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_hash") == F.col("_text"))
-    found = known.join(taken, same).withColumn("_copies", mixing.copies_of(F.col("_number"))).where("_copies > 0")
-    repeats = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return found.select(*docs.columns, repeats.alias("_copy")).drop("_copy")
+    known = docs.select(_packed(docs), "doc_id", "source", F.xxhash64("text").alias("hash"))
+    equal = Window.partitionBy("doc_id", "source", "hash").orderBy(F.xxhash64("doc"))
+    known = known.withColumn("number", F.row_number().over(equal))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("hash") == F.col("_text"))
+    found = known.join(taken, same).withColumn("copies", mixing.copies_of(F.col("number"))).where("copies > 0")
+    repeats = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return found.select("doc", repeats).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
