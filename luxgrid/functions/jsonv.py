@@ -7,14 +7,19 @@ only itself, never the whole message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text; SQL null when it does not parse."""
+    """VARIANT of a JSON text; SQL null when it does not parse.
+
+    An object that repeats a key keeps the key's last value.  Spark would refuse
+    the whole text otherwise, and with it every other element of a body.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text)
 
 

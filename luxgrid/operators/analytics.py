@@ -12,7 +12,7 @@ SENSOR_DAY = ["sensor_set_id", "sensor_id", "local_day"]
 
 
 def series_completeness(local_series: DataFrame, sensors: DataFrame, sites: DataFrame) -> DataFrame:
-    """Share of the local day's 15-minute points each registered sensor delivered (92, 96 or 100 expected)."""
+    """Share of the local day's 15-minute points each registered sensor delivered; a day of 24 hours has 96."""
     reg = sensors_in_site(sensors)
     s = local_series.join(reg, ["sensor_set_id", "sensor_id"], "left_semi")
     g = s.groupBy(*SENSOR_DAY).agg(F.count(F.lit(1)).alias("buckets"))
@@ -20,7 +20,7 @@ def series_completeness(local_series: DataFrame, sensors: DataFrame, sites: Data
     g = g.join(z, "sensor_set_id")
     start = T.local_midnight(F.col("local_day"), F.col("_z"))
     end = T.local_midnight(F.date_add(F.col("local_day"), 1), F.col("_z"))
-    expected = (F.round(T.seconds_between(end, start) / 3600) * 4).cast("bigint")
+    expected = F.round(T.seconds_between(end, start) / 900).cast("bigint")  # some clocks change by half an hour
     return g.select(*SENSOR_DAY, "buckets", expected.alias("expected"), (F.col("buckets") / expected).alias("completeness"))
 
 

@@ -172,6 +172,25 @@ def merge_minutes_runs(readings: DataFrame, runs: Sequence, prev_run=None) -> Da
     )
 
 
+def readings_to_keep(readings: DataFrame, run, prev_run) -> DataFrame:
+    """The few readings per sensor that runs from ``run`` on can still use, ``prev_run`` being the one before it.
+
+    A run uses no reading before its sensor's cursor, and cursors only move
+    forward.  Of each minute from the cursor on, the first reading and the first
+    one after the minute's start decide its value; those landed after ``prev_run``
+    are kept apart, so that ``run`` itself can be repeated with more of them.
+    """
+    rows = readings.withColumn("_minute", T.minute_of(F.col("timestamp"))).withColumn("_new", F.col("ingestion_time") > T.lit_ts(prev_run))
+    usable = F.when(~F.col("_new") & (F.col("_minute") < T.lit_ts(run)), F.col("_minute"))
+    cursors = rows.groupBy("sensor_id").agg(F.greatest(T.lit_ts(T.EPOCH), F.max(usable)).alias("_cursor"))
+    row = F.struct(*readings.columns)
+    firsts = rows.groupBy("sensor_id", "_minute", "_new").agg(
+        F.min_by(row, _order()).alias("_first"), F.min_by(row, F.when(F.col("timestamp") > F.col("_minute"), _order())).alias("_later")
+    )
+    kept = firsts.join(cursors, "sensor_id").where(F.col("_minute") >= F.col("_cursor"))
+    return kept.select(F.explode(F.array_distinct(F.array_compact(F.array("_first", "_later")))).alias("_row")).select("_row.*")
+
+
 def rebuilt_minutes(readings: DataFrame, now, prev_run=None) -> DataFrame:
     """Every minute touched by readings landed in (prev_run, now], from all its readings landed by ``now``."""
     visible = readings.where(F.col("ingestion_time") <= T.lit_ts(now))

@@ -30,33 +30,44 @@ def heatmap_points(frames: DataFrame, sensors: DataFrame, local_series: DataFram
 FRAME_CELLS = "sensor_set_id string, observation_minute timestamp, cells array<double>"
 
 
-def _idw_frames(length: int, width: int, power: float, min_dist: float):
-    """Interpolates one frame at a time, its points in slices, so memory does not grow with the batch or the site."""
+def _idw_site_days(length: int, width: int, power: float, min_dist: float):
+    """Interpolates all frames of a site and day together.
 
-    def run(batches):
+    The weights of the cells depend on the sensors' places only, so they are
+    computed once and multiplied with the values of every frame.  Places are taken
+    in slices, so a site may have any number of them.
+    """
+
+    def run(key, pdf):
         import numpy as np
         import pandas as pd
 
         gx, gy = np.meshgrid(np.arange(length), np.arange(width), indexing="ij")
         cx, cy = gx.ravel() + 0.5, gy.ravel() + 0.5
-        floor_sq = float(min_dist) ** 2
-        for pdf in batches:
-            for site, minute, xs, ys, vs in zip(pdf["sensor_set_id"], pdf["observation_minute"], pdf["xs"], pdf["ys"], pdf["vs"]):
-                weights, weighted = np.zeros(cx.size), np.zeros(cx.size)
-                for at in range(0, len(vs), POINTS_TOGETHER):  # a site may hold any number of sensors
-                    px, py, pv = (np.asarray(a[at : at + POINTS_TOGETHER], float) for a in (xs, ys, vs))
-                    d2 = (cx[:, None] - px[None, :]) ** 2 + (cy[:, None] - py[None, :]) ** 2
-                    w = 1.0 / np.maximum(d2, floor_sq) ** (power / 2.0)
-                    weights += w.sum(axis=1)
-                    weighted += (w * pv[None, :]).sum(axis=1)
-                yield pd.DataFrame({"sensor_set_id": [site], "observation_minute": [minute], "cells": [weighted / weights]})
+        places, place = np.unique(pdf[["x", "y"]].to_numpy(float), axis=0, return_inverse=True)
+        frame, minutes = pd.factorize(pdf["observation_minute"], sort=True)
+        values = pdf["v"].to_numpy(float)
+        sums, counts = np.zeros((len(places), len(minutes))), np.zeros((len(places), len(minutes)))
+        np.add.at(sums, (place, frame), values)
+        np.add.at(counts, (place, frame), 1.0)
+        weighted, weights = np.zeros((cx.size, len(minutes))), np.zeros((cx.size, len(minutes)))
+        for at in range(0, len(places), POINTS_TOGETHER):
+            some = slice(at, at + POINTS_TOGETHER)
+            px, py = places[some].T
+            d2 = (cx[:, None] - px[None, :]) ** 2 + (cy[:, None] - py[None, :]) ** 2
+            w = 1.0 / np.maximum(d2, float(min_dist) ** 2) ** (power / 2.0)
+            weighted += w @ sums[some]
+            weights += w @ counts[some]
+        by_frame = pdf.groupby(frame)["v"]
+        cells = np.clip(weighted / weights, by_frame.min().to_numpy(), by_frame.max().to_numpy())  # rounding must not leave the values' range
+        return pd.DataFrame({"sensor_set_id": pdf["sensor_set_id"].iloc[0], "observation_minute": minutes, "cells": list(cells.T)})
 
     return run
 
 
-def _gathered(points: DataFrame) -> DataFrame:
-    """Each frame's points with a value as arrays xs, ys, vs and ids; an unknown position counts as 0."""
-    pts = points.where(F.col("value").isNotNull()).select(
+def _points(points: DataFrame) -> DataFrame:
+    """Points with a value; an unknown position counts as 0."""
+    return points.where(F.col("value").isNotNull()).select(
         "sensor_set_id",
         "observation_minute",
         F.coalesce(F.col("x"), F.lit(0.0)).cast("double").alias("x"),
@@ -64,20 +75,23 @@ def _gathered(points: DataFrame) -> DataFrame:
         F.col("value").cast("double").alias("v"),
         (F.col("sensor_id") if "sensor_id" in points.columns else F.lit(None).cast("string")).alias("id"),
     )
-    frames = pts.groupBy("sensor_set_id", "observation_minute").agg(F.collect_list(F.struct("x", "y", "v", "id")).alias("_p"))
+
+
+def _gathered(points: DataFrame) -> DataFrame:
+    """Each frame's points as arrays xs, ys, vs and ids."""
+    frames = _points(points).groupBy("sensor_set_id", "observation_minute").agg(F.collect_list(F.struct("x", "y", "v", "id")).alias("_p"))
     return frames.select("sensor_set_id", "observation_minute", *[F.col(f"_p.{c}").alias(f"{c}s") for c in ("x", "y", "v", "id")])
 
 
 def interpolated_frames(points: DataFrame, length: int = GRID_LENGTH, width: int = GRID_WIDTH, power: int = 2, min_dist: float = MIN_DISTANCE) -> DataFrame:
     """Inverse-distance weighting of each frame's points at every cell centre, as one array ``cells`` per frame.
 
-    A frame's points are gathered into three small arrays by a partial
-    aggregation.  The sum over points is a dense matrix product, done with numpy
-    (``mapInPandas``): a lambda aggregate over the array is interpreted per cell
-    and measured about ten times slower.  Join what belongs to a frame to this
-    row, then expand it with :func:`expand_cells`, so the cells are never shuffled.
+    The frames of a site and day are worked on together as matrix products with
+    numpy.  Join what belongs to a frame to its row, then expand it with
+    :func:`expand_cells`, so the cells are never shuffled.
     """
-    return _gathered(points).mapInPandas(_idw_frames(length, width, float(power), min_dist), FRAME_CELLS)
+    days = _points(points).groupBy("sensor_set_id", F.to_date("observation_minute"))
+    return days.applyInPandas(_idw_site_days(length, width, float(power), min_dist), FRAME_CELLS)
 
 
 def expand_cells(frames: DataFrame, width: int = GRID_WIDTH) -> DataFrame:

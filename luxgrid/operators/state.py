@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ NUMBER_FIELDS = ("light_intensity", "battery_voltage", "chip_temp_c", "chip_temp
 INTEGER_FIELDS = ("battery_percent", "wifi_dbm")
 TEXT_FIELDS = ("sensor_set_id", "status", "commit_sha", "commit_timestamp")
 FIELD_NAMES = tuple(n for n, _ in TELEMETRY_FIELDS)
+#: Days from 1970 to the end of the year 9999, the last that timestamps show.
+LAST_DAY = 2_932_897
 HISTORY_COLUMNS = ["sensor_id", "timestamp", "sensor_set_id", "ingestion_time", *FIELD_NAMES]
 
 
@@ -175,20 +180,35 @@ def latest_readings(latest: DataFrame, site: str | None = None) -> DataFrame:
     )
 
 
+SITE_FINGERPRINT = ("sensors", "mixed", "summed")
+
+
+def _site_fingerprints(latest: DataFrame) -> DataFrame:
+    """Per site a fingerprint of its set of (sensor_id, last_seen) in which the rows' order plays no part.
+
+    Besides their number it has 64 bits of one hash and the sum of another, so
+    different sets agree by chance about once in 2**128 comparisons.
+    """
+    state = [F.col("sensor_id"), F.col("last_seen").isNull(), F.col("last_seen")]
+    return latest.groupBy("sensor_set_id").agg(
+        F.count(F.lit(1)).alias("sensors"),
+        F.bit_xor(F.xxhash64(*state)).alias("mixed"),
+        F.sum(F.xxhash64(F.lit("sum"), *state).cast("decimal(20,0)")).alias("summed"),
+    )
+
+
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Whole new snapshot of every changed site, a heartbeat row for each unchanged one.
 
     A site changed when it had no earlier rows, its sensor set differs, or any
-    sensor's ``last_seen`` differs.
+    sensor's ``last_seen`` differs.  Both snapshots are reduced to one fingerprint
+    per site, and only the rows of sites whose fingerprints differ are fetched.
     """
     n = new.where(F.col("sensor_set_id").isNotNull()).select("sensor_set_id", "sensor_id", "last_seen", "light_intensity")
-    sites = n.select("sensor_set_id").distinct()
-    o = old.join(sites, "sensor_set_id", "left_semi").select(
-        "sensor_set_id", "sensor_id", F.col("last_seen").alias("_old_seen"), F.lit(True).alias("_in_old")
-    )
-    pair = n.withColumn("_in_new", F.lit(True)).join(o, ["sensor_set_id", "sensor_id"], "full_outer")
-    diff = F.col("_in_old").isNull() | F.col("_in_new").isNull() | ~F.col("last_seen").eqNullSafe(F.col("_old_seen"))
-    flags = pair.groupBy("sensor_set_id").agg(F.bool_or(diff).alias("changed"))
+    then = [F.col(c).alias(f"_{c}") for c in SITE_FINGERPRINT]
+    both = _site_fingerprints(n).join(_site_fingerprints(old).select("sensor_set_id", *then), "sensor_set_id", "left")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SITE_FINGERPRINT]
+    flags = both.select("sensor_set_id", (~reduce(and_, same)).alias("changed"))
     changed = n.join(flags.where("changed"), "sensor_set_id").select(
         "sensor_set_id", F.lit(True).alias("changed"), "sensor_id", "last_seen", "light_intensity"
     )
@@ -217,8 +237,8 @@ def battery_life_forecast(telemetry_ok: DataFrame, min_points: int = 10) -> Data
     """Least-squares trend of battery percent per sensor and the time it reaches zero.
 
     Sums of x, y, x², xy are additive, so the fit is one partial aggregation
-    per sensor; x is days since the sensor's first point to keep it well
-    conditioned.
+    per sensor; x is days since 1970.  A trend so flat that it reaches zero
+    after the year 9999 projects no time.
     """
     pts = telemetry_ok.where(
         F.col("battery_percent").isNotNull()
@@ -235,7 +255,8 @@ def battery_life_forecast(telemetry_ok: DataFrame, min_points: int = 10) -> Data
     ).where(F.col("points") >= min_points)
     last = F.col("_b") + F.col("slope_per_day") * F.col("_xmax")
     x0 = -F.col("_b") / F.col("slope_per_day")
-    empty = F.when(F.col("slope_per_day") < 0, F.timestamp_micros(F.round(x0 * 86_400_000_000.0).cast("bigint")))
+    reached = (F.col("slope_per_day") < 0) & (x0 < LAST_DAY)
+    empty = F.when(reached, F.timestamp_micros(F.round(F.when(reached, x0) * 86_400_000_000.0).cast("bigint")))
     return g.select("sensor_id", "points", "slope_per_day", last.alias("last_percent"), empty.alias("projected_empty"))
 
 
@@ -264,6 +285,22 @@ def parseable_messages(messages: DataFrame) -> DataFrame:
     return messages.where(J.parse(F.col("data")).isNotNull()).select("message_id").distinct()
 
 
+def telemetry_to_keep(telemetry_ok: DataFrame, since) -> DataFrame:
+    """The few rows per sensor on which later snapshots of :func:`change_feed` depend.
+
+    Those are the last row, the last one with a site and the last one with a
+    light value, among the rows landed before ``since`` and among the later ones
+    each, so the intervals from ``since`` on can be computed again.
+    """
+    key = F.struct(*arrival_order())
+    row = F.struct(*telemetry_ok.columns)
+    given = {"_last": F.lit(True), "_site": F.coalesce(F.col("sensor_set_id"), F.lit("")) != "", "_light": F.col("light_intensity").isNotNull()}
+    later = (F.col("ingestion_time") >= T.lit_ts(since)).alias("_later")
+    picked = telemetry_ok.groupBy("sensor_id", later).agg(*[F.max_by(row, F.when(kept, key)).alias(name) for name, kept in given.items()])
+    rows = picked.select(F.explode(F.array_distinct(F.array_compact(F.array(*given)))).alias("_row"))
+    return rows.select("_row.*")
+
+
 def change_feed(telemetry_ok: DataFrame, step_seconds: int = 60) -> DataFrame:
     """Snapshots of every site that changes at the end of each ``step_seconds`` interval of landing time.
 

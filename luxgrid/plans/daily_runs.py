@@ -51,7 +51,8 @@ def refresh_site_days_job(spark: SparkSession, messages: DataFrame, sites: DataF
     and quarantined bodies), the first reading of every minute, the served
     series, its changes by run, and the site-days.  A minute's first reading is
     the first of those kept and the new ones, so late readings mend it without a
-    second look at older ones.  The changes are recorded before the series is
+    second look at older ones.  A run appends the site-days that it changed, and the
+    newest of each counts, so all others stay unwritten.  The changes are recorded before the series is
     updated, so a run that stopped anywhere can be repeated.  Returns the site-days.
     """
     ensure_utc(spark)
@@ -59,7 +60,7 @@ def refresh_site_days_job(spark: SparkSession, messages: DataFrame, sites: DataF
     minutes = KeyedTable(spark, os.path.join(path, "minutes"), FIRST_READINGS, mins.MINUTE_KEYS, F.to_date("observation_minute"))
     series = series_table(spark, os.path.join(path, "series"))
     changes = AppendTable(spark, os.path.join(path, "changes"), S.SERIES)
-    site_days = KeyedTable(spark, os.path.join(path, "site_days"), SITE_DAYS, SITE_DAY, F.trunc("local_day", "month"))
+    site_days = AppendTable(spark, os.path.join(path, "site_days"), SITE_DAYS)
     for run, day, landed in landed_by_day(messages):
         if site_days.done(run):
             continue
@@ -74,8 +75,8 @@ def refresh_site_days_job(spark: SparkSession, messages: DataFrame, sites: DataF
             changes.append(_series_changes(minutes, series, new), run)
         changed = changes.of_run(run)
         series.upsert(_served(minutes, changed), run)
-        site_days.upsert(_site_days(series, changed, sites).withColumn("changed_on", F.lit(day).cast("date")), run)
-    return site_days.read().where("points > 0")
+        site_days.append(_site_days(series, changed, sites).withColumn("changed_on", F.lit(day).cast("date")), run)
+    return site_days.newest(SITE_DAY).where("points > 0")
 
 
 def _served(minutes: KeyedTable, points: DataFrame) -> DataFrame:

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from luxgrid.operators.tables import upsert
+from luxgrid.operators.tables import last_by, upsert
 from luxgrid.session import materialize
 
 
@@ -31,12 +30,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if path_exists(spark, os.path.join(path, "_SUCCESS")) or path_exists(spark, path):
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            pass
-    return spark.createDataFrame([], schema)
+    """The table at ``path``; only a path that does not exist counts as an empty table."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 class KeyedTable:
@@ -128,6 +123,11 @@ class AppendTable:
         """Rows that ``run_id`` appended."""
         return read_or_empty(self.spark, os.path.join(self.data_path, f"run={run_id}"), self.schema).select(*self.schema.fieldNames())
 
+    def newest(self, keys: list[str]) -> DataFrame:
+        """Of the rows that share ``keys`` those of the run that sorts last."""
+        full = StructType(list(self.schema.fields)).add("run", "string", True)
+        return last_by(read_or_empty(self.spark, self.data_path, full), keys, [F.col("run")]).select(*self.schema.fieldNames())
+
     def append(self, rows: DataFrame, run_id: str) -> bool:
         """Append ``rows`` once per ``run_id``: each run's rows go to their own folder, replaced on replay."""
         if self.done(run_id):
@@ -139,3 +139,22 @@ class AppendTable:
         w.parquet(os.path.join(self.data_path, f"run={run_id}"))
         self.spark.createDataFrame([(run_id,)], "run string").write.mode("overwrite").parquet(os.path.join(self.path, "_runs", run_id))
         return True
+
+
+class CarriedTable:
+    """Rows that one micro-batch leaves for the next.
+
+    Two folders take turns, so a micro-batch that is repeated after a stop still
+    finds what it read the first time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def before(self, batch: int) -> DataFrame:
+        return read_or_empty(self.spark, os.path.join(self.path, f"turn={(batch + 1) % 2}"), self.schema).select(*self.schema.fieldNames())
+
+    def leave(self, rows: DataFrame, batch: int) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(os.path.join(self.path, f"turn={batch % 2}"))

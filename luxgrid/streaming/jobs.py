@@ -17,11 +17,10 @@ from luxgrid.operators import series as ser
 from luxgrid.operators import state as st
 from luxgrid.plans.ingest import REJECTS
 from luxgrid.plans.series import touched_groups
-from luxgrid.session import ensure_utc
-from luxgrid.sources.storage import AppendTable, KeyedTable, read_or_empty
+from luxgrid.session import ensure_utc, materialize
+from luxgrid.sources.storage import AppendTable, CarriedTable, KeyedTable, read_or_empty
 
 BUCKET = dt.timedelta(minutes=15)
-STATE = S._s(("name", S.StringType()), ("value", S.TimestampType()))
 
 
 def message_stream(spark: SparkSession, source_dir: str, max_files: int | None = 1) -> DataFrame:
@@ -59,56 +58,58 @@ def stream_readings(spark: SparkSession, source_dir: str, out: str, checkpoint:
 
 # --- minutes and series ---------------------------------------------------
 
-def _boundary_after(t: dt.datetime) -> dt.datetime:
+def run_after(landed: dt.datetime) -> dt.datetime:
+    """The scheduled run that is the first to see a landing: the end of its quarter hour, which belongs to it."""
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    k = (t - epoch) // BUCKET
-    return epoch + (k + 1) * BUCKET
+    return epoch - (epoch - landed) // BUCKET * BUCKET
+
+
+def _span(rows: DataFrame, column: str) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """Smallest and largest time of a column, or two nulls."""
+    lo, hi = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    return (None, None) if lo is None else (T.from_micros(lo), T.from_micros(hi))
+
+
+OPEN_READINGS = S.extend(S.READINGS, ("run", S.TimestampType()))
 
 
 def stream_minutes(spark: SparkSession, source_dir: str, out: str, checkpoint: str, export_series: bool = False, max_files: int | None = 1) -> None:
     """Per-minute merges on the 15-minute schedule of landing time, one micro-batch at a time.
 
-    Each micro-batch appends its readings, then applies every scheduled run
-    from the last one (re-run, in case its interval was split) to the end of
-    the batch's last interval, with per-sensor cursors; no global event-time
-    watermark is used.  With ``export_series`` the touched 15-minute groups are
-    re-averaged in full and upserted by doc_id, and the export cursor is
-    stored after the documents.
+    Each micro-batch applies every scheduled run up to the end of its last
+    interval, with per-sensor cursors; no global event-time watermark is used.
+    It reads its own messages and the few readings per sensor that the one before
+    has left, so its work does not grow with history.  The last run before it is
+    repeated, in case its interval was split.  With ``export_series`` the touched
+    15-minute groups are re-averaged in full and upserted by doc_id, and the
+    export cursor is stored after the documents.
     """
     ensure_utc(spark)
-    readings = AppendTable(spark, os.path.join(out, "readings"), S.READINGS)
+    carried = CarriedTable(spark, os.path.join(out, "_open_readings"), OPEN_READINGS)
     minutes = KeyedTable(spark, os.path.join(out, "minutes"), S.MINUTES, mins.MINUTE_KEYS, F.to_date("observation_minute"))
     serving = KeyedTable(spark, os.path.join(out, "series"), S.SERIES, ["doc_id"], F.to_date("observation_minute"))
-    state_path = os.path.join(out, "_schedule")
     cursors_path = os.path.join(out, "export_cursors")
 
     def each(batch: DataFrame, bid: int) -> None:
         rid = _batch_id(bid)
-        readings.append(ing.explode_readings(batch), rid)
-        span = batch.agg(F.min("ingestion_time").alias("lo"), F.max("ingestion_time").alias("hi")).first()
-        if span["hi"] is None:
-            return
-        state = {r["name"]: r["value"] for r in read_or_empty(spark, state_path, STATE).collect()}
-        last = state.get("last_run")
-        hi = _boundary_after(span["hi"].astimezone(dt.timezone.utc))
+        before = carried.before(bid)
+        first, last = _span(batch, "ingestion_time")
         if last is None:
-            first, prev = _boundary_after(span["lo"].astimezone(dt.timezone.utc)), None
-        else:
-            first = last.astimezone(dt.timezone.utc)
-            prev = first - BUCKET
-        runs = []
-        t = first
-        while t <= hi:
-            runs.append(t)
-            t += BUCKET
-        if not runs:
+            carried.leave(before, bid)
             return
-        minutes.upsert(mins.merge_minutes_runs(readings.read(), runs, prev), rid)
+        new = ing.explode_readings(batch.where(F.col("ingestion_time").isNotNull()))
+        readings = materialize(before.select(*S.READINGS.fieldNames()).unionByName(new.select(*S.READINGS.fieldNames())), "open-readings")
+        _, repeated = _span(before, "run")
+        prev = repeated - BUCKET if repeated else None
+        run, runs = repeated or run_after(first), []
+        while run <= max(run_after(last), repeated or run_after(last)):
+            runs.append(run)
+            run += BUCKET
+        minutes.upsert(mins.merge_minutes_runs(readings, runs, prev), rid)
         if export_series:
             _export_touched(spark, minutes, serving, cursors_path, rid, runs[-1])
-        staged = os.path.join(out, "_schedule_staging", rid)
-        spark.createDataFrame([("last_run", runs[-1])], STATE).write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(state_path)
+        kept = mins.readings_to_keep(readings, runs[-1], runs[-1] - BUCKET)
+        carried.leave(kept.withColumn("run", T.lit_ts(runs[-1])), bid)
 
     q = message_stream(spark, source_dir, max_files).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     _run(q.trigger(availableNow=True).start())
@@ -251,24 +252,31 @@ def stream_outages(spark: SparkSession, source_dir: str, out: str, checkpoint: s
 def stream_changes(spark: SparkSession, source_dir: str, out: str, checkpoint: str, step_seconds: int = 60, max_files: int | None = 1) -> None:
     """Append a site's whole latest-state snapshot for every interval end at which it changed.
 
-    The telemetry seen so far is kept, so each batch's snapshots are exact.  An
-    interval that is spread over several landing files is written again, as a
-    whole, with each of them.
+    A micro-batch reads its own messages and the few telemetry rows per sensor
+    that the one before has left, so its work does not grow with history.  The
+    interval in which the last one ended is computed again, in case it was split
+    over landing files, and its rows are replaced.
     """
     ensure_utc(spark)
-    telemetry = AppendTable(spark, os.path.join(out, "telemetry"), _telemetry_schema())
+    carried = CarriedTable(spark, os.path.join(out, "_last_telemetry"), S.extend(_telemetry_schema(), ("until", S.TimestampType())))
     changes = KeyedTable(spark, os.path.join(out, "changes"), S._s(("batch_end", S.TimestampType()), ("sensor_set_id", S.StringType()), ("sensor_id", S.StringType()), ("last_seen", S.TimestampType()), ("light_intensity", S.DoubleType())), ["batch_end"], F.to_date("batch_end"))
+    step = dt.timedelta(seconds=step_seconds)
 
     def each(batch: DataFrame, bid: int) -> None:
-        rid = _batch_id(bid)
-        ok = st.parse_telemetry(st.message_values(batch)).where((F.col("outcome") == "ok") & F.col("ingestion_time").isNotNull())
-        telemetry.append(ok.select(*_telemetry_schema().fieldNames()), rid)
-        span = batch.where(F.col("ingestion_time").isNotNull()).agg(F.min("ingestion_time").alias("lo"), F.max("ingestion_time").alias("hi")).first()
-        if span["hi"] is None:
+        before = carried.before(bid)
+        first, last = _span(batch, "ingestion_time")
+        if last is None:
+            carried.leave(before, bid)
             return
-        lo = T.floor_seconds(T.lit_ts(span["lo"].astimezone(dt.timezone.utc)), step_seconds)
-        feed = st.change_feed(telemetry.read(), step_seconds).where(F.col("batch_end") > lo)
-        changes.upsert(feed, rid)
+        ok = st.parse_telemetry(st.message_values(batch)).where((F.col("outcome") == "ok") & F.col("ingestion_time").isNotNull())
+        columns = _telemetry_schema().fieldNames()
+        telemetry = materialize(before.select(*columns).unionByName(ok.select(*columns)), "open-telemetry")
+        _, until = _span(before, "until")
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        ends = max(epoch + ((last - epoch) // step + 1) * step, until or last)
+        feed = st.change_feed(telemetry, step_seconds)
+        changes.upsert(feed if until is None else feed.where(F.col("batch_end") >= T.lit_ts(until)), _batch_id(bid))
+        carried.leave(st.telemetry_to_keep(telemetry, ends - step).withColumn("until", T.lit_ts(ends)), bid)
 
     q = message_stream(spark, source_dir, max_files).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     _run(q.trigger(availableNow=True).start())
