@@ -94,6 +94,24 @@ def merge_weather(target: DataFrame | None, enriched: DataFrame, keys: list[str]
     return last_by(both, keys, [F.col("last_updated")])
 
 
+def fetched_days(responses: DataFrame, sites: DataFrame) -> DataFrame:
+    """Daily rows of known sites, one per date and site: the latest request's, and its last position for a date listed twice."""
+    days = enrich_weather(_daily_positions(responses, 0.0).where(F.col("date").isNotNull()), sites)
+    return last_by(days, DAILY_KEYS, [F.col("last_updated"), F.col("_i")]).select(*DAILY_COLUMNS)
+
+
+def served_changes(page: DataFrame, served: DataFrame, run_date) -> DataFrame:
+    """``page`` plus changed_on: ``run_date`` where a document is new or differs from the ``served`` one, which else keeps its own.
+
+    The time of the last fetch does not count as a difference.
+    """
+    values = [c for c in page.columns if c not in ("doc_id", "last_updated")]
+    old = served.select("doc_id", F.struct(*values).alias("_values"), F.col("changed_on").alias("_changed_on"), F.lit(True).alias("_served"))
+    same = F.col("_served") & F.struct(*values).eqNullSafe(F.col("_values"))
+    changed_on = F.when(same, F.col("_changed_on")).otherwise(F.lit(run_date).cast("date"))
+    return page.join(old, "doc_id", "left").select(*page.columns, changed_on.alias("changed_on"))
+
+
 def merge_daily_weather(responses: DataFrame, sites: DataFrame, target: DataFrame | None = None) -> DataFrame:
     return merge_weather(target, enrich_weather(unzip_daily_weather(responses), sites), DAILY_KEYS, DAILY_COLUMNS)
 
@@ -105,9 +123,8 @@ def merge_hourly_weather(responses: DataFrame, sites: DataFrame, target: DataFra
 def daily_weather_page(daily: DataFrame, cursor=None, limit: int | None = 500, drop_incomplete: bool = True) -> DataFrame:
     """Days after ``cursor`` by (date, site), limited, then rows without site or date dropped."""
     d = daily if cursor is None else daily.where(F.col("date") > F.lit(cursor).cast("date"))
-    d = d.orderBy("date", "sensor_set_id")
     if limit is not None:
-        d = d.limit(limit)
+        d = d.orderBy("date", "sensor_set_id").limit(limit)
     if drop_incomplete:
         d = d.where(F.col("sensor_set_id").isNotNull() & F.col("date").isNotNull())
     return d.select(
@@ -120,9 +137,8 @@ def daily_weather_page(daily: DataFrame, cursor=None, limit: int | None = 500, d
 def hourly_weather_page(hourly: DataFrame, cursor=None, limit: int | None = 200, drop_incomplete: bool = True) -> DataFrame:
     """Hours after ``cursor`` by (time, site), limited, then rows without site or time dropped."""
     h = hourly if cursor is None else hourly.where(F.col("time") > T.lit_ts(cursor))
-    h = h.orderBy("time", "sensor_set_id")
     if limit is not None:
-        h = h.limit(limit)
+        h = h.orderBy("time", "sensor_set_id").limit(limit)
     if drop_incomplete:
         h = h.where(F.col("sensor_set_id").isNotNull() & F.col("time").isNotNull())
     return h.select(hourly_doc_id(F.col("sensor_set_id"), F.col("time")).alias("doc_id"), *HOURLY_COLUMNS)

@@ -16,6 +16,7 @@ from luxgrid.operators import ingest as ing
 from luxgrid.operators import minutes as mins
 from luxgrid.operators import series as ser
 from luxgrid.operators import state as st
+from luxgrid.operators import weather as wx
 from luxgrid.operators.tables import first_by
 from luxgrid.plans.series import series_table
 from luxgrid.plans.state import history_table, latest_table
@@ -32,15 +33,15 @@ SITE_DAYS = S._s(
 RUN_LOG = S._s(("run_date", S.DATE), *[(n, S.LongType()) for n in ("messages", "undecodable", "ok", "skipped", "errors", "inserted", "rewritten", "sensors")])
 
 
-def landed_by_day(messages: DataFrame) -> Iterator[tuple[str, dt.date | None, DataFrame]]:
-    """Run id, UTC date and messages of every day on which something landed, rows without a landing time first."""
-    days = [r[0] for r in messages.select(F.to_date("ingestion_time")).distinct().collect()]
+def landed_by_day(messages: DataFrame, time: str = "ingestion_time") -> Iterator[tuple[str, dt.date | None, DataFrame]]:
+    """Run id, UTC date and rows of every day on which something landed, rows without a landing time first."""
+    days = [r[0] for r in messages.select(F.to_date(time)).distinct().collect()]
     for day in sorted(days, key=lambda d: (d is not None, d)):
         if day is None:
-            yield "day-none", None, messages.where(F.col("ingestion_time").isNull())
+            yield "day-none", None, messages.where(F.col(time).isNull())
         else:
             start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-            landed = F.col("ingestion_time")
+            landed = F.col(time)
             yield f"day-of-{day}", day, messages.where((landed >= T.lit_ts(start)) & (landed < T.lit_ts(start + dt.timedelta(days=1))))
 
 
@@ -145,6 +146,38 @@ def _log_row(landed: DataFrame, undecodable: DataFrame, parsed: DataFrame, new:
     return row
 
 
+def refresh_weather_job(spark: SparkSession, responses: DataFrame, sites: DataFrame, path: str) -> DataFrame:
+    """Each run merges a day's newly fetched responses and serves the days and hours in them, revised ones included.
+
+    Kept under ``path``: the daily and hourly weather tables, what is served of
+    each by doc_id, and the responses of unknown sites or without a valid hour.
+    changed_on tells when a served document last changed in more than the time
+    of its fetch.  Repeating a stopped run changes nothing.  Returns the served days.
+    """
+    ensure_utc(spark)
+    errors = AppendTable(spark, os.path.join(path, "errors"), S._s(("sensor_set_id", S.StringType()), ("requested_at", S.TimestampType()), ("error", S.StringType())))
+    kinds = (
+        ("daily", wx.fetched_days, wx.daily_weather_page, wx.DAILY_KEYS, "date"),
+        ("hourly", wx.merge_hourly_weather, wx.hourly_weather_page, wx.HOURLY_KEYS, "time"),
+    )
+    served = {}
+    for run, day, fetched in landed_by_day(responses, "requested_at"):
+        unknown = wx.unknown_site_rows(fetched.select("sensor_set_id", "requested_at"), sites).withColumn("error", F.lit("unknown site"))
+        errors.append(unknown.unionByName(wx.empty_hourly_responses(fetched)).distinct(), run)
+        for kind, latest, page, keys, time in kinds:
+            new = latest(fetched, sites)
+            table = KeyedTable(spark, os.path.join(path, kind), new.schema, keys, F.to_date(time))
+            schema = S.extend(page(new, None, None).schema, ("changed_on", S.DATE))
+            served[kind] = KeyedTable(spark, os.path.join(path, f"served_{kind}"), schema, ["doc_id"], F.to_date(time))
+            if served[kind].done(run):
+                continue
+            new = materialize(new, "fetched-weather")
+            table.upsert(new, run)
+            documents = page(new, None, None)
+            served[kind].upsert(wx.served_changes(documents, served[kind].read_beside(documents), day), run)
+    return served["daily"].read()
+
+
 # --- runs over a folder of tables ----------------------------------------
 
 def refresh_site_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,3 +186,7 @@ def refresh_site_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_state_runs(spark: SparkSession, folder: str) -> DataFrame:
     return state_runs_job(spark, tables.device_messages(spark, folder), scratch_path(spark, "state-runs"))
+
+
+def refresh_weather(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh_weather_job(spark, tables.weather_responses(spark, folder), tables.sites(spark, folder), scratch_path(spark, "weather-runs"))

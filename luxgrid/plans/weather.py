@@ -39,7 +39,7 @@ def import_weather_job(spark: SparkSession, responses: DataFrame, sites: DataFra
 
 
 def export_weather_job(spark: SparkSession, responses: DataFrame, sites: DataFrame, runs, path: str) -> DataFrame:
-    """Nightly: import responses requested by each run, then export daily and hourly rows after their own
+    """Nightly: import the responses requested since the run before, then export daily and hourly rows after their own
     event-time cursors, upserting by doc_id; each cursor is stored after its documents."""
     ensure_utc(spark)
     runs = sorted(T.to_datetime(x) for x in runs)
@@ -50,8 +50,10 @@ def export_weather_job(spark: SparkSession, responses: DataFrame, sites: DataFra
     serving_hourly = KeyedTable(spark, os.path.join(path, "serving_hourly"), hourly_page.schema, ["doc_id"], F.to_date("time"))
     for i, r in enumerate(runs):
         rid = run_id(i, r)
-        seen = responses.where(F.col("requested_at") <= T.lit_ts(r))
-        import_weather_job(spark, seen, sites, os.path.join(path, "tables"), rid)
+        fetched = responses.where(F.col("requested_at") <= T.lit_ts(r))
+        if i:
+            fetched = fetched.where(F.col("requested_at") > T.lit_ts(runs[i - 1]))
+        import_weather_job(spark, fetched, sites, os.path.join(path, "tables"), rid)
         daily = read_or_empty(spark, os.path.join(path, "tables", "daily", "data"), _daily_schema(spark)).select(*wx.DAILY_COLUMNS)
         hourly = read_or_empty(spark, os.path.join(path, "tables", "hourly", "data"), _hourly_schema(spark)).select(*wx.HOURLY_COLUMNS)
         cursors = read_or_empty(spark, cursors_path, S.EXPORT_CURSORS)

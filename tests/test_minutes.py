@@ -10,8 +10,10 @@ from luxgrid import schemas as S
 from luxgrid.operators import ingest as ing
 from luxgrid.operators import minutes as mins
 from luxgrid.operators import series
+from luxgrid.operators.tables import upsert
 from luxgrid.plans import series as series_jobs
 from luxgrid.sources import tables
+from luxgrid.streaming.jobs import run_after
 
 
 def _readings(spark, items):
@@ -71,8 +73,6 @@ def test_closed_form_equals_scheduled_runs(spark):
     # Continuing from a previous run gives the rows to upsert for the remaining runs.
     head = mins.merge_minutes_runs(r, runs[:5])
     tail = mins.merge_minutes_runs(r, runs[5:], prev_run=runs[4])
-    from luxgrid.operators.tables import upsert
-
     assert rows(upsert(head, tail, mins.MINUTE_KEYS), *cols) == stepped
 
 
@@ -114,3 +114,28 @@ def test_merge_job_equals_closed_form_across_days(spark, tmp_path):
         cursors = spark.createDataFrame([("sensor_readings", since)], "export_name string, cursor timestamp")
         touched = series_jobs.touched_groups(series_jobs.minutes_table(spark, str(tmp_path / "minutes")), cursors)
         assert rows(touched) == rows(series.rollup_15min(table, since=since))
+
+
+def test_runs_need_only_the_readings_kept_for_them(spark):
+    """Landings arrive in lots that also end within a run's interval; each lot meets only what the one before has left."""
+    r = _random_readings(spark, 5).cache()
+    base, step = dt.datetime(2026, 3, 7, tzinfo=dt.timezone.utc), dt.timedelta(minutes=45)
+    cuts = [base, *[base + dt.timedelta(minutes=m) for m in (100, 110, 180, 300)], base + dt.timedelta(days=1)]
+    kept, table, last = r.limit(0), spark.createDataFrame([], S.MINUTES), None
+    for lo, hi in zip(cuts, cuts[1:]):
+        landed = r.where((F.col("ingestion_time") > F.lit(lo)) & (F.col("ingestion_time") <= F.lit(hi)))
+        pool = kept.unionByName(landed)
+        end = min(-(-(hi - base) // step), 12)
+        runs = [base + step * k for k in range(last or 1, end + 1)]
+        prev = base + step * (last - 1) if last else None
+        table = upsert(table, mins.merge_minutes_runs(pool, runs, prev), mins.MINUTE_KEYS).checkpoint()
+        kept, last = mins.readings_to_keep(pool, runs[-1], runs[-1] - step).checkpoint(), end
+        assert kept.count() < 60
+    cols = ["observation_minute", "sensor_id", "smoothed_light_intensity", "sensor_set_id", "last_updated"]
+    assert rows(table, *cols) == rows(mins.merge_minutes_runs(r, [base + step * k for k in range(1, 13)]), *cols)
+
+
+def test_a_landing_on_the_quarter_hour_belongs_to_its_run():
+    assert [run_after(ts(f"2026-03-07T{t}Z")) for t in ("00:15:00", "00:15:00.000001", "00:00:01")] == [
+        ts(f"2026-03-07T{t}Z") for t in ("00:15:00", "00:30:00", "00:15:00")
+    ]

@@ -1,9 +1,12 @@
+import datetime as dt
 import json
+import random
 
 from pyspark.sql import functions as F
 
 from helpers import messages, rows, ts
 from luxgrid.functions import times as T
+from luxgrid.operators import ingest as ing
 from luxgrid.operators import state as st
 
 
@@ -87,3 +90,72 @@ def test_latest_readings_iso_text(spark):
     r = st.latest_readings(st.latest_state(_ok(spark, bodies))).collect()[0]
     assert r["light_intensity_timestamp"] == "2026-03-07T10:00:00.500000"
     assert r["last_seen"] == "2026-03-07T10:00:10"
+
+
+def test_a_repeated_key_keeps_its_last_value_and_the_other_elements(spark):
+    # Made-up body whose first object names light_intensity twice.
+    body = '[{"sensor_id": "a", "timestamp": "2026-03-07T10:00:00Z", "light_intensity": 1, "light_intensity": 2}, {"sensor_id": "b", "timestamp": "2026-03-07T10:00:00Z", "light_intensity": 3}]'
+    landed = messages(spark, [("1", body, "2026-03-07T10:00:10Z")])
+    ok = st.parse_telemetry(st.message_values(landed)).where("outcome = 'ok'")
+    assert rows(ok, "sensor_id", "light_intensity") == [("a", 2.0), ("b", 3.0)]
+    assert rows(ing.explode_readings(landed), "sensor_id", "light_intensity") == [("a", 2.0), ("b", 3.0)]
+    assert ing.validate_payloads(landed).where("accepted").count() == 1
+
+
+def _random_telemetry(spark, seed, n=150):
+    """Made-up telemetry of six sensors that change sites and leave out values."""
+    rnd = random.Random(seed)
+    bodies = []
+    for i in range(n):
+        element = {"sensor_id": rnd.choice("abcdef"), "timestamp": "2026-03-07T10:00:00Z", "sensor_set_id": rnd.choice(["s1", "s1", "s2", "s3", "", None])}
+        if rnd.random() < 0.6:
+            element["light_intensity"] = i
+        at = rnd.randrange(1200)
+        bodies.append((str(i), json.dumps([element]), f"2026-03-07T10:{at // 60:02d}:{at % 60:02d}Z"))
+    return _ok(spark, bodies)
+
+
+def test_the_change_feed_needs_only_the_rows_kept_for_it(spark):
+    ok = _random_telemetry(spark, 3).drop("outcome").cache()
+    cols = ["batch_end", "sensor_set_id", "sensor_id", "last_seen", "light_intensity"]
+    kept, until, found = ok.limit(0), None, {}
+    for lo, hi in zip(("10:00:00", "10:04:30", "10:04:40", "10:11:00"), ("10:04:30", "10:04:40", "10:11:00", "10:30:00")):
+        landed = ok.where((F.col("ingestion_time") >= T.lit_ts(f"2026-03-07T{lo}Z")) & (F.col("ingestion_time") < T.lit_ts(f"2026-03-07T{hi}Z")))
+        pool = kept.unionByName(landed)
+        new = [r for r in rows(st.change_feed(pool), *cols) if until is None or r[0] >= until]
+        found = {end: own for end, own in found.items() if until is None or end < until}
+        for r in new:
+            found.setdefault(r[0], []).append(r)
+        last = ts(f"2026-03-07T{hi}Z").replace(second=0)
+        since = last - dt.timedelta(minutes=1) if hi.endswith(":00") else last
+        kept, until = st.telemetry_to_keep(pool, since).checkpoint(), since + dt.timedelta(minutes=1)
+        assert kept.count() <= 6 * 6
+    assert sorted((r for own in found.values() for r in own), key=str) == sorted(rows(st.change_feed(ok), *cols), key=str)
+
+
+def test_changed_sites_equal_those_of_a_full_comparison(spark):
+    schema = "sensor_set_id string, sensor_id string, last_seen timestamp, light_intensity double"
+    rnd = random.Random(1)
+
+    def snapshot():
+        sensors = {(f"s{rnd.randrange(40)}", f"x{rnd.randrange(3)}") for _ in range(60)}
+        return {key: rnd.choice([None, ts("2026-03-07T10:00:00Z"), ts("2026-03-07T10:01:00Z")]) for key in sensors}
+
+    old, new = snapshot(), snapshot()
+    old.update({k: v for k, v in new.items() if k[0] < "s2"})
+    frame = lambda snap: spark.createDataFrame([(*k, v, 1.0) for k, v in snap.items()], schema)
+    of = lambda snap, site: {k: v for k, v in snap.items() if k[0] == site}
+    expected = {site: of(old, site) != of(new, site) for site, _ in new}
+    got = st.snapshot_changes(frame(old), frame(new)).collect()
+    assert {r.sensor_set_id: r.changed for r in got} == expected and len(set(expected.values())) == 2
+    assert sum(r.changed for r in got) == sum(expected[site] for site, _ in new)
+
+
+def test_a_flat_battery_trend_projects_no_time(spark):
+    level = lambda i: 99 if i == 5 else 100
+    elements = [{"sensor_id": "a", "timestamp": f"2026-03-0{1 + i * 5 // 24}T{i * 5 % 24:02d}:00:00Z", "battery_percent": level(i)} for i in range(11)]
+    falling = [{"sensor_id": "b", "timestamp": f"2026-03-{1 + i:02d}T00:00:00Z", "battery_percent": 90 - i} for i in range(10)]
+    ok = _ok(spark, [("1", json.dumps(elements + falling), "2026-03-20T00:00:00Z")])
+    got = {r.sensor_id: r for r in st.battery_life_forecast(ok).collect()}
+    assert got["a"].projected_empty is None and got["a"].points == 11
+    assert abs(got["b"].slope_per_day + 1) < 1e-6 and str(got["b"].projected_empty)[:7] in ("2026-05", "2026-06")

@@ -2,7 +2,9 @@ import datetime as dt
 
 from helpers import rows, ts
 from luxgrid.operators import weather as wx
+from luxgrid.plans import daily_runs
 from luxgrid.schemas import DAILY_MEASURES, HOURLY_MEASURES
+from luxgrid.sources import tables
 
 
 def _responses(spark, hourly_time, temps, daily_time=("2026-03-07",), sunrise=("2026-03-07T12:30",), site="s1", at="2026-03-08T08:00:00Z"):
@@ -50,3 +52,33 @@ def test_weather_requests_default_range(spark):
     sites = spark.createDataFrame([("s1", "UTC", 1.0, 2.0), ("s2", None, None, None)], "sensor_set_id string, timezone string, latitude double, longitude double")
     r = wx.weather_requests(sites, "2026-03-08T02:00:00Z").collect()
     assert [(x["sensor_set_id"], str(x["start_date"]), str(x["end_date"])) for x in r] == [("s1", "2026-03-07", "2026-03-08")]
+
+
+SITES = [("s1", "America/Chicago", 1.0, 2.0)], "sensor_set_id string, timezone string, latitude double, longitude double"
+
+
+def test_nightly_runs_serve_revisions(spark, tmp_path):
+    sites = spark.createDataFrame(*SITES)
+    fetch = lambda at, temp, **kw: _responses(spark, ["2026-03-07T00:00"], [temp], at=at, **kw)
+    first, second = fetch("2026-03-07T08:00:00Z", 1.0), fetch("2026-03-08T08:00:00Z", 9.0, sunrise=("2026-03-07T12:31",))
+    third, gone = fetch("2026-03-09T08:00:00Z", 9.0, sunrise=("2026-03-07T12:31",)), fetch("2026-03-09T08:00:00Z", 5.0, site="gone")
+    both_days = fetch("2026-03-08T08:00:00Z", 9.0, site="s1", daily_time=("2026-03-08", None), sunrise=("2026-03-08T12:29", ""))
+    fetched = first.unionByName(second).unionByName(second).unionByName(third).unionByName(gone).unionByName(both_days)
+    for _ in range(2):  # repeating the runs changes nothing
+        served = daily_runs.refresh_weather_job(spark, fetched, sites, str(tmp_path))
+        assert rows(served, "doc_id", "sunrise", "last_updated", "changed_on") == [
+            ("s1_2026-03-07", ts("2026-03-07T12:31:00Z"), ts("2026-03-09T08:00:00Z"), dt.date(2026, 3, 8)),
+            ("s1_2026-03-08", ts("2026-03-08T12:29:00Z"), ts("2026-03-08T08:00:00Z"), dt.date(2026, 3, 8)),
+        ]
+        hours = spark.read.parquet(str(tmp_path / "served_hourly" / "data"))
+        assert rows(hours, "doc_id", "temperature_2m", "changed_on") == [("s1_2026-03-07_00", 9.0, dt.date(2026, 3, 8))]
+        errors = spark.read.parquet(str(tmp_path / "errors" / "data"))
+        assert rows(errors, "sensor_set_id", "error") == [("gone", "unknown site")]
+
+
+def test_nightly_runs_equal_one_import(spark, data_dir, tmp_path):
+    for name in ("sf0.001", "odd"):
+        folder = f"{data_dir}/{name}"
+        responses, sites = tables.weather_responses(spark, folder), tables.sites(spark, folder)
+        served = daily_runs.refresh_weather_job(spark, responses, sites, str(tmp_path / name)).drop("changed_on")
+        assert rows(served) == rows(wx.daily_weather_page(wx.fetched_days(responses, sites), None, None).select(*served.columns))
