@@ -100,11 +100,12 @@ def links_within(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
     steps = [s for s in product(range(-radius, radius + 1), repeat=QUARTERS) if sum(map(abs, s)) <= radius]
     onward = sorted({v for s in steps if (v := sum(d * base**q for q, d in enumerate(s))) >= 0})
-    there = F.broadcast(arrays.select(F.col("tile").alias("other")).distinct())
-    near = arrays.select("tile", "slot", "prints", F.explode(F.array(*[F.lit(v).cast("long") for v in onward])).alias("step"))
-    near = near.withColumn("other", F.col("tile") + F.col("step")).join(there, "other", "left_semi")
+    # a popular tile has many slots: they are paired by name, and each pair then fetches its two arrays
+    slots = arrays.select("tile", "slot")
+    near = slots.withColumn("step", F.explode(F.array(*[F.lit(v).cast("long") for v in onward]))).withColumn("other", F.col("tile") + F.col("step"))
+    near = near.join(slots.select(F.col("tile").alias("other"), F.col("slot").alias("other_slot")), "other").where("step > 0 or slot <= other_slot")
     others = arrays.select(F.col("tile").alias("other"), F.col("slot").alias("other_slot"), F.col("prints").alias("other_prints"))
-    pairs = near.join(others, "other").where("step > 0 or slot <= other_slot")
+    pairs = near.join(arrays, ["tile", "slot"]).join(others, ["other", "other_slot"])
     pairs = pairs.select("prints", "other_prints", ((F.col("step") == 0) & (F.col("slot") == F.col("other_slot"))).alias("same"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
