@@ -47,41 +47,41 @@ def frame_maps(local_series: DataFrame) -> DataFrame:
 def pivot_series(local_series: DataFrame, sensors: DataFrame) -> DataFrame:
     """One row per site-day time, values aligned with the site's registered sensor ids.
 
-    The pivot is a map lookup per row, so the width follows each site's own
-    sensors instead of one global column list.
+    Every registered sensor has a place in its site's list.  A time's values are
+    sorted by place and laid out with nulls between them, so the work is in
+    proportion to the site's sensors.
     """
-    maps = frame_maps(local_series)
-    return maps.join(registered_ids(sensors), "sensor_set_id").select(
-        "sensor_set_id",
-        "local_day",
-        "observation_minute",
-        "sensor_ids",
-        F.transform("sensor_ids", lambda s: F.try_element_at(F.col("readings"), s)).alias("values"),
-    )
+    order = Window.partitionBy("sensor_set_id").orderBy("sensor_id")
+    places = sensors_in_site(sensors).withColumn("_place", F.row_number().over(order) - 1)
+    placed = local_series.join(places, ["sensor_set_id", "sensor_id"], "left")
+    found = F.when(F.col("_place").isNotNull(), F.struct("_place", F.col("smoothed_light_intensity").alias("value")))
+    times = placed.groupBy("sensor_set_id", "observation_minute").agg(F.first("local_day").alias("local_day"), F.sort_array(F.collect_list(found)).alias("_found"))
+    nulls = lambda n: F.array_repeat(F.lit(None).cast("bigint"), n)
+    place_before = lambda i: F.coalesce(F.get("_found", i - 1)["_place"], F.lit(-1))
+    laid_out = F.flatten(F.transform("_found", lambda v, i: F.concat(nulls(v["_place"] - place_before(i) - 1), F.array(v["value"]))))
+    values = F.concat(laid_out, nulls(F.size("sensor_ids") - place_before(F.size("_found")) - 1))
+    return times.join(registered_ids(sensors), "sensor_set_id").select("sensor_set_id", "local_day", "observation_minute", "sensor_ids", values.alias("values"))
 
 
 def asof_weather(pivot: DataFrame, hourly_days: DataFrame) -> DataFrame:
     """Latest hourly row at or before each chart time within its site-day, no tolerance.
 
-    Chart times and weather hours are unioned and scanned in time order per
-    site-day (weather first on a tie); the matched row's nulls stay null.
+    Each weather row is copied to the quarter hours from its own time to that of
+    the next row, a day's last one to the end of the day, and chart times find
+    theirs by quarter hour.  The matched row's nulls stay null.
     """
-    charts = pivot.select(*SITE_DAY, F.col("observation_minute").alias("_t"), F.lit(1).alias("_k"), F.lit(None).cast("struct<weather_time:timestamp,direct_radiation:double,shortwave_radiation:double>").alias("_w"))
-    days = pivot.select(*SITE_DAY).distinct()
-    weather = hourly_days.join(days, SITE_DAY, "left_semi").select(
-        *SITE_DAY,
-        F.col("time").alias("_t"),
-        F.lit(0).alias("_k"),
-        F.struct(F.col("time").alias("weather_time"), "direct_radiation", "shortwave_radiation").alias("_w"),
-    )
-    w = Window.partitionBy(*SITE_DAY).orderBy("_t", "_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    both = charts.unionByName(weather).withColumn("_m", F.last("_w", ignorenulls=True).over(w))
-    return both.where(F.col("_k") == 1).select(
-        *SITE_DAY,
-        F.col("_t").alias("observation_minute"),
-        F.col("_m.weather_time").alias("weather_time"),
-        F.col("_m.direct_radiation").alias("direct_radiation"),
-        F.col("_m.shortwave_radiation").alias("shortwave_radiation"),
+    quarter = lambda t: T.floor_seconds(t, 900)
+    until = F.lead("time").over(Window.partitionBy(*SITE_DAY).orderBy("time"))
+    weather = hourly_days.select(*SITE_DAY, F.col("time").alias("weather_time"), until.alias("_until"), "direct_radiation", "shortwave_radiation")
+    end = F.coalesce("_until", F.col("weather_time") + F.expr("INTERVAL 26 HOURS"))  # no local day is longer
+    covered = F.sequence(quarter(F.col("weather_time")), quarter(end), F.expr("INTERVAL 15 MINUTES"))
+    weather = weather.withColumn("_quarter", F.explode(covered))
+    charts = pivot.select(*SITE_DAY, "observation_minute", quarter(F.col("observation_minute")).alias("_quarter"))
+    same = [charts[c] == weather[c] for c in (*SITE_DAY, "_quarter")]
+    at = charts["observation_minute"]
+    in_time = (at >= weather["weather_time"]) & (weather["_until"].isNull() | (at < weather["_until"]))
+    return charts.join(weather, [*same, in_time], "left").select(
+        *[charts[c] for c in SITE_DAY], "observation_minute", "weather_time", "direct_radiation", "shortwave_radiation"
     )
 
 

@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from helpers import rows, ts
+from helpers import as_utc, rows, ts
 from luxgrid.operators import reports as rep
 from luxgrid.operators import spatial as sp
 from luxgrid.operators import views as vw
@@ -110,3 +110,29 @@ def test_one_day_is_read_from_the_written_series(spark, data_dir, tmp_path):
     assert rows(one) == rows(views.SiteDays(spark, folder).series().where(chosen))
     assert "PartitionFilters: [isnotnull(utc_day" in one._jdf.queryExecution().toString()
     assert rows(views.levels_view(served, site, day)) == rows(views.levels_view(served).where(chosen))
+
+
+def test_values_of_thousands_of_sensors_stand_at_their_places(spark):
+    ids = [f"x{i:04d}" for i in range(3000)]
+    sensors = spark.createDataFrame([(i, "s") for i in ids], "sensor_id string, sensor_set_id string")
+    seen = {ts("2026-03-08T12:00:00Z"): [0, 5, 6, 2999], ts("2026-03-08T12:15:00Z"): [7], ts("2026-03-08T12:30:00Z"): []}
+    data = [("s", dt.date(2026, 3, 8), t, "stranger", 1) for t in seen] + [("s", dt.date(2026, 3, 8), t, ids[i], None if i == 5 else i) for t, own in seen.items() for i in own]
+    series = spark.createDataFrame(data, "sensor_set_id string, local_day date, observation_minute timestamp, sensor_id string, smoothed_light_intensity bigint")
+    got = {as_utc(r.observation_minute): r for r in vw.pivot_series(series, sensors).collect()}
+    assert set(got) == set(seen)
+    for t, own in seen.items():
+        assert got[t].sensor_ids == ids
+        assert got[t]["values"] == [i if i in own and i != 5 else None for i in range(3000)]
+
+
+def test_weather_between_quarter_hours(spark):
+    """Chart and weather times off the grid, a gap of hours, and a day whose last weather row holds to its end."""
+    day, other = dt.date(2026, 3, 8), dt.date(2026, 3, 9)
+    at = lambda t: ts(f"2026-03-08T{t}:00Z")
+    weather = [("s", day, at("01:07"), 1.0, None), ("s", day, at("01:10"), 2.0, 2.5), ("s", day, at("09:00"), None, 3.5), ("s", other, at("23:50"), 9.0, 9.0)]
+    hours = spark.createDataFrame(weather, "sensor_set_id string, local_day date, time timestamp, direct_radiation double, shortwave_radiation double")
+    charts = [("s", day, at(t)) for t in ("01:06", "01:07", "01:12", "08:59", "09:00", "23:59")]
+    found = vw.asof_weather(spark.createDataFrame(charts, "sensor_set_id string, local_day date, observation_minute timestamp"), hours)
+    assert [r[1:] for r in rows(found, "observation_minute", "direct_radiation", "shortwave_radiation")] == [
+        (None, None), (1.0, None), (2.0, 2.5), (2.0, 2.5), (None, 3.5), (None, 3.5),
+    ]
