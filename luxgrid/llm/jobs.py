@@ -126,7 +126,8 @@ def source_differences(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's tokens and of the text that they give back."""
     path = vocabulary_path(WORD_VOCABULARY)
-    encoded = table(spark, folder, "documents").select("doc_id", word_pieces.encode(spark, path).alias("ids"))
-    decoded = encoded.withColumn("decoded", word_pieces.decode(spark, path, "ids"))
-    n_tokens = F.floor(F.octet_length("ids") / 4).cast("long")
-    return decoded.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = table(spark, folder, "documents").select("doc_id", word_pieces.round_trip(spark, path).alias("found"))
+    n_tokens = F.floor(F.octet_length("found.ids") / 4).cast("long")
+    return found.select(
+        "doc_id", n_tokens.alias("n_tokens"), F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256")
+    )

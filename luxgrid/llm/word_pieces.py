@@ -26,7 +26,7 @@ from luxgrid.llm.vocabulary import byte_letters
 #: How such tokenizers cut a normalised text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Words, and stretches between spaces, whose tokens a Python worker remembers, and their most characters.
-REMEMBERED, REMEMBERED_CHARS = 500_000, 64
+REMEMBERED, REMEMBERED_CHARS = 300_000, 64
 #: Symbols that are indexed together; their lists fit a core's cache.
 TOGETHER = 100_000
 
@@ -43,12 +43,18 @@ def read_file(path: str) -> str:
     return content
 
 
+@lru_cache(maxsize=1)
+def _library(content: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(content)
+
+
 class Vocabulary:
     """Symbols, merge rules and special tokens of a vocabulary file."""
 
     def __init__(self, content: str):
         import regex
-        from tokenizers import Tokenizer
 
         kind, letters = json.loads(content), byte_letters()
         vocab, end = kind["model"]["vocab"], kind["model"]["end_of_word_suffix"]
@@ -70,7 +76,7 @@ class Vocabulary:
             raise ValueError("a merge creates a pair of a lower rank, so pairs cannot be merged rank by rank")
         self.cut = regex.compile(WORDS)
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.library = Tokenizer.from_str(content)
+        self.content = content
         self.known: dict[str, bytes] = {"": b""}
         self.tokens = self._special_tokens()
 
@@ -79,7 +85,8 @@ class Vocabulary:
         if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in text):
             # letters newer than Python's tables: only the tokenizer itself knows what it takes them for
             letters = byte_letters()
-            found = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
+            library = _library(self.content)
+            found = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(text))
             return [bytes(letters[c] for c in w) for w, _ in found]
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()  # no final sigma at the ends of words
         return [w.encode() for w in self.cut.findall(text)]
@@ -195,8 +202,7 @@ def encode(spark: SparkSession, vocabulary: str, text: str = "text") -> Column:
     def run(texts: pd.Series) -> pd.Series:
         return pd.Series(_worker(content.value).encode(texts.tolist()), dtype=object)
 
-    # else Spark would put the encoding into every expression that uses the tokens, and run it for each
-    return run.asNondeterministic()(F.col(text))
+    return run(F.col(text))
 
 
 def decode(spark: SparkSession, vocabulary: str, ids: str) -> Column:
@@ -212,3 +218,19 @@ def decode(spark: SparkSession, vocabulary: str, ids: str) -> Column:
         return pd.Series([_worker(content.value).decode(t) for t in tokens], dtype=object)
 
     return run(F.col(ids))
+
+
+def round_trip(spark: SparkSession, vocabulary: str, text: str = "text") -> Column:
+    """A struct of ``ids``, as :func:`encode` gives them, and ``decoded``, what :func:`decode` makes of those.
+
+    One worker does both, so the vocabulary is in memory once and every text is encoded once.
+    """
+    content = spark.sparkContext.broadcast(read_file(vocabulary))
+
+    @F.pandas_udf("ids binary, decoded string")
+    def run(texts: pd.Series) -> pd.DataFrame:
+        worker = _worker(content.value)
+        ids = worker.encode(texts.tolist())
+        return pd.DataFrame({"ids": ids, "decoded": [worker.decode(i) for i in ids]}, dtype=object)
+
+    return run(F.col(text))
