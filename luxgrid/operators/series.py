@@ -119,7 +119,8 @@ def _after_key(cursor: dict | None) -> Column:
         F.lit(site is not None).alias("k3"),
         F.lit(site).cast("string").alias("k4"),
     )
-    return key > ck
+    # the first comparison follows from the second, and scans can skip row groups by it
+    return (F.col("max_last_updated") >= T.lit_ts(cursor["max_last_updated"])) & (key > ck)
 
 
 def series_page(groups: DataFrame, cursor: dict | None = None, limit: int = 500) -> DataFrame:

@@ -17,7 +17,7 @@ from luxgrid.sources import tables
 from luxgrid.sources.storage import AppendTable, run_id
 
 RAW_LANDED = S.extend(S.RAW_MESSAGES, ("ingest_date", S.DATE))
-READINGS_TABLE = S.extend(S.READINGS, ("last_updated", S.TimestampType()))
+READINGS_TABLE = S.extend(S.READINGS, ("last_updated", S.TimestampType()), ("reading_day", S.DATE))
 REJECTS = S._s(("message_id", S.StringType()), ("pos", S.IntegerType()), ("ingestion_time", S.TimestampType()), ("sensor_id", S.StringType()), ("reason", S.StringType()))
 
 
@@ -61,10 +61,11 @@ def unnest_runs(spark: SparkSession, raw: DataFrame, runs, table_path: str) -> D
     The cursor is the greatest ingestion_time that earlier runs appended, so a
     run that stopped half-way is repeated from where it began.  Elements that do
     not convert go to the reject table of the first run that sees them.  A run
-    already recorded is skipped, so a restart repeats nothing.
+    already recorded is skipped, so a restart repeats nothing.  Readings are
+    stored by run and by the UTC day of measurement.
     """
     ensure_utc(spark)
-    readings = AppendTable(spark, os.path.join(table_path, "readings"), READINGS_TABLE)
+    readings = AppendTable(spark, os.path.join(table_path, "readings"), READINGS_TABLE, ["reading_day"])
     rejects = AppendTable(spark, os.path.join(table_path, "rejects"), REJECTS)
     runs = sorted(T.to_datetime(x) for x in runs)
     for i, r in enumerate(runs):
@@ -76,7 +77,8 @@ def unnest_runs(spark: SparkSession, raw: DataFrame, runs, table_path: str) -> D
         # messages without a reading do not move the cursor, so an earlier run may have seen them
         unseen = new.where(F.col("ingestion_time") > T.lit_ts(runs[i - 1])) if i else new
         rejects.append(ing.rejected_elements(unseen), rid)
-        readings.append(ing.explode_readings(new).withColumn("last_updated", T.lit_ts(r)), rid)
+        unnested = ing.explode_readings(new).withColumn("last_updated", T.lit_ts(r))
+        readings.append(unnested.withColumn("reading_day", F.to_date("timestamp")), rid)
     return readings.read()
 
 

@@ -17,7 +17,7 @@ from luxgrid.operators import weather as wx
 from luxgrid.plans import defaults as D
 from luxgrid.session import ensure_utc, materialize, scratch_path
 from luxgrid.sources import tables
-from luxgrid.sources.storage import KeyedTable, read_or_empty, run_id
+from luxgrid.sources.storage import CarriedTable, KeyedTable, read_or_empty, run_id
 
 SERIES_GROUPS = S._s(
     ("sensor_id", S.StringType()),
@@ -26,6 +26,7 @@ SERIES_GROUPS = S._s(
     ("smoothed_light_intensity", S.LongType()),
     ("max_last_updated", S.TimestampType()),
 )
+LAST_MINUTES = S._s(("sensor_id", S.StringType()), ("observation_minute", S.TimestampType()))
 
 
 def minutes_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -85,21 +86,40 @@ def _open_readings(readings: DataFrame, cursors: DataFrame, now, prev_run) -> Da
     return landed.where(~seen).unionByName(landed.where(seen & again))
 
 
-def merge_minutes_job(spark: SparkSession, readings: DataFrame, runs, path: str) -> DataFrame:
-    """Scheduled per-minute merges: each run reads its cursors from the table and upserts by (sensor, minute).
+def merge_run(table: KeyedTable, readings: DataFrame, runs: list[dt.datetime], i: int) -> None:
+    """The scheduled merge at ``runs[i]``: the first reading of every minute after its sensor's cursor, upserted.
 
-    ``readings`` come from :func:`readings_by_day`.
+    Each run leaves every sensor's greatest minute before it, one row per sensor.
+    Only minutes dated later can move a cursor beyond that by the next run, so of
+    the table just the days since then are read, however long a sensor is silent.
     """
+    now, before = runs[i], runs[i - 1] if i else None
+    rid = run_id(i, now)
+    if table.done(rid):
+        return
+    last = CarriedTable(table.spark, os.path.join(table.path, "_last_minutes"), LAST_MINUTES)
+    if before is None:
+        found = table.read().select(*mins.MINUTE_KEYS)
+    else:
+        since = table.read_from(before.astimezone(dt.timezone.utc).date()).where(F.col("observation_minute") >= T.lit_ts(before))
+        found = last.before(i).unionByName(since.select(*mins.MINUTE_KEYS))
+    cursors = materialize(mins.sensor_cursors(found, now), "sensor-cursors")
+    fresh = mins.first_per_minute(mins.readings_after_cursor(_open_readings(readings, cursors, now, before), cursors))
+
+    def remember(new: DataFrame) -> None:
+        known = cursors.withColumnRenamed("last_observation", "observation_minute").unionByName(new.select(*mins.MINUTE_KEYS))
+        last.leave(mins.sensor_cursors(known, now).withColumnRenamed("last_observation", "observation_minute"), i)
+
+    table.upsert(fresh.withColumn("last_updated", T.lit_ts(now)), rid, remember)
+
+
+def merge_minutes_job(spark: SparkSession, readings: DataFrame, runs, path: str) -> DataFrame:
+    """Scheduled per-minute merges, each after its sensors' cursors; ``readings`` come from :func:`readings_by_day`."""
     ensure_utc(spark)
     table = minutes_table(spark, path)
     runs = sorted(T.to_datetime(x) for x in runs)
-    for i, r in enumerate(runs):
-        rid = run_id(i, r)
-        if table.done(rid):
-            continue
-        cursors = materialize(mins.sensor_cursors(table.read(), r), "sensor-cursors")
-        fresh = mins.first_per_minute(mins.readings_after_cursor(_open_readings(readings, cursors, r, runs[i - 1] if i else None), cursors))
-        table.upsert(fresh.withColumn("last_updated", T.lit_ts(r)), rid)
+    for i in range(len(runs)):
+        merge_run(table, readings, runs, i)
     return table.read()
 
 
@@ -130,6 +150,13 @@ def touched_groups(minutes: KeyedTable, cursors: DataFrame) -> DataFrame:
     return ser.rollup_15min(whole, since=after)
 
 
+def paging_table(groups: DataFrame, path: str) -> DataFrame:
+    """15-minute groups written in export order, so that reading a page skips the row groups before its cursor."""
+    ordered = groups.repartitionByRange(*ser.page_order()).sortWithinPartitions(*ser.page_order())
+    ordered.select(*SERIES_GROUPS.fieldNames()).write.parquet(path)
+    return groups.sparkSession.read.schema(SERIES_GROUPS).parquet(path)
+
+
 def export_series_job(spark: SparkSession, messages: DataFrame, runs, path: str) -> DataFrame:
     """Each run: unnest new messages, merge minutes, then re-average every touched 15-minute group in full
     and upsert it by doc_id; the cursor is stored after the documents.  An empty run writes nothing."""
@@ -145,10 +172,7 @@ def export_series_job(spark: SparkSession, messages: DataFrame, runs, path: str)
         if serving.done(rid):
             continue
         readings = unnest_runs(spark, messages, runs[: i + 1], os.path.join(path, "unnest"))
-        if not minutes.done(rid):
-            visible = readings.select(*S.READINGS.fieldNames())
-            fresh = mins.first_per_minute(mins.readings_after_cursor(visible, mins.sensor_cursors(minutes.read(), r)))
-            minutes.upsert(fresh.withColumn("last_updated", T.lit_ts(r)), rid)
+        merge_run(minutes, readings, runs, i)
         cursors = read_or_empty(spark, cursors_path, S.EXPORT_CURSORS)
         touched = materialize(touched_groups(minutes, cursors), "export-page")
         if touched.isEmpty():

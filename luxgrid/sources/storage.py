@@ -9,6 +9,7 @@ the same table.  Only the touched partitions are rewritten, never the table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,11 @@ class KeyedTable:
         """
         return self._partitions(rows.select(self._part())).select(*self.schema.fieldNames())
 
+    def read_from(self, start) -> DataFrame:
+        """The partitions from ``start`` on; earlier ones are not scanned."""
+        table = read_or_empty(self.spark, self.data_path, self._full_schema())
+        return table.where(F.col("_part") >= F.lit(start)).select(*self.schema.fieldNames())
+
     def _part(self) -> Column:
         return self.partition.cast(self.part_type).alias("_part")
 
@@ -80,13 +86,18 @@ class KeyedTable:
     def _mark(self, run_id: str) -> None:
         self.spark.createDataFrame([(run_id,)], "run string").write.mode("overwrite").parquet(os.path.join(self.path, "_runs", run_id))
 
-    def upsert(self, source: DataFrame, run_id: str) -> bool:
-        """Merge ``source`` (one row per key) into the table; False when ``run_id`` was already applied."""
+    def upsert(self, source: DataFrame, run_id: str, note: Callable[[DataFrame], None] | None = None) -> bool:
+        """Merge ``source`` (one row per key) into the table; False when ``run_id`` was already applied.
+
+        ``note`` is given the new rows before the table changes, and again only if the run stopped before that.
+        """
         if self.done(run_id):
             return False
         stage = os.path.join(self.path, "_staging", run_id)
         if not path_exists(self.spark, os.path.join(stage, "_SUCCESS")):
             src = materialize(source.select(*self.schema.fieldNames()).withColumn("_part", self._part()), "new-rows")
+            if note is not None:
+                note(src)
             merged = upsert(self._partitions(src.select("_part")), src, self.keys)
             merged.write.mode("overwrite").parquet(stage)
         staged = self.spark.read.schema(self._full_schema()).parquet(stage)

@@ -53,7 +53,7 @@ def test_unnesting_survives_a_stop_before_the_run_is_recorded(spark, landed, tmp
     def append(self, new, run):
         if run.startswith(f"r{stop_at:05d}") and self.path.endswith("readings"):
             # the rows reach the table, the record of the run does not
-            new.write.parquet(os.path.join(self.data_path, f"run={run}"))
+            new.write.partitionBy("reading_day").parquet(os.path.join(self.data_path, f"run={run}"))
             raise Stopped
         return real(self, new, run)
 
