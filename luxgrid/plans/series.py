@@ -124,13 +124,22 @@ def merge_minutes_job(spark: SparkSession, readings: DataFrame, runs, path: str)
 
 
 def recompute_minutes_job(spark: SparkSession, readings: DataFrame, runs, path: str) -> DataFrame:
-    """Scheduled merges that rebuild, from all readings landed so far, every minute that newly landed readings touch."""
+    """Scheduled merges that rebuild, from all readings landed so far, every minute that newly landed readings touch.
+
+    ``readings`` come from :func:`readings_by_day`; each run reads only the days that its new readings were taken on.
+    """
     ensure_utc(spark)
     table = minutes_table(spark, path)
     runs = sorted(T.to_datetime(x) for x in runs)
     for i, r in enumerate(runs):
-        rebuilt = mins.rebuilt_minutes(readings, r, runs[i - 1] if i else None)
-        table.upsert(rebuilt, run_id(i, r))
+        rid, before = run_id(i, r), runs[i - 1] if i else None
+        if table.done(rid):
+            continue
+        new = readings.where(F.col("ingestion_time") <= T.lit_ts(r))
+        if before is not None:
+            new = new.where(F.col("ingestion_time") > T.lit_ts(before))
+        days = [d[0] for d in new.select("reading_day").distinct().collect()]
+        table.upsert(mins.rebuilt_minutes(readings.where(F.col("reading_day").isin(days)), r, before), rid)
     return table.read()
 
 
@@ -219,7 +228,7 @@ def merge_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recompute_late_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    readings = materialize(_readings(spark, folder), "readings")
+    readings = readings_by_day(_readings(spark, folder), scratch_path(spark, "readings"))
     return recompute_minutes_job(spark, readings, D.RUN_TIMES, scratch_path(spark, "late-minutes"))
 
 

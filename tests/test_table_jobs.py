@@ -68,11 +68,11 @@ def test_unnesting_survives_a_stop_before_the_run_is_recorded(spark, landed, tmp
 
 def test_late_minutes_are_rebuilt_run_by_run(spark, tmp_path):
     late = messages(spark, [("1", body("a", 5, 7.0), "2026-03-07T00:30:00Z"), ("2", json.dumps([{"sensor_id": "a", "timestamp": "2026-03-07T00:04:59Z", "light_intensity": 3}]), "2026-03-07T01:30:00Z"), ("3", body("a", 4, 1.0), "2026-03-07T02:30:00Z")])
-    readings = ingest.explode_readings(late)
-    got = series_jobs.recompute_minutes_job(spark, readings, RUNS, str(tmp_path))
+    readings = series_jobs.readings_by_day(ingest.explode_readings(late), str(tmp_path / "readings"))
+    got = series_jobs.recompute_minutes_job(spark, readings, RUNS, str(tmp_path / "minutes"))
     columns = ["observation_minute", "sensor_id", "smoothed_light_intensity", "sensor_set_id"]
     assert rows(got, *columns) == rows(minutes.first_per_minute(readings), *columns)
-    again = series_jobs.recompute_minutes_job(spark, readings, RUNS, str(tmp_path))
+    again = series_jobs.recompute_minutes_job(spark, readings, RUNS, str(tmp_path / "minutes"))
     assert rows(again) == rows(got)
 
 
