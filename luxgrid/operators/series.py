@@ -54,6 +54,31 @@ def rollup_15min(minutes: DataFrame, since=None) -> DataFrame:
     return grouped.select("sensor_id", "observation_minute", "sensor_set_id", "smoothed_light_intensity", "max_last_updated")
 
 
+def quarter_rows(minutes: DataFrame) -> DataFrame:
+    """One row per sensor and 15-minute bucket with its minutes, at most fifteen, as an array."""
+    bucket = T.floor_seconds(F.col("observation_minute"), BUCKET_SECONDS).alias("quarter")
+    minute = F.struct("observation_minute", "smoothed_light_intensity", "sensor_set_id", "last_updated")
+    return minutes.groupBy("sensor_id", bucket).agg(F.collect_list(minute).alias("minutes"))
+
+
+def corrected_quarters(quarters: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of ``new`` with the minutes that ``quarters`` has beside theirs.
+
+    A new minute takes the place of an old one, also where the sensor has moved
+    to another site since, so no mean keeps a value that was replaced.
+    """
+    old = quarters.select(F.col("sensor_id").alias("_sensor"), F.col("quarter").alias("_quarter"), F.col("minutes").alias("_minutes"))
+    both = new.join(old, F.col("sensor_id").eqNullSafe(F.col("_sensor")) & F.col("quarter").eqNullSafe(F.col("_quarter")), "left")
+    replaced = F.transform("minutes", lambda m: m["observation_minute"])
+    kept = F.filter("_minutes", lambda m: ~F.array_contains(replaced, m["observation_minute"]))
+    return both.select("sensor_id", "quarter", F.concat("minutes", F.coalesce(kept, F.array().cast(new.schema["minutes"].dataType))).alias("minutes"))
+
+
+def quarter_minutes(quarters: DataFrame) -> DataFrame:
+    """The minutes that :func:`quarter_rows` has gathered, one row each."""
+    return quarters.select("sensor_id", F.inline("minutes"))
+
+
 def with_series_doc_id(groups: DataFrame) -> DataFrame:
     return groups.withColumn("doc_id", series_doc_id(F.col("sensor_id"), F.col("observation_minute")))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -58,6 +59,13 @@ MINUTES = _s(
     ("last_updated", TimestampType()),
 )
 
+#: The minutes of one sensor in a quarter hour.
+QUARTERS = _s(
+    ("sensor_id", StringType()),
+    ("quarter", TimestampType()),
+    ("minutes", ArrayType(_s(*[(f.name, f.dataType) for f in MINUTES if f.name != "sensor_id"]))),
+)
+
 SERIES = _s(
     ("doc_id", StringType()),
     ("sensor_id", StringType()),

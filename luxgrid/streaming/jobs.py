@@ -16,7 +16,6 @@ from luxgrid.operators import minutes as mins
 from luxgrid.operators import series as ser
 from luxgrid.operators import state as st
 from luxgrid.plans.ingest import REJECTS
-from luxgrid.plans.series import touched_groups
 from luxgrid.session import ensure_utc, materialize
 from luxgrid.sources.storage import AppendTable, CarriedTable, KeyedTable, read_or_empty
 
@@ -80,14 +79,16 @@ def stream_minutes(spark: SparkSession, source_dir: str, out: str, checkpoint: s
     interval, with per-sensor cursors; no global event-time watermark is used.
     It reads its own messages and the few readings per sensor that the one before
     has left, so its work does not grow with history.  The last run before it is
-    repeated, in case its interval was split.  With ``export_series`` the touched
-    15-minute groups are re-averaged in full and upserted by doc_id, and the
-    export cursor is stored after the documents.
+    repeated, in case its interval was split.  With ``export_series`` a table with
+    one row per sensor and quarter hour holds the minutes of each; the new ones
+    are put in their places there, the touched rows averaged and upserted by
+    doc_id, and the export cursor is stored after the documents.
     """
     ensure_utc(spark)
     carried = CarriedTable(spark, os.path.join(out, "_open_readings"), OPEN_READINGS)
     minutes = KeyedTable(spark, os.path.join(out, "minutes"), S.MINUTES, mins.MINUTE_KEYS, F.to_date("observation_minute"))
     serving = KeyedTable(spark, os.path.join(out, "series"), S.SERIES, ["doc_id"], F.to_date("observation_minute"))
+    quarters = KeyedTable(spark, os.path.join(out, "_quarters"), S.QUARTERS, ["sensor_id", "quarter"], F.to_date("quarter"))
     cursors_path = os.path.join(out, "export_cursors")
 
     def each(batch: DataFrame, bid: int) -> None:
@@ -105,9 +106,12 @@ def stream_minutes(spark: SparkSession, source_dir: str, out: str, checkpoint: s
         while run <= max(run_after(last), repeated or run_after(last)):
             runs.append(run)
             run += BUCKET
-        minutes.upsert(mins.merge_minutes_runs(readings, runs, prev), rid)
+        merged = mins.merge_minutes_runs(readings, runs, prev)
         if export_series:
-            _export_touched(spark, minutes, serving, cursors_path, rid, runs[-1])
+            merged = materialize(merged, "merged-minutes")
+        minutes.upsert(merged, rid)
+        if export_series:
+            _export_touched(quarters, serving, cursors_path, rid, merged, runs[-1])
         kept = mins.readings_to_keep(readings, runs[-1], runs[-1] - BUCKET)
         carried.leave(kept.withColumn("run", T.lit_ts(runs[-1])), bid)
 
@@ -115,18 +119,19 @@ def stream_minutes(spark: SparkSession, source_dir: str, out: str, checkpoint: s
     _run(q.trigger(availableNow=True).start())
 
 
-def _export_touched(spark: SparkSession, minutes: KeyedTable, serving: KeyedTable, cursors_path: str, rid: str, now) -> None:
-    cursors = read_or_empty(spark, cursors_path, S.EXPORT_CURSORS)
-    path = os.path.join(serving.path, "_pages", rid)
-    touched_groups(minutes, cursors).write.mode("overwrite").parquet(path)
-    page = spark.read.parquet(path)
+def _export_touched(quarters: KeyedTable, serving: KeyedTable, cursors_path: str, rid: str, new: DataFrame, now) -> None:
+    """Correct the quarter hours that the ``new`` minutes belong to, serve their means, then store the cursor."""
+    spark = new.sparkSession
+    rows = materialize(ser.quarter_rows(new), "new-quarters")
+    touched = materialize(ser.corrected_quarters(quarters.read_beside(rows), rows), "touched-quarters")
+    quarters.upsert(touched, rid)
+    page = materialize(ser.rollup_15min(ser.quarter_minutes(touched)), "export-page")
     if page.isEmpty():
         return
     serving.upsert(ser.series_documents(page, by_update=True), rid)
-    new = ser.advance_cursor(cursors, "sensor_readings", ser.with_series_doc_id(page), F.col("max_last_updated"), F.col("doc_id"), [F.col("max_last_updated"), F.col("doc_id")], now)
-    staged = os.path.join(serving.path, "_cursor_staging", rid)
-    new.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(cursors_path)
+    cursors = read_or_empty(spark, cursors_path, S.EXPORT_CURSORS)
+    moved = ser.advance_cursor(cursors, "sensor_readings", ser.with_series_doc_id(page), F.col("max_last_updated"), F.col("doc_id"), [F.col("max_last_updated"), F.col("doc_id")], now)
+    materialize(moved, "export-cursors").write.mode("overwrite").parquet(cursors_path)
 
 
 def stream_series(spark: SparkSession, source_dir: str, out: str, checkpoint: str, max_files: int | None = 1) -> None:

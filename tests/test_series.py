@@ -62,3 +62,17 @@ def test_upsert_is_idempotent_and_cursor_ignores_empty_pages(spark):
     same = ser.advance_cursor(cursors, "sensor_readings", page.limit(0), F.col("max_last_updated"), F.col("doc_id"), ser.page_order(), "2025-07-07T14:00:00Z")
     assert rows(same) == rows(cursors)
     assert rows(upsert(cursors, cursors, ["export_name"])) == rows(cursors)
+
+
+def test_quarter_rows_take_new_minutes_in_the_place_of_old_ones(spark):
+    first = _minutes(spark, [("2026-03-07T10:00:00Z", "a", 10, "s1"), ("2026-03-07T10:01:00Z", "a", 20, "s1"), ("2026-03-07T10:14:00Z", None, 5, None), ("2026-03-07T10:15:00Z", "a", 7, "s1")])
+    # one minute is replaced by another site's, one is added
+    later = _minutes(spark, [("2026-03-07T10:01:00Z", "a", 50, "s2"), ("2026-03-07T10:02:00Z", "a", 40, "s1"), ("2026-03-07T10:13:00Z", None, 7, None)], updated="2026-03-07T12:15:00Z")
+    touched = ser.corrected_quarters(ser.quarter_rows(first), ser.quarter_rows(later))
+    whole = upsert(first, later, ["sensor_id", "observation_minute"])
+    columns = ["sensor_id", "observation_minute", "sensor_set_id", "smoothed_light_intensity", "max_last_updated"]
+    groups = ser.rollup_15min(ser.quarter_minutes(touched))
+    assert sorted(map(str, groups.select(columns).collect())) == sorted(map(str, ser.rollup_15min(whole, since=ts("2026-03-07T12:00:00Z")).select(columns).collect()))
+    assert sorted(r[0] for r in groups.select("smoothed_light_intensity").collect()) == [6, 25, 50]
+    again = ser.corrected_quarters(touched, ser.quarter_rows(later))
+    assert ser.quarter_minutes(again).exceptAll(ser.quarter_minutes(touched)).isEmpty()
