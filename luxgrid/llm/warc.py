@@ -2,7 +2,8 @@
 
 A capture is written as three records: the request, the response (or a revisit,
 where an equal payload is stored elsewhere) and metadata.  Request and metadata
-name the response's record in WARC-Concurrent-To.  Reading goes the other way:
+name the response's record in WARC-Concurrent-To.  Every record is a gzip member
+of its own, so a reader can start at any of them.  Reading goes the other way:
 records are parsed by their lengths, then joined through those identifiers into
 one nested row per capture.
 """
@@ -16,6 +17,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,12 @@ from luxgrid.session import materialize
 
 VERSION = "WARC/1.1"
 END = "\r\n"
-#: Most pages in one archive file, which is read back whole.
-FILE_PAGES = 4000
+#: An archive file, which is read back whole, ends with the page that takes it to this many bytes.
+FILE_BYTES = 16 << 20
+#: How hard records are compressed, as the gzip program does by default.
+LEVEL = 6
+#: Last byte of a gzip member that holds less than 16 MB.
+LAST_BYTE = "\0"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -41,35 +47,70 @@ def _record(fields: list[tuple[str, Column]], block: Column) -> Column:
     return F.concat(F.concat_ws(END, F.lit(VERSION), *lines), F.lit(END + END), block)
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, key: str = "page_id", url: str = "url", payload: str = "html") -> None:
+def _stored_payloads(rows: DataFrame) -> DataFrame:
+    """Per digest the largest key that has it, with that page's url and, if only one row has both, a record id for it."""
+    each = rows.groupBy("_digest", "_key").agg(F.max("_url").alias("_url"), F.count(F.lit(1)).alias("_rows"))
+    first = each.groupBy(F.col("_digest").alias("_equal")).agg(F.max(F.struct("_key", "_url", "_rows")).alias("_first"))
+    own = F.when(F.col("_first._rows") == 1, F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))
+    return first.select("_equal", F.col("_first._key").alias("_first"), F.col("_first._url").alias("_first_url"), own.alias("_first_record"))
+
+
+def _archive_files(batches: Iterator[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Pages' records as the contents of whole files, each without its last byte."""
+    members, size = [], 0
+
+    def file() -> pa.RecordBatch:
+        content = b"".join(members)
+        assert content.endswith(LAST_BYTE.encode())
+        return pa.record_batch([pa.array([content[:-1]], pa.binary())], names=["content"])
+
+    for batch in batches:
+        for page in zip(*batch.columns, strict=True):
+            for record in page:
+                members.append(gzip.compress(record.as_py() + 2 * END.encode(), LEVEL, mtime=0))
+                size += len(members[-1])
+            if size >= file_bytes:
+                yield file()
+                members, size = [], 0
+    if members:
+        yield file()
+
+
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, key: str = "page_id", url: str = "url", payload: str = "html", file_bytes: int = FILE_BYTES) -> None:
     """Write every page's records to gzipped WARC files in the new folder ``path``.
 
+    A file ends with the page that takes it to ``file_bytes``.
     Of pages with equal payloads of at least ``least_bytes`` bytes the one with
-    the largest key is stored as response and the others as revisits of it.  Rows
-    that repeat both that key and payload are all responses.  A null payload is
-    empty; a null url or key is left out of the records; control characters in
-    a url become spaces.  Other columns are ignored; an empty table gives an
-    empty folder.
+    the largest key is stored as response and the others as revisits that refer
+    to it.  Rows that repeat both that key and payload are all responses, and
+    revisits of them name their url only.  A null payload is empty; a null url or
+    key is left out of the records; control characters in a url become spaces.
+    Other columns are ignored; an empty table gives an empty folder.
     """
     rows = pages.select(F.col(key).cast("string").alias("_id"), F.col(key).alias("_key"), F.col(url).alias("_url"), F.coalesce(payload, F.lit("")).alias("_body"))
     rows = rows.withColumn("_digest", base32_sha1(F.col("_body"))).withColumn("_bytes", F.octet_length("_body"))
-    stored = rows.where(F.col("_bytes") >= least_bytes).groupBy(F.col("_digest").alias("_equal")).agg(F.max("_key").alias("_first"))
-    rows = rows.join(materialize(stored, "stored-payloads"), F.col("_digest") == F.col("_equal"), "left")
-    rows = rows.withColumn("_revisit", F.coalesce(~F.col("_key").eqNullSafe(F.col("_first")) & F.col("_first").isNotNull(), F.lit(False)))
-    rows = rows.withColumn("_record", F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))
+    rows = rows.withColumn("_url", F.regexp_replace("_url", r"[\x00-\x1F\x7F]+", " "))
+    stored = materialize(_stored_payloads(rows.where(F.col("_bytes") >= least_bytes)), "stored-payloads")
+    rows = rows.join(stored, F.col("_digest") == F.col("_equal"), "left")
+    is_first = F.col("_key").eqNullSafe(F.col("_first"))
+    rows = rows.withColumn("_revisit", F.coalesce(~is_first & F.col("_first").isNotNull(), F.lit(False)))
+    new_id = lambda: F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))
+    rows = rows.withColumn("_record", F.coalesce(F.when(is_first, F.col("_first_record")), new_id()))
 
-    uri = F.regexp_replace("_url", r"[\x00-\x1F\x7F]+", " ")
     date = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    new_id = lambda: F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))
-    shared = [("WARC-Target-URI", uri), ("WARC-Date", date)]
+    shared = [("WARC-Target-URI", F.col("_url")), ("WARC-Date", date)]
+    of_revisit = lambda value: F.when(F.col("_revisit"), value)
     answer = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "), F.col("_bytes").cast("string"), F.lit(END + END))
     response = _record(
         [
-            ("WARC-Type", F.when(F.col("_revisit"), "revisit").otherwise("response")),
+            ("WARC-Type", of_revisit(F.lit("revisit")).otherwise("response")),
             ("WARC-Record-ID", F.col("_record")),
             *shared,
             ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("_digest"))),
-            ("WARC-Profile", F.when(F.col("_revisit"), IDENTICAL)),
+            ("WARC-Profile", of_revisit(F.lit(IDENTICAL))),
+            ("WARC-Refers-To", of_revisit(F.col("_first_record"))),
+            ("WARC-Refers-To-Target-URI", of_revisit(F.col("_first_url"))),
+            ("WARC-Refers-To-Date", of_revisit(date)),
             ("Content-Type", F.lit("application/http;msgtype=response")),
         ],
         F.when(F.col("_revisit"), answer).otherwise(F.concat(answer, "_body")),
@@ -77,14 +118,16 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, key: str =
     joined = [("WARC-Record-ID", new_id()), ("WARC-Concurrent-To", F.col("_record")), *shared]
     request = _record(
         [("WARC-Type", F.lit("request")), *joined, ("Content-Type", F.lit("application/http;msgtype=request"))],
-        F.concat(F.lit("GET "), F.coalesce(uri, F.lit("/")), F.lit(f" HTTP/1.1{END}{END}")),
+        F.concat(F.lit("GET "), F.coalesce("_url", F.lit("/")), F.lit(f" HTTP/1.1{END}{END}")),
     )
     joined = [("WARC-Record-ID", new_id()), *joined[1:]]
-    notes = F.concat_ws(END, F.concat(F.lit("page: "), "_id"), F.concat(F.lit("revisits: "), F.when(F.col("_revisit"), F.col("_first").cast("string"))))
+    notes = F.concat_ws(END, F.concat(F.lit("page: "), "_id"), F.concat(F.lit("revisits: "), of_revisit(F.col("_first").cast("string"))))
     metadata = _record([("WARC-Type", F.lit("metadata")), *joined, ("Content-Type", F.lit("application/warc-fields"))], notes)
-    # records end with two line ends, which the writer puts between and after rows
-    text = rows.select(F.concat_ws(END + END, request, response, metadata).alias("value"))
-    text.write.option("lineSep", END + END).option("compression", "gzip").option("maxRecordsPerFile", FILE_PAGES).text(path)
+    records = rows.select(request.cast("binary").alias("request"), response.cast("binary").alias("response"), metadata.cast("binary").alias("metadata"))
+    files = records.mapInArrow(lambda batches: _archive_files(batches, file_bytes), "content binary").select(F.col("content").cast("string").alias("value"))
+    # One row is one file.  The writer ends a row with a separator, which here is the file's last byte: metadata, the last
+    # record of a page, is short, so the length that ends its gzip member has a zero there.
+    files.write.option("lineSep", LAST_BYTE).option("maxRecordsPerFile", 1).option("compression", "none").text(path)
 
 
 def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -1,9 +1,10 @@
 """Round trips of pages through web archives."""
 
 import base64
-import gzip
 import hashlib
 import os
+import random
+import zlib
 
 from luxgrid.llm import jobs, warc
 from luxgrid.llm.text import table
@@ -45,8 +46,33 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     assert all(r.request.record_id != r.response.record_id != r.metadata.record_id for r in got)
     revisit = next(r for r in got if r.response.type == "revisit")
     assert (revisit.metadata.notes, revisit.response.bytes) == ({"page": "1", "revisits": "2"}, 18)
-    part = next(f for f in sorted(os.listdir(path)) if f.endswith(".gz"))
-    assert gzip.open(os.path.join(path, part)).read(8) == b"WARC/1.1"
+
+
+def members(content: bytes) -> list[bytes]:
+    """What each gzip member of a file holds."""
+    found = []
+    while content:
+        one = zlib.decompressobj(wbits=31)
+        found.append(one.decompress(content))
+        assert one.eof
+        content = one.unused_data
+    return found
+
+
+def test_every_record_is_a_member_and_files_are_bounded(spark, tmp_path):
+    # payloads made up for the test: random letters, which hardly shrink
+    pages = [(i, f"http://a/{i}", base64.b64encode(random.Random(i).randbytes(6_000)).decode()) for i in range(20)] + [(90, "http://b/", "same"), (91, "http://c/", "same")]
+    path = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path, file_bytes=20_000)
+    files = [open(os.path.join(path, f), "rb").read() for f in os.listdir(path) if f.startswith("part-")]
+    assert len(files) > 4 and max(map(len, files)) < 20_000 + 8_000
+    records = [r for f in files for r in members(f)]
+    assert len(records) == 3 * len(pages) and all(r.startswith(b"WARC/1.1\r\n") and r.endswith(b"\r\n\r\n") for r in records)
+    fields = [dict(line.split(": ", 1) for line in r.decode().split("\r\n\r\n")[0].split("\r\n")[1:]) for r in records]
+    revisit = next(f for f in fields if f["WARC-Type"] == "revisit")
+    first = next(f for f in fields if f["WARC-Record-ID"] == revisit["WARC-Refers-To"])
+    assert (first["WARC-Type"], first["WARC-Target-URI"], revisit["WARC-Refers-To-Target-URI"]) == ("response", "http://c/", "http://c/")
+    assert warc.captures(warc.read_records(spark, path)).count() == len(pages)
 
 
 def test_no_pages(spark, tmp_path):
