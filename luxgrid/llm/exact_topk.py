@@ -92,8 +92,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", v
     never answers a query of its own id.  Rows with a null id, or with a null or
     non-finite vector or component, take no part; vectors of another dimension
     than the query's are not compared with it.  Queries that share an id are one
-query: each of their vectors is searched, and a found vector counts once, with
-its best score.  Scores are exact while they stay
+    query: each of their vectors is searched, and a found vector counts once,
+    with its best score.  Scores are exact while they stay
     below 2**53.  Fewer than ``k`` vectors give fewer rows; other columns are ignored.
     """
     base = materialize(integer_vectors(vectors, key, vector, scale).withColumn("_dim", F.size("_v")), "search-vectors")

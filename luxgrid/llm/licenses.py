@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from luxgrid.llm.license_rules import AS_IS, GATE, PHRASE_SCORE, PHRASES, SIGNATURES
+from luxgrid.llm.license_rules import AS_IS, GATE, LINK, LINKS, PHRASE_SCORE, PHRASES, SIGNATURES, TAG
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 DETECTION = "struct<first:int,last:int,label:string,priority:int,score:double>"
@@ -31,6 +31,11 @@ def word_line(text: Column) -> Column:
     return F.concat(F.lit(" "), F.ltrim(F.regexp_replace(F.concat(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(" ")), SEPARATORS, " ")))
 
 
+def linked(line: Column) -> Column:
+    """A word line with a mark before every "or" and "and" that joins identifiers after an SPDX tag."""
+    return F.when(F.contains(line, F.lit(TAG)), F.regexp_replace(line, LINKS, f"$1 {LINK}$2")).otherwise(line)
+
+
 def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
@@ -113,7 +118,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text), F.lit(""))
     none = F.array().cast(f"array<{DETECTION}>")
     out = docs.withColumn("n_words", F.regexp_count(body, F.lit(WORDS)).cast("long"))
-    out = out.withColumn("_line", F.when(body.rlike(GATE), word_line(body)))
+    out = out.withColumn("_line", F.when(body.rlike(GATE), word_line(body))).withColumn("_line", linked(F.col("_line")))
     out = out.withColumn("phrases", F.when(F.col("_line").isNull(), none).otherwise(_detect(F.col("_line"), [(label, words, words) for label, words in PHRASES], [(5, PHRASE_SCORE, "", AS_IS)])))
     out = out.withColumn("_all", F.when(F.col("_line").isNull(), none).otherwise(F.flatten(F.array(*[_detect(F.col("_line"), rules, forms) for rules, forms in SIGNATURES]))))
     out = out.withColumn("detections", _outermost(F.col("_all"), none))

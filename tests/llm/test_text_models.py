@@ -1,5 +1,6 @@
 """Language and quality models by their accuracy on rows that they never saw; licence scans against a slow search."""
 
+import math
 import os
 import random
 import re
@@ -8,7 +9,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import functions as F
 
-from luxgrid.llm import jobs, language, licenses, quality
+from luxgrid.llm import jobs, language, license_rules, licenses, quality
 from luxgrid.llm.text import table
 
 
@@ -138,6 +139,16 @@ NOTICES = {
     ISC_GRANT + ", provided that the above": "isc",
     ISC_GRANT + ". THE SOFTWARE IS PROVIDED": "0bsd",
     "This is free and unencumbered software released into the public domain.": "unlicense",
+    "SPDX-License-Identifier: " + " OR ".join("ISC Zlib NCSA X11 MIT-0 0BSD Unlicense BSL-1.0 EPL-2.0 MPL-2.0 MIT".split()): "0bsd,bsl-1.0,epl-2.0,isc,mit,mit-0,mpl-2.0,ncsa,unlicense,x11,zlib",
+    "SPDX-License-Identifier: LicenseRef-Own-1 AND ISC and so on, and Zlib": "isc",
+    "This program is free software; you can redistribute it and/or modify it " + GNU_NOTICE.format("", "3") + " (at your option) any later version.": "gpl,gpl-3.0",
+    "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/": "apache-2.0",
+    "available under the terms of the Eclipse Public License v. 2.0": "epl-2.0",
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0": "epl-1.0",
+    "The Software shall be used for Good, not Evil.": "json",
+    "Open Government Licence v3.0": "ogl-uk-3.0",
+    "Datenlizenz Deutschland - Namensnennung - Version 2.0": "dl-de-by-2.0",
+    "released under the PolyForm Noncommercial License 1.0.0": "polyform-noncommercial-1.0.0",
     # no licences
     "a license mit dem Namen": "",
     "It was moved under ruby lamps, submitted with python": "",
@@ -150,6 +161,16 @@ def test_licenses_of_tags_notices_and_texts(spark, tmp_path):
     assert {text: got[i] for i, text in enumerate(NOTICES)} == NOTICES
 
 
+def test_every_signature_passes_the_gate_and_is_found_by_its_words():
+    """The plainest text that a name's pattern takes holds the rule's keyword and passes the gate."""
+    for label, keyword, pattern in license_rules.NAMES + license_rules.RARER_NAMES:
+        plain = pattern.replace("[cs]", "c").replace("[^ ]+", "é").replace("\\w+", "x")
+        while (shorter := re.sub(r"\(\?[:=!]([^()|]*)(?:\|[^()]*)?\)(\??)", lambda m: "" if m[2] or m[0][2] != ":" else m[1], plain)) != plain:
+            plain = shorter
+        plain = plain.split("|")[0].replace("?", "")
+        assert f" {keyword}" in f" {plain}" and re.search(license_rules.GATE, plain), (label, plain)
+
+
 def test_longer_detections_suppress_what_they_hold(spark):
     df = spark.createDataFrame([("It is licensed under the GNU Affero General Public License version 3.",)], "text string")
     row = licenses.scan_licenses(df.selectExpr("*", "1 as score")).first()
@@ -186,3 +207,51 @@ def test_contained_detections_are_dropped(spark):
         return b[0] <= a[0] and b[1] >= a[1] and (b[1] - b[0] > a[1] - a[0] or b[3] < a[3])
 
     assert got == {i: sorted(a for a in found if not any(within(a, b) for b in found)) for i, found in texts}
+
+
+def slow_profile(text, dimension):
+    """The sum of a text's letter triples, one by one: each letter's vector is turned by its distance from the end."""
+    line = re.sub(" +", " ", "".join(c if c.isalpha() else " " for c in f" {text.lower()} "))
+    vector = lambda c: language.letter_vectors([ord(c)], dimension)[0].tolist()
+    total = [0.0] * dimension
+    for a, b, c in zip(line, line[1:], line[2:], strict=False):
+        if b != " ":
+            va, vb, vc = vector(a), vector(b), vector(c)
+            for i in range(dimension):
+                total[i] += va[i - 2] * vb[i - 1] * vc[i]
+    return total
+
+
+def test_encoded_texts_equal_sums_over_single_triples():
+    texts = ["", "a", "Ab", "so, it -- goes 12 on", "Été ПРИВЕТ 中文字", "aaa aaa\n\taaa", "..."]
+    got = language.Encoder(32).encode(texts)
+    assert [v.tolist() for v in got] == [slow_profile(t, 32) for t in texts]
+
+
+def slow_weights(examples, epochs):
+    """Follow the regularised leader, one weight at a time."""
+    z, n = {}, {}
+
+    def weight(p):
+        if abs(z.get(p, 0.0)) <= quality.L1:
+            return 0.0
+        return (math.copysign(quality.L1, z[p]) - z[p]) / ((quality.BETA + math.sqrt(n[p])) / quality.ALPHA + quality.L2)
+
+    for _ in range(epochs):
+        for places, values, label in examples:
+            entries = [*zip(places, values, strict=True), (1 << quality.BITS, 1.0)]
+            old = {p: weight(p) for p, _ in entries}
+            error = 1 / (1 + math.exp(-sum(old[p] * v for p, v in entries))) - label
+            for p, v in entries:
+                g, before = error * v, n.get(p, 0.0)
+                z[p] = z.get(p, 0.0) + g - (math.sqrt(before + g * g) - math.sqrt(before)) / quality.ALPHA * old[p]
+                n[p] = before + g * g
+    return {p: weight(p) for p in z if weight(p)}
+
+
+def test_fitted_weights_equal_single_updates():
+    texts = [("good clear words here", 1.0), ("buy buy now !!!", 0.0), ("", 1.0), ("clear words now", 1.0), ("buy !!! here", 0.0)] * 4
+    examples = [(*map(lambda x: x.astype("float64" if x.dtype.kind == "f" else x.dtype), quality.features(t)), label) for t, label in texts]
+    fitted = quality.follow_leader(examples, epochs=3)
+    slow = slow_weights([(p.tolist(), v.tolist(), label) for p, v, label in examples], 3)
+    assert sorted(slow) == fitted.nonzero()[0].tolist() and all(abs(fitted[p] - w) < 1e-5 for p, w in slow.items())
