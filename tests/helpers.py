@@ -26,3 +26,11 @@ def messages(spark, bodies):
     """device_messages rows from (message_id, data, ingestion_time text)."""
     data = [(m, d, ts(t) if t else None) for m, d, t in bodies]
     return spark.createDataFrame(data, "message_id string, data string, ingestion_time timestamp")
+
+
+def largest_method(df) -> int:
+    """Bytes of the largest method that Spark generates for ``df``; the JVM never compiles those above 8000."""
+    plan = df._jdf.queryExecution().executedPlan()
+    debug = getattr(getattr(df.sparkSession.sparkContext._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(plan)
+    return max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))

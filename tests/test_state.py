@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from helpers import messages, rows, ts
+from helpers import largest_method, messages, rows, ts
 from luxgrid.functions import times as T
 from luxgrid.operators import ingest as ing
 from luxgrid.operators import state as st
@@ -30,6 +30,10 @@ def test_parse_telemetry_outcomes(spark):
     assert got == ["ok", "skipped", "skipped", "error", "error", "error", "ok", "skipped"]
 
 
+def test_filtered_telemetry_is_compiled(spark):
+    assert 0 < largest_method(_ok(spark, [("m", "[]", None)])) < 8000
+
+
 def test_latest_state_follows_arrival_not_event_time(spark):
     first = [{"sensor_id": "a", "sensor_set_id": "s", "timestamp": "2026-03-07T10:05:00Z", "light_intensity": 5, "battery_percent": 80}]
     second = [{"sensor_id": "a", "sensor_set_id": "", "timestamp": "2026-03-07T10:00:00Z", "light_intensity": 3}]
