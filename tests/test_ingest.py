@@ -79,3 +79,8 @@ def test_sorted_elements_splits_in_one_pass(spark):
     got = rows(ing.sorted_elements(df), "kind", "message_id", "pos", "reason")
     assert got == [("quarantine", "2", None, "empty_array"), ("quarantine", "3", None, "invalid_json"), ("reading", "1", 0, None), ("reject", "1", 1, "no_light")]
     assert rows(ing.sorted_elements(df).where("kind = 'reading'"), "message_id", "pos", "light_intensity") == rows(ing.explode_readings(df), "message_id", "pos", "light_intensity")
+
+
+def test_readings_parse_each_body_once(spark):
+    plan = ing.explode_readings(messages(spark, [("m", "[]", None)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
