@@ -27,6 +27,8 @@ def heatmap_points(frames: DataFrame, sensors: DataFrame, local_series: DataFram
     )
 
 
+MICROSECONDS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+FRAME = ["sensor_set_id", "observation_minute"]
 FRAME_CELLS = "sensor_set_id string, observation_minute timestamp, cells array<double>"
 
 
@@ -60,7 +62,10 @@ def _idw_site_days(length: int, width: int, power: float, min_dist: float):
             weights += w @ counts[some]
         by_frame = pdf.groupby(frame)["v"]
         cells = np.clip(weighted / weights, by_frame.min().to_numpy(), by_frame.max().to_numpy())  # rounding must not leave the values' range
-        return pd.DataFrame({"sensor_set_id": pdf["sensor_set_id"].iloc[0], "observation_minute": minutes, "cells": list(cells.T)})
+        out = pd.DataFrame({"sensor_set_id": pdf["sensor_set_id"].iloc[0], "observation_minute": minutes, "cells": list(cells.T)})
+        if "about" in pdf:
+            out["about"] = pdf["about"].iloc[np.unique(frame, return_index=True)[1]].to_list()
+        return out
 
     return run
 
@@ -83,15 +88,25 @@ def _gathered(points: DataFrame) -> DataFrame:
     return frames.select("sensor_set_id", "observation_minute", *[F.col(f"_p.{c}").alias(f"{c}s") for c in ("x", "y", "v", "id")])
 
 
-def interpolated_frames(points: DataFrame, length: int = GRID_LENGTH, width: int = GRID_WIDTH, power: int = 2, min_dist: float = MIN_DISTANCE) -> DataFrame:
+def interpolated_frames(
+    points: DataFrame, length: int = GRID_LENGTH, width: int = GRID_WIDTH, power: int = 2, min_dist: float = MIN_DISTANCE, about: DataFrame | None = None
+) -> DataFrame:
     """Inverse-distance weighting of each frame's points at every cell centre, as one array ``cells`` per frame.
 
     The frames of a site and day are worked on together as matrix products with
-    numpy.  Join what belongs to a frame to its row, then expand it with
-    :func:`expand_cells`, so the cells are never shuffled.
+    numpy.  What belongs to a frame is best given as ``about`` (its site, time and
+    other columns): the result is as if joined to it, but the small points meet
+    these columns and not the thousands of cells, which are never shuffled.
     """
-    days = _points(points).groupBy("sensor_set_id", F.to_date("observation_minute"))
-    return days.applyInPandas(_idw_site_days(length, width, float(power), min_dist), FRAME_CELLS)
+    points, schema = _points(points), FRAME_CELLS
+    if about is not None:
+        rows = about.groupBy(*FRAME).agg(F.collect_list(F.struct(*[c for c in about.columns if c not in FRAME])).alias("about"))
+        # as text, since pandas would turn whole numbers beside a null into floats
+        points = points.join(rows.withColumn("about", F.to_json("about", MICROSECONDS)), FRAME)
+        schema += ", about string"
+    days = points.groupBy("sensor_set_id", F.to_date("observation_minute"))
+    cells = days.applyInPandas(_idw_site_days(length, width, float(power), min_dist), schema)
+    return cells if about is None else cells.select(*FRAME, "cells", F.inline(F.from_json("about", rows.schema["about"].dataType, MICROSECONDS)))
 
 
 def expand_cells(frames: DataFrame, width: int = GRID_WIDTH) -> DataFrame:
@@ -106,10 +121,11 @@ def idw_grid(points: DataFrame, length: int = GRID_LENGTH, width: int = GRID_WID
     return expand_cells(frames, width).select("sensor_set_id", "observation_minute", "x", "y", "value")
 
 
-def light_map(cells: DataFrame, frames: DataFrame) -> DataFrame:
+def light_map(cells: DataFrame, frames: DataFrame | None = None) -> DataFrame:
     """Lux-hours of every cell over a site-day, from :func:`interpolated_frames`; a frame stands for a quarter hour.
 
-    The frames of a day, a hundred at most, are added up as arrays before the cells are expanded.
+    ``frames`` tells the local day of cells that come without it.  The frames of a
+    day, a hundred at most, are added up as arrays before the cells are expanded.
     """
 
     def total(keys, pdf):
@@ -119,7 +135,7 @@ def light_map(cells: DataFrame, frames: DataFrame) -> DataFrame:
         light = np.sum(np.stack(pdf.sort_values("observation_minute")["cells"].to_list()), axis=0) * 0.25
         return pd.DataFrame({"sensor_set_id": [keys[0]], "local_day": [keys[1]], "frames": [len(pdf)], "cells": [light]})
 
-    days = cells.join(frames.select("sensor_set_id", "observation_minute", "local_day"), ["sensor_set_id", "observation_minute"])
+    days = cells if frames is None else cells.join(frames.select(*FRAME, "local_day"), FRAME)
     summed = days.groupBy("sensor_set_id", "local_day").applyInPandas(total, "sensor_set_id string, local_day date, frames long, cells array<double>")
     return expand_cells(summed).select("sensor_set_id", "local_day", "x", "y", "frames", F.col("value").alias("lux_hours"))
 

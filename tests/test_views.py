@@ -136,3 +136,19 @@ def test_weather_between_quarter_hours(spark):
     assert [r[1:] for r in rows(found, "observation_minute", "direct_radiation", "shortwave_radiation")] == [
         (None, None), (1.0, None), (2.0, 2.5), (2.0, 2.5), (None, 3.5), (None, 3.5),
     ]
+
+
+def test_frames_keep_their_columns_without_a_join_of_cells(spark):
+    times = [ts("2026-03-08T05:45:00Z"), ts("2026-03-08T06:00:00Z")]
+    points = spark.createDataFrame(
+        [("s", t, sensor, x, 1.0, v) for v, t in enumerate(times, 5) for sensor, x in (("a", 1.0), ("b", None))],
+        "sensor_set_id string, observation_minute timestamp, sensor_id string, x double, y double, value bigint",
+    )
+    frames = spark.createDataFrame(
+        [("s", times[0], DAY - dt.timedelta(days=1), 2**60 + 1), ("s", times[1], DAY, None), ("s", times[1], None, 3)],
+        "sensor_set_id string, observation_minute timestamp, local_day date, peak bigint",
+    )
+    got = sp.interpolated_frames(points, about=frames)
+    assert rows(got) == rows(sp.interpolated_frames(points).join(frames, sp.FRAME))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[: plan.index("FlatMapGroupsInPandas")]
