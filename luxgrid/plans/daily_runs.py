@@ -122,7 +122,7 @@ def state_runs_job(spark: SparkSession, messages: DataFrame, path: str) -> DataF
         if latest.done(run):
             continue
         undecodable.append(landed.where(J.parse(F.col("data")).isNull()), run)
-        parsed = materialize(st.parse_telemetry(st.message_values(landed)), "telemetry")
+        parsed = materialize(st.message_telemetry(landed), "telemetry")
         ok = parsed.where("outcome = 'ok'")
         new = materialize(st.upsert_history(ok), "history-rows")
         if not log.done(run):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from helpers import largest_method, messages, rows, ts
 from luxgrid.functions import times as T
 from luxgrid.operators import ingest as ing
+from luxgrid.functions import jsonv as J
 from luxgrid.operators import state as st
 
 
@@ -163,3 +164,27 @@ def test_a_flat_battery_trend_projects_no_time(spark):
     got = {r.sensor_id: r for r in st.battery_life_forecast(ok).collect()}
     assert got["a"].projected_empty is None and got["a"].points == 11
     assert abs(got["b"].slope_per_day + 1) < 1e-6 and str(got["b"].projected_empty)[:7] in ("2026-05", "2026-06")
+
+
+def test_bodies_read_at_once_give_the_same_telemetry(spark):
+    at = '"sensor_id": "s1", "timestamp": "2026-03-07T10:00:00Z"'
+    bodies = [
+        f'[{{{at}, "light_intensity": 12.50, "battery_percent": 74}}, null, {{{at}, "wifi_dbm": -60, "light_intensity": null}}]',
+        f'{{{at}, "chip_temp_c": 1e2, "status": "ok", "other": true}}',
+        f'[{{{at}, "battery_percent": 3000000000}}, {{"sensor_id": "", "timestamp": "2026-03-07"}}, {{"sensor_id": "s2", "timestamp": "2026-03-07"}}]',
+        f'[{{{at}, "light_intensity": "7", "light_intensity": 8}}, {{{at}, "light\\u005fintensity": 9}}]',
+        f'[{{{at}, "light_intensity": "12"}}, {{{at}, "light_intensity": 3}}, 5, {{"sensor_id": 6, "timestamp": "2026-03-07 10:00:00"}}]',
+        f'[{{{at}, "battery_percent": 7.5}}, {{{at}, "light_intensity": NaN}}]',
+        f'[{{{at}, "nested": {{"light_intensity": "x"}}}}]',
+        "[]", "7", "no json",
+    ]
+    landed = messages(spark, [(f"m{n}", body, "2026-03-07T10:00:05Z") for n, body in enumerate(bodies)])
+    at_once, one_by_one = (
+        df.select(*st.telemetry_columns()).orderBy("message_id", "pos").collect()
+        for df in (st.message_telemetry(landed), st.parse_telemetry(st.message_values(landed)))
+    )
+    assert at_once == one_by_one
+    outcomes = [r["outcome"] for r in at_once if r["message_id"] == "m0"]
+    assert outcomes == ["ok", "skipped", "ok"]
+    typed = landed.select(J.all_typed(J.parse(F.col("data")), st.ELEMENT_TYPES)).collect()
+    assert [r[0] for r in typed] == [True, True, True, True, False, False, False, False, False, False]
