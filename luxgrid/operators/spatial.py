@@ -104,8 +104,10 @@ def interpolated_frames(
         # as text, since pandas would turn whole numbers beside a null into floats
         points = points.join(rows.withColumn("about", F.to_json("about", MICROSECONDS)), FRAME)
         schema += ", about string"
-    days = points.groupBy("sensor_set_id", F.to_date("observation_minute"))
-    cells = days.applyInPandas(_idw_site_days(length, width, float(power), min_dist), schema)
+    # small as they are, the points give thousands of cells each frame: a fixed number of partitions is never merged into a few
+    spread = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = points.withColumn("_day", F.to_date("observation_minute")).repartition(spread, "sensor_set_id", "_day")
+    cells = days.groupBy("sensor_set_id", "_day").applyInPandas(_idw_site_days(length, width, float(power), min_dist), schema)
     return cells if about is None else cells.select(*FRAME, "cells", F.inline(F.from_json("about", rows.schema["about"].dataType, MICROSECONDS)))
 
 

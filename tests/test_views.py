@@ -152,3 +152,10 @@ def test_frames_keep_their_columns_without_a_join_of_cells(spark):
     assert rows(got) == rows(sp.interpolated_frames(points).join(frames, sp.FRAME))
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan[: plan.index("FlatMapGroupsInPandas")]
+
+
+def test_site_days_are_interpolated_by_several_tasks(spark):
+    noon = [(f"s{i}", ts("2026-03-08T12:00:00Z"), "p", 10.0, 20.0, 5000) for i in range(16)]
+    frames = sp.interpolated_frames(spark.createDataFrame(noon, "sensor_set_id string, observation_minute timestamp, sensor_id string, x double, y double, value bigint"))
+    tasks = [r["task"] for r in frames.select(F.spark_partition_id().alias("task")).collect()]
+    assert len(tasks) == 16 and len(set(tasks)) > 1
