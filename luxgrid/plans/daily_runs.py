@@ -65,7 +65,7 @@ def refresh_site_days_job(spark: SparkSession, messages: DataFrame, sites: DataF
     for run, day, landed in landed_by_day(messages):
         if site_days.done(run):
             continue
-        elements.append(ing.sorted_elements(landed), run)
+        elements.append(ing.sorted_elements(tables.dealt_out(landed)), run)
         new = elements.of_run(run).where("kind = 'reading'").withColumn("observation_minute", T.minute_of(F.col("timestamp")))
         new = new.select(*FIRST_READINGS.fieldNames())
         in_order = [F.col("timestamp"), *ing.arrival_order()]
@@ -121,6 +121,7 @@ def state_runs_job(spark: SparkSession, messages: DataFrame, path: str) -> DataF
     for run, day, landed in landed_by_day(messages):
         if latest.done(run):
             continue
+        landed = materialize(tables.dealt_out(landed), "landed")
         undecodable.append(landed.where(J.parse(F.col("data")).isNull()), run)
         parsed = materialize(st.message_telemetry(landed), "telemetry")
         ok = parsed.where("outcome = 'ok'")
