@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from helpers import messages, rows, ts
 from luxgrid import schemas as S
-from luxgrid.functions import text, times
+from luxgrid.functions import jsonv, text, times
 from luxgrid.operators import analytics, ingest, minutes, series
 from luxgrid.operators import state as st
 from luxgrid.plans import ingest as ingest_jobs
@@ -188,3 +188,17 @@ def test_messages_are_dealt_out_on_request(spark, data_dir):
         assert tables.device_messages(spark, folder).rdd.getNumPartitions() == 5
     finally:
         spark.conf.unset(tables.MESSAGE_PARTITIONS)
+
+
+def test_landings_of_one_file_are_dealt_to_all_cores(spark):
+    bodies = spark.range(100).select(F.col("id").cast("string").alias("message_id")).coalesce(1)
+    dealt = tables.dealt_out(bodies)
+    assert dealt.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert rows(dealt) == rows(bodies)
+
+
+def test_a_run_of_unnesting_parses_bodies_once(spark, tmp_path, monkeypatch):
+    parsed, real = [], jsonv.parse
+    monkeypatch.setattr(jsonv, "parse", lambda text: parsed.append(text) or real(text))
+    ingest_jobs.unnest_runs(spark, messages(spark, [("m", "[]", "2026-03-07T10:00:00Z")]), ["2026-03-07T12:00:00Z"], str(tmp_path))
+    assert len(parsed) == 1
