@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from luxgrid.functions import times as T
 from luxgrid.operators import ingest as ing
 from luxgrid.functions import jsonv as J
 from luxgrid.operators import state as st
+from luxgrid.plans import state as plans
 
 
 def _ok(spark, bodies):
@@ -188,3 +190,15 @@ def test_bodies_read_at_once_give_the_same_telemetry(spark):
     assert outcomes == ["ok", "skipped", "ok"]
     typed = landed.select(J.all_typed(J.parse(F.col("data")), st.ELEMENT_TYPES)).collect()
     assert [r[0] for r in typed] == [True, True, True, True, False, False, False, False, False, False]
+
+
+def test_latest_state_needs_only_the_last_rows_of_each_sensor(spark):
+    ok = _random_telemetry(spark, 3).drop("outcome").cache()
+    early = ok.where(F.col("ingestion_time") < T.lit_ts("2026-03-07T10:05:00Z"))
+    kept = st.last_rows(st.last_rows(ok.subtract(early)).unionByName(early))  # whatever the order in which they come
+    assert rows(st.latest_state(kept)) == rows(st.latest_state(ok))
+
+
+def test_snapshots_are_compared_without_parsing_bodies_again(spark, data_dir):
+    compared = plans.snapshot_changes(spark, os.path.join(data_dir, "sf0.001"))
+    assert "parse_json" not in compared._jdf.queryExecution().optimizedPlan().toString()
