@@ -202,3 +202,28 @@ def test_latest_state_needs_only_the_last_rows_of_each_sensor(spark):
 def test_snapshots_are_compared_without_parsing_bodies_again(spark, data_dir):
     compared = plans.snapshot_changes(spark, os.path.join(data_dir, "sf0.001"))
     assert "parse_json" not in compared._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _reading(sensor, second, **more):
+    return {"sensor_id": sensor, "sensor_set_id": "s", "timestamp": f"2026-03-07T10:00:{second:02d}Z", **more}
+
+
+def test_latest_state_needs_few_rows_of_a_body(spark):
+    light = [_reading("a", i, light_intensity=i) for i in range(9)]
+    bodies = [
+        light + [_reading("a", 9, light_intensity=9)],  # the last one replaces all
+        light + [_reading("b", 9, light_intensity=9)],  # another sensor's does not
+        light + [_reading("a", 9, status="[boot]")],  # nor one without a light value
+        light + [{**_reading("a", 9, light_intensity=9), "timestamp": "soon"}],
+        light + [{**_reading("a", 9, light_intensity=9), "sensor_set_id": ""}],
+        light + [_reading("a", 9, light_intensity="9")],
+        [_reading("a", 0, battery_percent=5), _reading("a", 1, battery_percent=1 << 40)],
+        [],
+        7,
+    ]
+    for n, body in enumerate(bodies):
+        landed = messages(spark, [("m", json.dumps(body), "2026-03-07T10:05:00Z")])
+        whole, few = plans.telemetry_ok(landed), st.message_telemetry(landed, latest=st.FIELD_NAMES).where("outcome = 'ok'")
+        assert few.exceptAll(whole).count() == 0
+        assert rows(st.latest_state(few)) == rows(st.latest_state(whole))
+        assert few.count() == (1 if n == 0 else whole.count())
