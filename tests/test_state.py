@@ -227,3 +227,10 @@ def test_latest_state_needs_few_rows_of_a_body(spark):
         assert few.exceptAll(whole).count() == 0
         assert rows(st.latest_state(few)) == rows(st.latest_state(whole))
         assert few.count() == (1 if n == 0 else whole.count())
+
+
+def test_elements_without_a_field_can_be_left_out(spark):
+    body = [_reading("a", 1), _reading("a", 2, battery_percent=70), _reading("a", 3, battery_percent=None)]
+    landed = messages(spark, [("m", json.dumps(body), "2026-03-07T10:05:00Z")])
+    kept = st.message_telemetry(landed, given="battery_percent").collect()
+    assert [(r["pos"], r["battery_percent"]) for r in kept] == [(1, 70)]
