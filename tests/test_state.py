@@ -229,6 +229,17 @@ def test_latest_state_needs_few_rows_of_a_body(spark):
         assert few.count() == (1 if n == 0 else whole.count())
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_outcomes_are_counted_without_sorting_elements(spark):
+    landed = messages(spark, [("m", json.dumps([_reading("a", 1), 7, {**_reading("a", 1), "timestamp": "soon"}]), f"2026-03-07T10:0{n}:00Z") for n in range(2)])
+    counts = st.ingest_outcomes(st.message_telemetry(landed), st.parseable_messages(landed))
+    assert "SortAggregate" not in _plan(counts)
+    assert [tuple(r) for r in counts.collect()] == [("m", 1, 1, 1)]
+
+
 def test_elements_without_a_field_can_be_left_out(spark):
     body = [_reading("a", 1), _reading("a", 2, battery_percent=70), _reading("a", 3, battery_percent=None)]
     landed = messages(spark, [("m", json.dumps(body), "2026-03-07T10:05:00Z")])
